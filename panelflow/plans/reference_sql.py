@@ -1,0 +1,208 @@
+"""Reference SQL for DuckDB: what each job returns, stated as plain queries over the input
+tables registered as views under their own names.
+
+They are written independently of the Spark plans (dense grids joined with windows
+instead of generated gaps) and serve as the tests' statement of the expected results.
+The parameters are the jobs' defaults: year 2019, version 'v12', indicator
+'NY.GDP.MKTP.CD', the suggested run years for lists of years, from-year 2015.
+"""
+
+# Annual rows, current cells, per-indicator axes and the gap-filled panel.
+_PANEL = """
+annual AS (
+  SELECT batch_id, indicator, economy,
+         CAST(regexp_replace(period, '^YR', '') AS INTEGER) AS year,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS value, fetched_at
+  FROM indicator_obs
+  WHERE regexp_full_match(regexp_replace(period, '^YR', ''), '[0-9]+')
+),
+cur AS (
+  SELECT indicator, economy, year, value, fetched_at, batch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY indicator, economy, year
+                                 ORDER BY fetched_at DESC, batch_id DESC, value DESC NULLS LAST) AS rn
+    FROM annual) WHERE rn = 1
+),
+axis AS (
+  SELECT indicator, year, row_number() OVER (PARTITION BY indicator ORDER BY year) AS pos
+  FROM (SELECT DISTINCT indicator, year FROM cur)
+),
+dense AS (
+  SELECT s.indicator, s.economy, a.year, a.pos, c.value
+  FROM (SELECT DISTINCT indicator, economy FROM cur) s
+  JOIN axis a ON a.indicator = s.indicator
+  LEFT JOIN cur c ON c.indicator = s.indicator AND c.economy = s.economy AND c.year = a.year
+),
+anchors AS (
+  SELECT *,
+    last_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER wp AS p0,
+    last_value(value IGNORE NULLS) OVER wp AS v0,
+    first_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER wn AS p1,
+    first_value(value IGNORE NULLS) OVER wn AS v1
+  FROM dense
+  WINDOW wp AS (PARTITION BY indicator, economy ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         wn AS (PARTITION BY indicator, economy ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+interp AS (
+  SELECT indicator, economy, year, pos,
+    CASE WHEN value IS NOT NULL THEN value
+         WHEN v0 IS NULL THEN NULL
+         WHEN v1 IS NULL THEN v0
+         ELSE (v1 - v0) / (p1 - p0) * (pos - p0) + v0 END AS value,
+    value AS raw, v0, v1
+  FROM anchors
+)"""
+
+# The balance-of-payments export in long form, gap-filled per series, in units.
+_BOP = """
+bop_distinct AS (SELECT DISTINCT * FROM bop_extract),
+bop_long AS (
+  SELECT series_code, indicator_name AS indicator,
+         string_split(series_code, '.')[1] AS economy, string_split(series_code, '.')[2] AS side,
+         string_split(series_code, '.')[3] AS item, string_split(series_code, '.')[4] AS currency,
+         string_split(series_code, '.')[5] AS freq,
+         CAST(substr(col, 3) AS INTEGER) AS year,
+         CASE WHEN isnan(raw) THEN NULL ELSE raw END AS value
+  FROM bop_distinct UNPIVOT INCLUDE NULLS (raw FOR col IN (COLUMNS('^yr[0-9]+$')))
+),
+bop_pos AS (
+  SELECT *, dense_rank() OVER (ORDER BY year) AS pos FROM bop_long
+),
+bop_anchors AS (
+  SELECT *,
+    last_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER wp AS p0,
+    last_value(value IGNORE NULLS) OVER wp AS v0,
+    first_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER wn AS p1,
+    first_value(value IGNORE NULLS) OVER wn AS v1
+  FROM bop_pos
+  WINDOW wp AS (PARTITION BY series_code ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         wn AS (PARTITION BY series_code ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+bop_filled AS (
+  SELECT series_code, indicator, economy, side, currency, freq, year,
+    1000000.0 * CASE WHEN value IS NOT NULL THEN value
+         WHEN v0 IS NULL THEN NULL
+         WHEN v1 IS NULL THEN v0
+         ELSE (v1 - v0) / (p1 - p0) * (pos - p0) + v0 END AS value
+  FROM bop_anchors
+)"""
+
+
+def _accounts(year: int) -> str:
+    """Economy-level imputed, balanced and clipped flows of one year (CTE ``final``)."""
+    return f"""
+eff AS (
+  SELECT indicator, economy, year, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY indicator, economy, year ORDER BY entered_at DESC, value DESC) AS rn
+    FROM overrides) WHERE rn = 1
+),
+comp AS (
+  SELECT economy, side, value FROM bop_filled
+  WHERE indicator = 'Compensation of employees' AND side IN ('DB_T', 'CD_T')
+    AND currency = 'USD' AND freq = 'A' AND year = {year}
+),
+wb AS (
+  SELECT economy,
+    coalesce(max(value) FILTER (WHERE indicator = 'SP.POP.TOTL' AND ovr),
+             max(value) FILTER (WHERE indicator = 'SP.POP.TOTL' AND NOT ovr)) AS pop,
+    coalesce(max(value) FILTER (WHERE indicator = 'NY.GDP.MKTP.CD' AND ovr),
+             max(value) FILTER (WHERE indicator = 'NY.GDP.MKTP.CD' AND NOT ovr)) AS gdp
+  FROM (SELECT indicator, economy, value, false AS ovr FROM interp
+        WHERE year = {year} AND indicator IN ('SP.POP.TOTL', 'NY.GDP.MKTP.CD')
+        UNION ALL
+        SELECT indicator, economy, value, true FROM eff
+        WHERE year = {year} AND indicator IN ('SP.POP.TOTL', 'NY.GDP.MKTP.CD'))
+  GROUP BY economy
+),
+grp AS (SELECT economy, grp FROM donor_groups WHERE grp IS NOT NULL),
+gpop AS (SELECT w.economy, g.grp, w.pop, w.gdp FROM wb w JOIN grp g USING (economy) WHERE w.pop IS NOT NULL),
+gratio AS (
+  SELECT grp, sum(gdp) FILTER (WHERE gdp IS NOT NULL) / NULLIF(sum(pop) FILTER (WHERE gdp IS NOT NULL), 0) AS ratio
+  FROM gpop GROUP BY grp
+),
+gfill AS (
+  SELECT p.economy, p.grp, p.pop, p.gdp AS gdp_raw, coalesce(p.gdp, p.pop * r.ratio) AS gdp
+  FROM gpop p LEFT JOIN gratio r USING (grp)
+),
+fl AS (
+  SELECT 'comp' AS flow, economy, max(value) FILTER (WHERE side = 'DB_T') AS paid,
+         max(value) FILTER (WHERE side = 'CD_T') AS rec FROM comp GROUP BY economy
+  UNION ALL
+  SELECT CASE WHEN indicator LIKE '%GSR.FCTY%' THEN 'pi' WHEN indicator LIKE '%TRF.PWKR%' THEN 'rem' ELSE 'aid' END,
+         economy,
+         max(value) FILTER (WHERE indicator IN ('BM.GSR.FCTY.CD', 'BM.TRF.PWKR.CD.DT', 'DC.ODA.TOTL.CD')),
+         max(value) FILTER (WHERE indicator IN ('BX.GSR.FCTY.CD', 'BX.TRF.PWKR.CD.DT', 'DT.ODA.ODAT.CD'))
+  FROM interp
+  WHERE year = {year} AND indicator IN ('BM.GSR.FCTY.CD', 'BX.GSR.FCTY.CD', 'BM.TRF.PWKR.CD.DT',
+                                        'BX.TRF.PWKR.CD.DT', 'DC.ODA.TOTL.CD', 'DT.ODA.ODAT.CD')
+  GROUP BY 1, 2
+),
+pf AS (
+  SELECT f.flow, p.economy, p.grp, p.gdp AS weight, fl.paid, fl.rec
+  FROM (SELECT * FROM gfill WHERE gdp IS NOT NULL) p
+  CROSS JOIN (VALUES ('comp'), ('pi'), ('rem'), ('aid')) f(flow)
+  LEFT JOIN fl ON fl.flow = f.flow AND fl.economy = p.economy
+),
+pratio AS (
+  SELECT flow, grp,
+    sum(paid) FILTER (WHERE paid IS NOT NULL AND rec IS NOT NULL)
+      / NULLIF(sum(weight) FILTER (WHERE paid IS NOT NULL AND rec IS NOT NULL), 0) AS rp,
+    sum(rec) FILTER (WHERE paid IS NOT NULL AND rec IS NOT NULL)
+      / NULLIF(sum(weight) FILTER (WHERE paid IS NOT NULL AND rec IS NOT NULL), 0) AS rr
+  FROM pf GROUP BY flow, grp
+),
+paired AS (
+  SELECT p.flow, p.economy, p.grp, p.weight, p.paid AS paid_raw, p.rec AS rec_raw,
+         coalesce(p.paid, p.weight * r.rp) AS paid, coalesce(p.rec, p.weight * r.rr) AS rec
+  FROM pf p LEFT JOIN pratio r USING (flow, grp)
+),
+tot AS (
+  SELECT flow, coalesce(sum(paid), 0) AS tp, coalesce(sum(rec), 0) AS tr FROM paired GROUP BY flow
+),
+balanced AS (
+  SELECT p.flow, p.economy, p.paid_raw, p.rec_raw,
+         p.paid * ((t.tp + t.tr) / 2 / NULLIF(t.tp, 0)) AS paid,
+         p.rec * ((t.tp + t.tr) / 2 / NULLIF(t.tr, 0)) AS rec
+  FROM paired p JOIN tot t USING (flow)
+),
+final AS (
+  SELECT flow, economy, paid_raw, rec_raw,
+         CASE WHEN paid < 0 THEN 0.0 ELSE paid END AS paid,
+         CASE WHEN rec < 0 THEN 0.0 ELSE rec END AS rec,
+         paid AS paid_bal, rec AS rec_bal
+  FROM balanced
+)"""
+
+
+def _regions(version: str) -> str:
+    """Rolled-up final flows per region of the version's set (CTE ``rolled``)."""
+    return f"""
+rsum AS (
+  SELECT f.flow, m.region, sum(f.paid) AS paid, sum(f.rec) AS rec
+  FROM final f JOIN region_maps m ON m.economy = f.economy AND m.version = '{version}' AND m.region IS NOT NULL
+  GROUP BY f.flow, m.region
+),
+rolled AS (
+  SELECT s.version, s.ord, s.region, fl.flow,
+         coalesce(r.paid / 1000000.0, 0.0) AS paid, coalesce(r.rec / 1000000.0, 0.0) AS rec
+  FROM region_sets s CROSS JOIN (VALUES ('comp'), ('pi'), ('rem'), ('aid')) fl(flow)
+  LEFT JOIN rsum r ON r.region = s.region AND r.flow = fl.flow
+  WHERE s.version = '{version}'
+),
+wide AS (
+  SELECT version, ord, region,
+    max(paid) FILTER (WHERE flow = 'rem') AS RemPaid, max(rec) FILTER (WHERE flow = 'rem') AS RemRec,
+    max(paid) FILTER (WHERE flow = 'pi') - max(paid) FILTER (WHERE flow = 'comp') AS InvPaid,
+    max(rec) FILTER (WHERE flow = 'pi') - max(rec) FILTER (WHERE flow = 'comp') AS InvRec,
+    max(paid) FILTER (WHERE flow = 'aid') AS AidPaid, max(rec) FILTER (WHERE flow = 'aid') AS AidRec
+  FROM rolled GROUP BY version, ord, region
+)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(parts)
+
+
+FLOW_ACCOUNTS_SQL = _with(_PANEL, _BOP, _accounts(2019), _regions("v12")) + """
+SELECT version, 2019 AS year, sheet, ord, region, value
+FROM wide UNPIVOT INCLUDE NULLS (value FOR sheet IN (RemPaid, RemRec, InvPaid, InvRec, AidPaid, AidRec))
+"""
