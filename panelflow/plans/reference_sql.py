@@ -206,3 +206,7 @@ FLOW_ACCOUNTS_SQL = _with(_PANEL, _BOP, _accounts(2019), _regions("v12")) + """
 SELECT version, 2019 AS year, sheet, ord, region, value
 FROM wide UNPIVOT INCLUDE NULLS (value FOR sheet IN (RemPaid, RemRec, InvPaid, InvRec, AidPaid, AidRec))
 """
+
+ALL = {
+    "flow_accounts": FLOW_ACCOUNTS_SQL,
+}

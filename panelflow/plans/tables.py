@@ -21,9 +21,12 @@ class Tables:
     sets; they decide which years and versions can run.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, current: DataFrame | None = None):
+        """``current`` replaces the current cells computed from the downloads, for jobs
+        that keep a stored current-cell table (streaming refreshes)."""
         self.spark = spark
         self.root = root
+        self.current = current
 
     # -- raw scans -----------------------------------------------------------------
     @cached_property
@@ -76,11 +79,15 @@ class Tables:
     def cells(self, indicators=None) -> DataFrame:
         """Current cells (latest fetch wins), optionally for some indicators only; the
         indicator filter reaches the Parquet scan."""
+        if self.current is not None:
+            c = self.current.select(*cells_ops.CURRENT_COLUMNS)
+            return c if indicators is None else c.filter(F.col("indicator").isin(list(indicators)))
         return cells_ops.current_cells(self.annual(indicators))
 
     def axis(self, indicators=None) -> DataFrame:
         """indicator -> sorted years of its current cells (null cells included)."""
-        return series.axis_of(self.annual(indicators).select("indicator", "year"))
+        source = self.cells(indicators) if self.current is not None else self.annual(indicators)
+        return series.axis_of(source.select("indicator", "year"))
 
     @cached_property
     def axis_years(self) -> dict[str, list[int]]:
