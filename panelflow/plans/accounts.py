@@ -180,7 +180,7 @@ class Accounts:
     @cached_property
     def final(self) -> DataFrame:
         """Balanced and clipped flows; ``clipped_<col>`` flags values that were negative."""
-        flags = [(F.col(c) < 0).alias(f"clipped_{c}") for c in FLOW_COLUMNS]
+        flags = [F.coalesce(F.col(c) < 0, F.lit(False)).alias(f"clipped_{c}") for c in FLOW_COLUMNS]
         return bal.clip(self.balanced.select("*", *flags), FLOW_COLUMNS)
 
     # -- regions ---------------------------------------------------------------------
