@@ -24,11 +24,14 @@ def annual_year(period: str | Column) -> Column:
     """Year of an annual period label, or null for any other label.
 
     One leading upper-case ``YR`` is removed; what is left must be only the digits 0-9.
-    ``YR2019`` and ``2019`` give 2019; ``2019Q3`` and ``YR2019Q3`` give null.
+    ``YR2019`` and ``2019`` give 2019; ``2019Q3`` and ``YR2019Q3`` give null. The digit
+    test deletes digits with ``translate`` instead of running a regular expression,
+    which keeps the scan stage cheap.
     """
     p = _col(period)
-    stripped = F.regexp_replace(p, "^YR", "")
-    return F.when(stripped.rlike("^[0-9]+$"), stripped.try_cast("int"))
+    stripped = F.when(p.startswith("YR"), F.substring(p, 3, 1 << 20)).otherwise(p)
+    digits_only = (F.length(stripped) > 0) & (F.length(F.translate(stripped, "0123456789", "")) == 0)
+    return F.when(digits_only, stripped.try_cast("int"))
 
 
 def clip_negative(c: str | Column) -> Column:

@@ -35,6 +35,7 @@ def interpolate(
     value_col: str = "value",
     partition_by: Sequence[str] | None = None,
     gap_kind: bool = False,
+    only_years: Iterable[int] | None = None,
 ) -> DataFrame:
     """Densify each series onto its axis and fill the gaps linearly.
 
@@ -54,6 +55,9 @@ def interpolate(
 
     With ``gap_kind`` the result carries ``gap`` ('known', 'leading', 'interior',
     'trailing') and ``empty_series`` (the series has no known value at all).
+
+    ``only_years`` limits the output to those years. Interpolation still uses the whole
+    axis; only the generated rows are restricted, before they are produced.
     """
     keys = list(series_keys)
     if isinstance(axis, DataFrame):
@@ -85,7 +89,11 @@ def interpolate(
     # emits the positions up to the next cell (or the end of the axis).
     start = F.when(F.col("_prev_pos").isNull(), F.lit(1)).otherwise(F.col("_pos"))
     end = F.coalesce(F.col("_next_pos") - 1, F.size("axis"))
-    df = df.withColumn("_q", F.explode(F.sequence(start, end)))
+    positions = F.sequence(start, end)
+    if only_years is not None:
+        wanted = F.array(*[F.lit(int(y)) for y in sorted(set(only_years))])
+        positions = F.filter(positions, lambda p: F.array_contains(wanted, F.element_at(F.col("axis"), p)))
+    df = df.withColumn("_q", F.explode(positions))
 
     q, pos, v = F.col("_q"), F.col("_pos"), F.col("_v")
     here, before = q == pos, q < pos

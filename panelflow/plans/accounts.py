@@ -81,7 +81,7 @@ class Accounts:
         codes = [config.POPULATION, config.GDP]
         if self.with_flows:
             codes += [c for pair in config.INDICATOR_FLOWS.values() for c in pair]
-        panel = t.panel(codes).filter(F.col("year").isin(self.years))
+        panel = t.panel(codes, years=self.years)
         parts = [panel.select("indicator", "economy", "year", "value", F.lit(False).alias("_ovr"))]
 
         eff = ovr_ops.effective_overrides(t.overrides).filter(
@@ -236,10 +236,13 @@ def flows_by_side(df: DataFrame, ids: Sequence[str], extra: Sequence[str] = ())
 
 
 def materialize(acc: Accounts) -> Accounts:
-    """Cut the lineage after paired imputation: the imputed economy flows are written to
-    the shared checkpoint folder once and every later step (totals, balancing, roll-ups,
-    side outputs) reads them from there."""
+    """Cut the lineage twice: after the economy-year table and after paired imputation.
+
+    Both are small next to the downloads (one row per economy and year). Every later
+    step (group ratios, totals, balancing, roll-ups, side outputs) reads them from the
+    shared checkpoint folder instead of replaying the scan and the interpolation."""
     from panelflow.session import cut_lineage
 
+    acc.__dict__["economy_year"] = cut_lineage(acc.economy_year)
     acc.__dict__["imputed"] = cut_lineage(acc.imputed)
     return acc

@@ -84,21 +84,31 @@ class Tables:
             return c if indicators is None else c.filter(F.col("indicator").isin(list(indicators)))
         return cells_ops.current_cells(self.annual(indicators))
 
-    def axis(self, indicators=None) -> DataFrame:
-        """indicator -> sorted years of its current cells (null cells included)."""
-        source = self.cells(indicators) if self.current is not None else self.annual(indicators)
+    def axis_scan(self) -> DataFrame:
+        """indicator -> sorted years of its current cells (null cells included), computed
+        from the download rows (two columns are read)."""
+        source = self.cells() if self.current is not None else self.annual()
         return series.axis_of(source.select("indicator", "year"))
 
     @cached_property
     def axis_years(self) -> dict[str, list[int]]:
         """Year axis of every indicator, on the driver (indicators x years, bounded)."""
-        return series.collect_axis(self.axis())
+        return series.collect_axis(self.axis_scan())
+
+    def axis(self, indicators=None) -> DataFrame:
+        """The collected axes as a small local table, so plans do not scan for them again."""
+        items = sorted(self.axis_years.items())
+        if indicators is not None:
+            wanted = set(indicators)
+            items = [kv for kv in items if kv[0] in wanted]
+        return self.spark.createDataFrame(items, "indicator string, axis array<int>")
 
-    def panel(self, indicators=None, gap_kind: bool = False) -> DataFrame:
+    def panel(self, indicators=None, gap_kind: bool = False, years=None) -> DataFrame:
         """Gap-filled panel of current cells: indicator, economy, year, value.
 
         Partitioned by economy, so later per-economy joins and the pivot by economy and
-        year need no further shuffle of the panel.
+        year need no further shuffle of the panel. ``years`` limits the rows produced
+        (interpolation still uses the full axis).
         """
         return series.interpolate(
             self.cells(indicators),
@@ -106,6 +116,7 @@ class Tables:
             self.axis(indicators),
             partition_by=["economy"],
             gap_kind=gap_kind,
+            only_years=years,
         )
 
     def axis_for(self, indicator: str) -> list[int]:
