@@ -35,12 +35,12 @@ def completed_pairs(spark: SparkSession, root: str) -> set[tuple[str, int]]:
     return {(r["version"], r["year"]) for r in spark.read.schema(COMPLETED_SCHEMA).parquet(path).collect()}
 
 
-def write_pairs(tables: Tables, pairs: Iterable[tuple[int, str]], root: str) -> None:
+def write_pairs(tables: Tables, pairs: Iterable[tuple[int, str]], root: str, years_per_write: int = 8) -> None:
     """Write the sheets of every (year, version) pair not yet completed under ``root``.
 
-    Pending years share one imputation plan, staged once. Then each year's versions are
-    rolled up and written as one job, after which its pairs are logged as complete, so a
-    stop loses at most the year being written.
+    Pending years share one imputation plan, staged once. Then the pairs of up to
+    ``years_per_write`` years are rolled up and written as one job, after which they are
+    logged as complete, so a stop loses at most the chunk being written.
     """
     spark = tables.spark
     done = completed_pairs(spark, root)
@@ -56,14 +56,25 @@ def write_pairs(tables: Tables, pairs: Iterable[tuple[int, str]], root: str) ->
     acc.final.select(*keep).write.partitionBy("year").parquet(stage)
     results.write_partitions(_imbalance(acc), f"{root}/imbalance", ["year"])
     staged = spark.read.parquet(stage)
-    for year, versions in sorted(pending.items()):
-        one = Accounts(tables, [year])
-        one.__dict__["final"] = staged.filter(F.col("year") == year)
-        results.write_partitions(one.sheets(versions), f"{root}/sheets")
-        log = spark.createDataFrame([(v, year) for v in versions], COMPLETED_SCHEMA)
+    years = sorted(pending)
+    for i in range(0, len(years), years_per_write):
+        chunk = years[i : i + years_per_write]
+        chunk_pairs = [(y, v) for y in chunk for v in pending[y]]
+        part = Accounts(tables, chunk)
+        part.__dict__["final"] = staged.filter(F.col("year").isin(chunk))
+        results.write_partitions(_sheets_for_pairs(part, chunk_pairs), f"{root}/sheets")
+        log = spark.createDataFrame([(v, y) for y, v in chunk_pairs], COMPLETED_SCHEMA)
         results.append_rows(log, f"{root}/completed")
 
 
+def _sheets_for_pairs(acc: Accounts, pairs: Sequence[tuple[int, str]]) -> DataFrame:
+    """The sheets of exactly these pairs (the versions of all chunk years are rolled up
+    together, then the other combinations are dropped)."""
+    versions = sorted({v for _, v in pairs})
+    wanted = acc.tables.spark.createDataFrame([(v, int(y)) for y, v in pairs], COMPLETED_SCHEMA)
+    return acc.sheets(versions).join(F.broadcast(wanted), ["version", "year"], "left_semi")
+
+
 def read_pairs(spark: SparkSession, root: str, pairs: Sequence[tuple[int, str]]) -> DataFrame:
     """The result rows of the given pairs, read back from the table."""
     back = results.read_results(spark, f"{root}/sheets")

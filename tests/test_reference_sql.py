@@ -1,0 +1,70 @@
+"""Every job with reference SQL returns what the SQL states, on the smallest test tables."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from panelflow.plans import jobs, runs
+from panelflow.plans import reference_sql as ref
+from panelflow.streaming import jobs as stream_jobs
+
+TABLES = ["indicator_obs", "bop_extract", "donor_groups", "region_maps", "region_sets", "overrides", "run_requests"]
+
+
+def _job(name):
+    for module in (jobs, runs, stream_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+def _rows(records, columns):
+    def norm(v):
+        if isinstance(v, float):
+            return None if math.isnan(v) else v
+        if hasattr(v, "tolist"):
+            v = v.tolist()
+        if isinstance(v, (list, tuple)):
+            return tuple(v)
+        if hasattr(v, "tzinfo") and v.tzinfo is not None:
+            return v.replace(tzinfo=None)
+        return v
+    return [tuple(norm(r[c]) for c in columns) for r in records]
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.6e}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def _same(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+@pytest.fixture(scope="module")
+def duck(data_root):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    root = os.path.join(data_root, "sf0.001")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
+    return con, root
+
+
+@pytest.mark.parametrize("name", sorted(ref.ALL))
+def test_matches_reference_sql(spark, duck, name):
+    con, root = duck
+    got = _job(name)(spark, root)
+    columns = got.columns
+    mine = _rows([r.asDict() for r in got.collect()], columns)
+    res = con.execute(ref.ALL[name])
+    names = [d[0] for d in res.description]
+    theirs = _rows([dict(zip(names, r)) for r in res.fetchall()], columns)
+    assert len(mine) == len(theirs)
+    for a, b in zip(sorted(mine, key=_key), sorted(theirs, key=_key)):
+        assert all(_same(x, y) for x, y in zip(a, b)), (a, b)
