@@ -244,5 +244,6 @@ def materialize(acc: Accounts) -> Accounts:
     from panelflow.session import cut_lineage
 
     acc.__dict__["economy_year"] = cut_lineage(acc.economy_year)
-    acc.__dict__["imputed"] = cut_lineage(acc.imputed)
+    if acc.with_flows:
+        acc.__dict__["imputed"] = cut_lineage(acc.imputed)
     return acc

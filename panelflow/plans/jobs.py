@@ -273,20 +273,20 @@ def gdp_fill(spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR) -> Data
     """Filled GDP of one year: interpolated, overridden, then imputed by population."""
     t = Tables(spark, sf_dir)
     ser_ops.check_years_on_axis([year], set(t.axis_for(config.GDP)) & set(t.axis_for(config.POPULATION)), "GDP and population")
-    return _gdp_rows(Accounts(t, [year], with_flows=False))
+    return _gdp_rows(materialize(Accounts(t, [year], with_flows=False)))
 
 
 def gdp_fill_all_years(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Filled GDP and population for every year on the axes of both."""
     t = Tables(spark, sf_dir)
     years = sorted(set(t.axis_for(config.GDP)) & set(t.axis_for(config.POPULATION)))
-    return _gdp_rows(Accounts(t, years, with_flows=False))
+    return _gdp_rows(materialize(Accounts(t, years, with_flows=False)))
 
 
 def _run_accounts(spark: SparkSession, sf_dir: str, year: int) -> Accounts:
     t = Tables(spark, sf_dir)
     t.check_run_year(year)
-    return Accounts(t, [year])
+    return materialize(Accounts(t, [year]))
 
 
 def ratio_impute_paired(spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -361,7 +361,7 @@ def flow_imbalance(spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR) -
 def imbalance_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The imbalance of every flow for every run year."""
     t = Tables(spark, sf_dir)
-    return _imbalance(Accounts(t, t.run_years))
+    return _imbalance(materialize(Accounts(t, t.run_years)))
 
 
 def balance_flows(spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -438,7 +438,7 @@ def top_contributors(spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR,
 def flow_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Final economy flows of every run year, with imputed and clipped flags."""
     t = Tables(spark, sf_dir)
-    acc = Accounts(t, t.run_years)
+    acc = materialize(Accounts(t, t.run_years))
     long = flows_by_side(acc.final, ["year", "economy"], extra=("imputed", "clipped"))
     return long.select("year", "flow", "economy", "side", "value", "imputed", "clipped")
 
@@ -476,7 +476,7 @@ def _pair_accounts(spark: SparkSession, sf_dir: str, year: int, version: str) ->
     t = Tables(spark, sf_dir)
     t.check_version(version)
     t.check_run_year(year)
-    return Accounts(t, [year])
+    return materialize(Accounts(t, [year]))
 
 
 def derive_difference(

@@ -85,5 +85,5 @@ class CellStore:
         stage = scratch_path(self.spark, "merge")
         merged.write.partitionBy("indicator").parquet(stage)
         staged = self.spark.read.schema(CELLS_SCHEMA).parquet(stage)
-        results.write_partitions(staged, self.cells_path, ["indicator"])
+        results.write_partitions(staged, self.cells_path, ["indicator"], one_file_each=False)
         return touched_list

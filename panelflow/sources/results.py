@@ -25,8 +25,17 @@ RESULT_SCHEMA = T.StructType(
 RESULT_PARTITIONS = ("version", "year", "sheet")
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str] = RESULT_PARTITIONS) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+def write_partitions(
+    df: DataFrame, path: str, partition_cols: Sequence[str] = RESULT_PARTITIONS, one_file_each: bool = True
+) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+    With ``one_file_each`` the rows are first clustered by the partition columns, so each
+    partition is written by one task as one file instead of one file per task; meant for
+    tables whose partitions are small, such as the regional sheets.
+    """
+    if one_file_each:
+        df = df.repartition(*partition_cols)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
