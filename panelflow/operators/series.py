@@ -23,7 +23,7 @@ def axis_of(cells: DataFrame, axis_keys: Sequence[str] = ("indicator",), year_co
 
 
 def collect_axis(axis: DataFrame, key: str = "indicator") -> dict[str, list[int]]:
-    """Bring a (small, bounded) axis table to the driver as key -> sorted years."""
+    """Bring a (small, bounded) axis table to the Spark driver as key -> sorted years."""
     return {r[key]: list(r["axis"]) for r in axis.collect()}
 
 

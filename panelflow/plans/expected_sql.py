@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: what each job returns, stated as plain queries over the input
+"""Expected-result SQL for DuckDB: what each job returns, stated as plain queries over the input
 tables registered as views under their own names.
 
 They are written independently of the Spark plans (dense grids joined with windows

@@ -16,7 +16,7 @@ from panelflow.sources import tables as src
 class Tables:
     """Scans and derived inputs over one folder of tables.
 
-    Scans are lazy. The only values brought to the driver are small and bounded: the year
+    Scans are lazy. The only values brought to the Spark driver are small and bounded: the year
     axis of each indicator, the year columns of the export and the versions of the region
     sets; they decide which years and versions can run.
     """
@@ -92,7 +92,7 @@ class Tables:
 
     @cached_property
     def axis_years(self) -> dict[str, list[int]]:
-        """Year axis of every indicator, on the driver (indicators x years, bounded)."""
+        """Year axis of every indicator, on the Spark driver (indicators x years, bounded)."""
         return series.collect_axis(self.axis_scan())
 
     def axis(self, indicators=None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL states, on the smallest test tables."""
+"""Every job with expected-result SQL returns what the SQL states, on the smallest test tables."""
 
 import math
 import os
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from panelflow.plans import jobs, runs
-from panelflow.plans import reference_sql as ref
+from panelflow.plans import expected_sql as ref
 from panelflow.streaming import jobs as stream_jobs
 
 TABLES = ["indicator_obs", "bop_extract", "donor_groups", "region_maps", "region_sets", "overrides", "run_requests"]
@@ -57,7 +57,7 @@ def duck(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(ref.ALL))
-def test_matches_reference_sql(spark, duck, name):
+def test_matches_expected_sql(spark, duck, name):
     con, root = duck
     got = _job(name)(spark, root)
     columns = got.columns
