@@ -43,11 +43,12 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 # ---------------------------------------------------------------------------------------
 def scan_indicators(spark: SparkSession, sf_dir: str, quarantine_out: str | None = None) -> DataFrame:
     """Every delivered annual row, typed: batch_id, indicator, economy, year, value,
-    fetched_at. Non-annual rows go to the quarantine side output (written to
-    ``quarantine_out`` when given) with their original columns and reason 'period'."""
+    fetched_at. Non-annual rows go to the quarantine side output, written to
+    ``quarantine_out`` (by default a new folder under the shared checkpoint folder) with
+    their original columns and reason 'period'."""
     t = Tables(spark, sf_dir)
-    if quarantine_out:
-        cell_ops.non_annual_rows(t.obs).write.mode("overwrite").parquet(quarantine_out)
+    target = _out(spark, quarantine_out, "quarantine")
+    cell_ops.non_annual_rows(t.obs).write.mode("overwrite").parquet(target)
     return cell_ops.annual_rows(t.obs)
 
 

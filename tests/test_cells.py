@@ -102,3 +102,15 @@ def test_approx_distinct_within_bounds(spark):
     got = {r["indicator"]: r["economies"] for r in cells.approx_distinct_economies(cells.annual_rows(_obs(spark, rows))).collect()}
     assert abs(got["GDP"] - 3000) <= 150
     assert abs(got["POP"] - 7) <= 1
+
+
+def test_scan_writes_quarantine_side_output(spark, folder):
+    from conftest import write_tables
+
+    from panelflow.plans import jobs
+
+    write_tables(spark, folder, indicator_obs=ROWS)
+    annual = jobs.scan_indicators(spark, folder, quarantine_out=f"{folder}/q")
+    side = spark.read.parquet(f"{folder}/q")
+    assert annual.count() + side.count() == len(ROWS)
+    assert {r["reason"] for r in side.collect()} == {"period"}
