@@ -51,8 +51,6 @@ SHEET_COLUMNS = {
 
 # Group ratios are broadcast when (groups x years) stays below this many rows.
 _RATIO_BROADCAST_ROWS = 200_000
-# Manual figures are broadcast when they stay below this many rows.
-_OVERRIDE_BROADCAST_ROWS = 100_000
 
 
 def sheet_value(name: str):

@@ -24,7 +24,6 @@ from panelflow.operators import series as ser_ops
 from panelflow.plans.accounts import FLOW_COLUMNS, PAIRS, Accounts, flows_by_side, flows_long, materialize
 from panelflow.plans.tables import Tables
 from panelflow.session import broadcast_if_small, scratch_path
-from panelflow.sources import results
 
 DEFAULT_YEAR = 2019
 DEFAULT_VERSION = "v12"
