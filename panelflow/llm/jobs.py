@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.llm import byte_pairs, decontaminate, quality_rules, simhash
+from panelflow.llm import (byte_pairs, context_tree, decontaminate, language_id, page_templates, quality_rules,
+                           repeated_text, simhash, toxicity, web_archive)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +41,54 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest id of its group of near duplicates."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def held_out(parts: int, part: int):
+    """Whether a document belongs to the part of the corpus that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page into packaged web archives and describe the records read back from them."""
+    pages = table(spark, folder, "pages")
+    packages = web_archive.write_archives(pages, web_archive.archive_folder(pages))
+    return web_archive.read_archives(packages, with_payload=False).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, learned from the labels of three quarters of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where("toxic is not null")
+    known = labels.where(~held_out(4, 2)).select("doc_id", "toxic")
+    toxic = docs.join(known.where("toxic = 1"), "doc_id", "left_semi")
+    share = known.agg(F.avg("toxic")).first()[0] or 0.0
+    classifier = toxicity.fit(toxic, docs.where(~held_out(4, 2)), share)
+    return toxicity.score(docs, classifier).select(
+        "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once stretches of 100 bytes that stand earlier are removed."""
+    found = repeated_text.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under models learned from four fifths of the corpus."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = context_tree.score(docs, docs.where(~held_out(5, 1)))
+    return found.select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from two thirds of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    network = language_id.fit(docs.where(~held_out(3, 1)))
+    return language_id.predict(docs, network).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each page."""
+    found = page_templates.main_text(table(spark, folder, "pages"))
+    return found.select("*", F.length("text").cast("bigint").alias("n_chars"))
