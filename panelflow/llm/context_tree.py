@@ -3,7 +3,7 @@
 The context-tree weighting method predicts each byte, bit by bit, from the bytes before it. Every
 context of up to ``DEPTH`` bytes has a Krichevsky-Trofimov estimate for each bit, and all depths are
 mixed by how well each would have coded the corpus. A context gets its own estimates if it
-precedes at least one in ``CONTEXTS`` bytes of the corpus, so no depth can have more contexts than that,
+precedes at least one in ``CONTEXTS`` bytes of the corpus, so no depth can have more than twice as many,
 however large the corpus; the rarer ones after the same shorter context share one estimate.
 """
 
@@ -20,7 +20,9 @@ from panelflow.llm import text_blocks as tb
 from panelflow.session import cut_lineage
 
 DEPTH = 7
-CONTEXTS = 1 << 16
+CONTEXTS = 1 << 15
+#: Nor does a context that fewer bytes of the corpus follow.
+MIN_FOLLOWERS = 24
 #: The most frequent words, whose counts every task holds; those of all others are joined.
 COMMON_WORDS = 1 << 18
 END = 10
@@ -107,7 +109,7 @@ def grow(texts: DataFrame) -> Tree:
     seen = cut_lineage(texts.select("text").mapInArrow(report, "depth int, context bigint, n bigint")
                        .groupBy("depth", "context").agg(F.sum("n").alias("n")), "contexts")
     total = seen.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    kept = seen.where(F.col("n") * 2 * CONTEXTS >= total).select("depth", "context").toArrow()
+    kept = seen.where((F.col("n") * 2 * CONTEXTS >= total) & (F.col("n") >= MIN_FOLLOWERS)).select("depth", "context").toArrow()
     depth, context = kept["depth"].to_numpy(), kept["context"].to_numpy()
     rows, level, parent = {(0, 0): 1}, [1, 2], [0, 0]
     for d in range(1, DEPTH + 1):
