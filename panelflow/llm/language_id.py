@@ -122,8 +122,7 @@ def train(rows: np.ndarray, labels: list[str], epochs: int = 6, batch: int = 64,
 def fit(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Network | None:
     """Learn from ``doc_id``, ``text`` and ``lang``; rows where either text or language is null are
     left out. None if nothing is left."""
-    sample = (labelled.where("text is not null and lang is not null and length(text) > 0")
-              .orderBy(F.xxhash64("doc_id"), "lang").limit(max_rows)
+    sample = (tb.sampled(labelled.where("text is not null and lang is not null and length(text) > 0"), max_rows)
               .select("lang", F.substring("text", 1, TRAINING_WINDOWS * WINDOW).alias("text")).toArrow())
     if not sample.num_rows:
         return None

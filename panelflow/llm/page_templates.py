@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.session import cut_lineage
+from panelflow.session import broadcast_if_small, cut_lineage
 
 #: Elements that name a place in the page.
 PLACES = frozenset("body main article section div nav header footer aside form table ul ol dl figure details dialog".split())
@@ -34,6 +34,8 @@ APART = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "toolbar widget".split())
 #: Pages a class must cover before equal texts count as part of the template.
 MIN_PAGES = 5
+#: Templates of more hosts than this are joined by a shuffle.
+MAX_BROADCAST_HOSTS = 20_000
 
 
 class _Reader(HTMLParser):
@@ -186,5 +188,6 @@ def main_text(pages: DataFrame) -> DataFrame:
     own = F.filter("blocks", lambda b: b["kind"] == "article")
     content = F.filter("blocks", lambda b: (b["kind"] == "open") & F.array_contains("slots", b["place"]))
     chosen = F.when(F.size(own) > 0, own).otherwise(F.coalesce(content, F.array().cast(read.schema["blocks"].dataType)))
-    return (read.join(templates(read), "host", "left")
+    known = broadcast_if_small(cut_lineage(templates(read), "page-templates"), MAX_BROADCAST_HOSTS)
+    return (read.join(known, "host", "left")
             .select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text")))

@@ -152,3 +152,11 @@ def text_column(docs: DataFrame, id_column: str, text_column: str, *more: str) -
     """Only what an operator needs, under fixed names, so that other columns can't clash."""
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"),
                        *(F.col(c) for c in more))
+
+
+def sampled(docs: DataFrame, rows: int) -> DataFrame:
+    """At most about ``rows`` documents, those with the smallest hashed ``doc_id``, repeats included.
+
+    Only ids are ordered; their number is bounded, so they are broadcast to the documents."""
+    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(rows)
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi")

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelflow.llm import text_blocks as tb
 
@@ -107,7 +106,7 @@ def fit(positive: DataFrame, unlabelled: DataFrame, prior: float) -> Classifier:
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(at, pa.int32()), flat)], names=["slots"])
 
     def sample(docs, n):
-        few = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id")).limit(n)
+        few = tb.sampled(docs.select("doc_id", "text"), n).select("text")
         return few.mapInArrow(slots, "slots array<int>").toArrow()["slots"].combine_chunks()
 
     sets = [sample(positive, POSITIVE_ROWS), sample(unlabelled, UNLABELLED_ROWS)]
