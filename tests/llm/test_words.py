@@ -1,6 +1,7 @@
 """Operators on words, checked against plain Python on made-up texts with odd cases."""
 
 import hashlib
+import os
 import random
 import re
 import struct
@@ -32,6 +33,11 @@ def texts():
     return made_up_texts(90)
 
 
+@pytest.fixture
+def tokenizer_dir():
+    return os.environ["TOKENIZER_DIR"]
+
+
 def frame(spark, texts):
     """Documents with extra columns whose names the operators use themselves."""
     rows = [(i, t, 1, "x") for i, t in enumerate(texts)]
