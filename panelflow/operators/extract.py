@@ -30,13 +30,14 @@ def bop_wide_to_long(bop_wide: DataFrame, year_cols: Mapping[str, int]) -> DataF
     Columns: series_code, indicator, economy, side, item, currency, freq, year, value.
     """
     names = sorted(year_cols, key=year_cols.get)
-    distinct_rows = bop_wide.select("series_code", "indicator_name", *names).distinct()
+    by_year = [F.col(f"`{name}`").alias(str(year_cols[name])) for name in names]
+    distinct_rows = bop_wide.select("series_code", "indicator_name", *by_year).distinct()
     long = distinct_rows.unpivot(
-        ["series_code", "indicator_name"], names, "column", "raw"
+        ["series_code", "indicator_name"], [f"`{year_cols[name]}`" for name in names], "column", "raw"
     ).select(
         "series_code",
         F.col("indicator_name").alias("indicator"),
-        F.substring("column", 3, 16).cast("int").alias("year"),
+        F.col("column").cast("int").alias("year"),
         nan_to_null("raw").alias("value"),
     )
     return split_series_code(long).select(
@@ -56,6 +57,28 @@ def bop_interpolate_all(bop_long: DataFrame, years: Iterable[int]) -> DataFrame:
     return filled.select(*keys, "year", (F.col("value") * MILLION).alias("value"))
 
 
+def check_one_series(
+    bop_wide: DataFrame, item: str, sides: Iterable[str], currency: str = "USD", freq: str = "A"
+) -> None:
+    """Raise ValueError if an economy has two series for one side of an item, whatever they hold.
+
+    Only the code and name columns are read."""
+    series = split_series_code(bop_wide.select("series_code", "indicator_name")).filter(
+        (F.col("indicator_name") == item)
+        & F.col("side").isin(list(sides))
+        & (F.col("currency") == currency)
+        & (F.col("freq") == freq)
+    )
+    twice = (
+        series.groupBy("economy", "side")
+        .agg(F.min("series_code").alias("one"), F.max("series_code").alias("other"))
+        .filter("one <> other")
+        .first()
+    )
+    if twice:
+        raise ValueError(f"two series for one economy and side: {twice['one']} and {twice['other']}")
+
+
 def bop_sides_extract(
     bop_filled: DataFrame,
     year_axis: Iterable[int],
@@ -69,8 +92,8 @@ def bop_sides_extract(
     before any year is chosen, in units.
 
     Per side, economies null in every listed year are dropped. A listed year without a
-    year column raises ValueError at once; two distinct kept series for one economy and
-    side fail the job when it runs. Columns: economy, side, year, value.
+    year column raises ValueError. Each economy must have one series per side, which
+    ``check_one_series`` makes sure of. Columns: economy, side, year, value.
     """
     wanted = check_years_on_axis(years, year_axis, "the balance-of-payments export")
     kept = bop_filled.filter(
@@ -81,14 +104,8 @@ def bop_sides_extract(
         & F.col("year").isin(wanted)
     )
     per_series = Window.partitionBy("economy", "side")
-    checked = kept.withColumn("_codes", F.size(F.collect_set("series_code").over(per_series))).withColumn(
-        "_known", F.count("value").over(per_series)
-    )
-    value = F.when(
-        F.col("_codes") > 1,
-        F.raise_error(F.concat(F.lit("two series for one economy and side: "), F.col("economy"))),
-    ).otherwise(F.col("value"))
-    return checked.filter(F.col("_known") > 0).select("economy", "side", "year", value.cast("double").alias("value"))
+    known = kept.withColumn("_known", F.count("value").over(per_series)).filter(F.col("_known") > 0)
+    return known.select("economy", "side", "year", "value")
 
 
 def bop_side_extract(

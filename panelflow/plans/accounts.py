@@ -89,6 +89,9 @@ class Accounts:
             eff.select("indicator", "economy", "year", "value", F.lit(True).alias("_ovr")).repartition("economy")
         )
         if self.with_flows:
+            extract.check_one_series(
+                t.bop_wide, config.COMPENSATION_ITEM, (config.SIDE_PAID, config.SIDE_REC), config.BOP_CURRENCY, config.BOP_FREQ
+            )
             comp = extract.bop_sides_extract(
                 t.bop_filled(),
                 t.bop_years,
@@ -169,7 +172,9 @@ class Accounts:
     @cached_property
     def totals(self) -> DataFrame:
         """Per year: world paid and received totals and the scale of every flow."""
-        return bal.flow_totals(self.imputed, PAIRS)
+        years = self.tables.spark.createDataFrame([(y,) for y in self.years], "year int")
+        found = years.join(bal.flow_totals(self.imputed, PAIRS), "year", "left")
+        return found.fillna(0.0, [c for c in found.columns if c.startswith("total_")])
 
     @cached_property
     def balanced(self) -> DataFrame:

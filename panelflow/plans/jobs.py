@@ -208,6 +208,7 @@ def bop_side_extract(
 ) -> DataFrame:
     """One item and side at listed years, gap-filled first, in units: economy, year, value."""
     t = Tables(spark, sf_dir)
+    bop_ops.check_one_series(t.bop_wide, item, [side], currency, freq)
     return bop_ops.bop_side_extract(t.bop_filled(), t.bop_years, item, side, years, currency, freq)
 
 
@@ -388,7 +389,8 @@ def clip_report(spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR) -> D
             F.coalesce(F.sum(F.when(v < 0, -v)), F.lit(0.0)).alias(f"removed_{side}"),
             F.coalesce(F.sum(F.when(v < 0, F.lit(0.0)).otherwise(v)), F.lit(0.0)).alias(f"final_{side}"),
         ]
-    out = long.groupBy("flow", "year").agg(*aggs)
+    flows = spark.createDataFrame([(f, int(year)) for f in config.FLOWS], "flow string, year int")
+    out = F.broadcast(flows).join(long.groupBy("flow", "year").agg(*aggs), ["flow", "year"], "left").fillna(0)
     return out.select(
         "flow", "year", "clipped_paid", "clipped_rec", "removed_paid", "removed_rec", "final_paid", "final_rec"
     )

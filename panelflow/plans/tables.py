@@ -27,6 +27,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self.current = current
+        self._axes: dict[str, list[int]] = {}
 
     # -- raw scans -----------------------------------------------------------------
     @cached_property
@@ -84,10 +85,10 @@ class Tables:
             return c if indicators is None else c.filter(F.col("indicator").isin(list(indicators)))
         return cells_ops.current_cells(self.annual(indicators))
 
-    def axis_scan(self) -> DataFrame:
+    def axis_scan(self, indicators=None) -> DataFrame:
         """indicator -> sorted years of its current cells (null cells included), computed
-        from the download rows (two columns are read)."""
-        source = self.cells() if self.current is not None else self.annual()
+        from the download rows (two columns are read, of the given indicators only)."""
+        source = self.cells(indicators) if self.current is not None else self.annual(indicators)
         return series.axis_of(source.select("indicator", "year"))
 
     @cached_property
@@ -97,10 +98,8 @@ class Tables:
 
     def axis(self, indicators=None) -> DataFrame:
         """The collected axes as a small local table, so plans do not scan for them again."""
-        items = sorted(self.axis_years.items())
-        if indicators is not None:
-            wanted = set(indicators)
-            items = [kv for kv in items if kv[0] in wanted]
+        known = self.axis_years if indicators is None else self._axes_of(indicators)
+        items = sorted((indicator, years) for indicator, years in known.items() if years)
         return self.spark.createDataFrame(items, "indicator string, axis array<int>")
 
     def panel(self, indicators=None, gap_kind: bool = False, years=None) -> DataFrame:
@@ -119,16 +118,24 @@ class Tables:
             only_years=years,
         )
 
+    def _axes_of(self, indicators) -> dict[str, list[int]]:
+        """Axes of some indicators; those not seen yet are scanned for together."""
+        missing = [i for i in dict.fromkeys(indicators) if i not in self._axes]
+        if missing:
+            found = series.collect_axis(self.axis_scan(missing))
+            self._axes.update({i: found.get(i, []) for i in missing})
+        return {i: self._axes[i] for i in indicators}
+
     def axis_for(self, indicator: str) -> list[int]:
-        return self.axis_years.get(indicator, [])
+        return self._axes_of([indicator])[indicator]
 
     @cached_property
     def run_years(self) -> list[int]:
         """Years on the axis of every indicator the accounts use and a year column of the
         balance-of-payments export."""
         years = set(self.bop_years)
-        for code in config.RUN_INDICATORS:
-            years &= set(self.axis_for(code))
+        for axis in self._axes_of(config.RUN_INDICATORS).values():
+            years &= set(axis)
         return sorted(years)
 
     @cached_property

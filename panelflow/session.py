@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +10,13 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, which every executor must reach.
 
-    On a cluster this setting must name storage every executor can reach. Only a local
-    session without the setting gets a fresh folder of its own, which is then registered
-    as the session's checkpoint directory.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    A session without the setting, or a checkpoint directory of its own, raises RuntimeError."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="panelflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return configured.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -69,9 +69,17 @@ RUN_REQUESTS = T.StructType(
     ]
 )
 
+BATCH_ARRIVALS = T.StructType(
+    [
+        T.StructField("arrival_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
 # Descriptive columns of the wide balance-of-payments export; year columns are found by name.
 BOP_META = ("series_code", "indicator_name", "country_name", "unit", "unit_scale")
-_YEAR_COLUMN = re.compile(r"^yr([0-9]+)$")
+_YEAR_COLUMN = re.compile(r"^(?:yr)?([0-9]+)$")
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -112,15 +120,22 @@ def read_run_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_requests", RUN_REQUESTS)
 
 
+def read_batch_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "batch_arrivals", BATCH_ARRIVALS)
+
+
 def year_columns(names: list[str]) -> dict[str, int]:
-    """Map each year column name (``yr`` followed by digits only) to its year.
+    """Map each year column name (digits only, after ``yr`` if it begins so) to its year.
 
-    Quarterly columns such as ``yr2023_q1`` and metadata columns are not year columns.
+    Quarterly columns such as ``yr2023_q1`` and metadata columns are not year columns. Two
+    columns for one year raise ValueError.
     """
     out = {}
     for name in names:
         m = _YEAR_COLUMN.match(name)
         if m:
+            if int(m.group(1)) in out.values():
+                raise ValueError(f"two columns for the year {m.group(1)}")
             out[name] = int(m.group(1))
     return out
 

@@ -21,6 +21,7 @@ from panelflow.plans.jobs import DEFAULT_VERSION, DEFAULT_YEAR, _out
 from panelflow.plans.merge import CellStore
 from panelflow.plans.tables import Tables
 from panelflow.sources import results
+from panelflow.sources import tables as src
 from panelflow.sources.tables import INDICATOR_OBS
 
 
@@ -146,37 +147,34 @@ def flow_accounts_refresh(
 def late_batch_report(spark: SparkSession, sf_dir: str, delay_hours: float = 24.0) -> DataFrame:
     """Download batches that arrived after rows with later fetch times.
 
-    Arrival order is the order rows are delivered in the table. For each batch: its first
-    arrival position, its fetch time (latest fetched_at of its rows) and the latest fetch
-    time among batches that arrived before it, which is where an event-time watermark
-    stands when the batch arrives. A batch more than ``delay_hours`` behind it is late.
+    ``batch_arrivals`` logs when each batch reached the store; its first delivery counts. For each
+    batch with rows: its arrival, its latest fetch time, and the latest fetch time among it and
+    batches that arrived before it, where an event-time watermark stands when the batch arrives. A
+    batch more than ``delay_hours`` behind it is late; one that the log lacks has no lateness.
 
-    The running maximum is computed in two levels, first per input split and then within
-    each split, so no single task sees all batches. Columns: batch_id, rows, fetched_at,
-    seen_before (latest earlier fetch time), lateness_hours, late.
+    The running maximum is taken per day of arrival first and then within each day, so no task
+    sees all batches. Columns: batch_id, rows, arrived_at, fetched_at, seen_before,
+    lateness_hours, late.
     """
-    t = Tables(spark, sf_dir)
-    rows = t.obs.select("batch_id", "fetched_at", F.monotonically_increasing_id().alias("_pos"))
-    batches = rows.groupBy("batch_id").agg(
-        F.min("_pos").alias("_first"), F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("rows")
+    batches = Tables(spark, sf_dir).obs.groupBy("batch_id").agg(
+        F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("rows")
     )
-    batches = batches.withColumn("_split", F.shiftright(F.col("_first"), 33))
-    per_split = batches.groupBy("_split").agg(F.max("fetched_at").alias("_split_max"))
-    before_split = per_split.select(
-        "_split",
-        F.max("_split_max").over(Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
-    )
-    within = Window.partitionBy("_split").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
-    seen = batches.withColumn("_in_split", F.max("fetched_at").over(within)).join(
-        F.broadcast(before_split), "_split"
-    )
-    seen_before = F.greatest(F.col("_prior"), F.col("_in_split"))
+    log = src.read_batch_arrivals(spark, sf_dir).groupBy("batch_id").agg(F.min("arrived_at").alias("arrived_at"))
+    batches = batches.join(log, "batch_id", "left").withColumn("_day", F.to_date("arrived_at"))
+    days = batches.groupBy("_day").agg(F.max("fetched_at").alias("_latest"))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.filter("_day is not null").select("_day", F.max("_latest").over(earlier).alias("_before_day"))
+    within = Window.partitionBy("_day").orderBy("arrived_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Batches that arrive at the same moment see each other, which makes none of them later than it is.
+    seen = batches.withColumn("_in_day", F.max("fetched_at").over(within)).join(days, "_day", "left")
+    seen_before = F.when(F.col("arrived_at").isNotNull(), F.greatest("_before_day", "_in_day"))
     lag_hours = (F.unix_micros(seen_before) - F.unix_micros("fetched_at")) / 3.6e9
     return seen.select(
         "batch_id",
         "rows",
+        "arrived_at",
         "fetched_at",
         seen_before.alias("seen_before"),
-        F.when(lag_hours > 0, lag_hours).otherwise(F.lit(0.0)).alias("lateness_hours"),
+        F.greatest(lag_hours, F.lit(0.0)).alias("lateness_hours"),
         F.coalesce(lag_hours > delay_hours, F.lit(False)).alias("late"),
     )

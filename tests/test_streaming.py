@@ -5,7 +5,7 @@ import os
 from conftest import obs_rows, ts, write_tables
 
 from panelflow.operators import cells
-from panelflow.sources.tables import INDICATOR_OBS, table_path
+from panelflow.sources.tables import BATCH_ARRIVALS, INDICATOR_OBS, table_path
 from panelflow.streaming import jobs as stream_jobs
 
 
@@ -60,6 +60,10 @@ def test_late_batches_are_flagged(spark, folder):
     rows = obs_rows({"AAA": [1.0]}, "GDP", batch=1, fetched=ts(1))
     rows += obs_rows({"AAA": [1.0]}, "GDP", batch=2, fetched=ts(20))
     rows += obs_rows({"AAA": [1.0]}, "GDP", batch=3, fetched=ts(10))  # arrives after a later fetch
-    spark.createDataFrame(rows, INDICATOR_OBS).coalesce(1).write.parquet(table_path(folder, "indicator_obs"))
+    rows += obs_rows({"AAA": [1.0] * 9}, "GDP", batch=4, fetched=ts(21))  # its file is the largest
+    rows += obs_rows({"AAA": [1.0]}, "GDP", batch=5, fetched=ts(2))  # not in the log
+    spark.createDataFrame(rows, INDICATOR_OBS).repartition(4, "batch_id").write.parquet(table_path(folder, "indicator_obs"))
+    log = [(1, 1, ts(1, 1)), (2, 2, ts(20, 1)), (3, 3, ts(20, 9)), (4, 4, ts(21, 1)), (5, 1, ts(22)), (6, 9, ts(3))]
+    spark.createDataFrame(log, BATCH_ARRIVALS).write.parquet(table_path(folder, "batch_arrivals"))
     report = {r["batch_id"]: r["late"] for r in stream_jobs.late_batch_report(spark, folder).collect()}
-    assert report == {1: False, 2: False, 3: True}
+    assert report == {1: False, 2: False, 3: True, 4: False, 5: False}
