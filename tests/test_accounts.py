@@ -144,8 +144,8 @@ def _pipeline_tables(spark, folder):
     bop_schema = ("series_code string, indicator_name string, country_name string, unit string, unit_scale string, "
                   "yr2017 double, yr2018 double, yr2019 double, yr2020 double")
     overrides = [
-        ("NY.GDP.MKTP.CD", "TWN", 2019, 613_510_000_000.0, ts(5)),
-        ("SP.POP.TOTL", "TWN", 2019, 23_773_881.0, ts(5)),
+        ("NY.GDP.MKTP.CD", "TWN", 2019, 500_000_000_000.0, ts(5)),
+        ("SP.POP.TOTL", "TWN", 2019, 20_000_000.0, ts(5)),
     ]
     groups = [("AAA", "G1", None), ("BBB", "G1", None), ("TWN", "G2", None)]
     maps = [(v, e, r, None) for v in ("v1", "v2") for e, r in (("AAA", "ra"), ("BBB", "rb"), ("TWN", "twn"))]
