@@ -29,6 +29,7 @@ from panelflow.session import cut_lineage, scratch_path
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: A package is closed once it holds this many compressed bytes.
 PACKAGE_BYTES = 32 << 20
+MAX_READ_TASKS = 20_000
 FETCHED = "1970-01-01T00:00:00Z"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -216,7 +217,9 @@ def read_archives(packages: DataFrame, with_payload: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(list(wanted.items())))
 
     names = {pa.int64(): "bigint", pa.string(): "string", pa.binary(): "binary"}
-    return (packages.select("package").repartition("package")
+    # A package per task: a count of partitions keeps Spark from merging these few, short rows.
+    tasks = min(max(1, packages.count()), MAX_READ_TASKS)
+    return (packages.select("package").repartition(tasks, "package")
             .mapInArrow(run, ", ".join(f"{k} {names[t]}" for k, t in wanted.items())))
 
 
