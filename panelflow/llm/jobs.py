@@ -60,7 +60,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").where("toxic is not null")
     known = labels.where(~held_out(4, 2)).select("doc_id", "toxic")
-    toxic = docs.join(known.where("toxic = 1"), "doc_id", "left_semi")
+    ids = known.where("toxic = 1").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(toxicity.POSITIVE_ROWS)
+    toxic = docs.join(F.broadcast(ids), "doc_id", "left_semi")
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
     classifier = toxicity.fit(toxic, docs.where(~held_out(4, 2)), share)
     return toxicity.score(docs, classifier).select(
