@@ -257,7 +257,7 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
             own = tb.Hashes(low.data).of(found.begin, found.end)
             at = np.minimum(np.searchsorted(words, own), max(0, len(words) - 1))
             known = words[at] == own if len(words) else np.zeros(len(own), bool)
-            known_logs = np.bincount(text[known], np.log10(often[at[known]] + 0.5), texts)
+            known_logs = np.bincount(text[known], np.log10(often[at[known]] + 0.5), texts).astype(float)
             order = np.lexsort((own[~known], text[~known]))
             owner, rest = text[~known][order], own[~known][order]
             heads = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (rest[1:] != rest[:-1]))[: len(rest)])
