@@ -5,7 +5,8 @@ strings inside it. Equal stretches have equal anchors wherever they stand, so ne
 one anchor travel as one fragment and all copies of a fragment meet under one key. Exact
 copies are settled by keeping the earliest. The earliest copies of differing fragments that share a key
 are then sorted by their suffixes, shard by shard, and stretches that agree in ``length`` bytes
-lie side by side.
+lie side by side. An anchor with more such fragments than a shard holds is split: its fragments are cut
+where the anchor's place in the stretch changes, and filed under the bytes that each part's stretches share.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,13 +27,17 @@ LENGTH = 100
 ANCHOR_BYTES = 32
 #: Fragments are sorted together in shards of this many bytes; one key's fragments are never split.
 SHARD_BYTES = 1 << 20
+#: A key with more differing fragments than this is split.
+CROWDED = 4096
+#: Neighbouring stretches that stay together when a key is split.
+PART = 9
 
 
 def _fragments(block: tb.Block, length: int, width: int):
-    """First stretch, number of stretches, text, key and content hash of each fragment."""
+    """First stretch, number of stretches, anchor, text, key and content hash of each fragment."""
     n = len(block.data)
     if n < length:
-        return [np.zeros(0, np.int64)] * 5
+        return [np.zeros(0, np.int64)] * 6
     hashes = tb.Hashes(block.data)
     at = np.arange(n - width + 1)
     strings = hashes.of(at, at + width)
@@ -50,7 +56,20 @@ def _fragments(block: tb.Block, length: int, width: int):
     begin = np.flatnonzero(change)
     count = np.diff(begin, append=len(anchor))
     begin, count = begin[inside[begin]], count[inside[begin]]
-    return begin, count, text[begin], strings[anchor[begin]], hashes.of(begin, begin + count + length - 1)
+    return begin, count, anchor[begin], text[begin], strings[anchor[begin]], hashes.of(begin, begin + count + length - 1)
+
+
+def _parts(text: bytes, start: int, count: int, anchor: int, length: int, size: int):
+    """Cut a fragment into parts of up to ``size`` stretches: key, first stretch and bytes of each.
+
+    Equal stretches hold the anchor at the same offset, so they fall to parts with the same key."""
+    stop = start + count
+    while start < stop:
+        last = anchor - (anchor - start) // size * size
+        shared = text[last: last - size + 1 + length]
+        end = min(stop, last + 1)
+        yield int.from_bytes(xxhash.xxh64_digest(shared), "big", signed=True), start, text[start: end - 1 + length]
+        start = end
 
 
 def _packed(source: DataFrame) -> DataFrame:
@@ -99,14 +118,15 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, id_column: str = "
     left. Ids are integers; rows that share an id count as one text."""
     source = tb.text_column(docs, id_column, text_column).withColumn("doc_id", F.col("doc_id").cast("bigint"))
     width = min(ANCHOR_BYTES, length)
+    part = min(PART, length - width + 1)
 
     def cut(batches):
         for block in tb.blocks(batches):
-            begin, count, text, key, content = _fragments(block, length, width)
+            begin, count, anchor, text, key, content = _fragments(block, length, width)
             ids = block.rows.column("doc_id").take(pa.array(text))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.astype(np.uint64).view(np.int64)), pa.array(content.astype(np.uint64).view(np.int64)), ids,
-                 pa.array((begin - block.starts[text]) * 128 + count)], names=["key", "content", "doc_id", "place"])
+                 pa.array(((begin - block.starts[text]) * 128 + count) * 128 + anchor - begin)], names=["key", "content", "doc_id", "place"])
 
     if length - width + 1 > 127:
         raise ValueError("length may exceed the anchor's by 126 bytes at most")
@@ -118,7 +138,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, id_column: str = "
                          != F.max("content").over(Window.partitionBy("key")))
              .where("copy or differs").select("key", "doc_id", "place", "copy"))
     filed = cut_lineage(filed, "fragments")
-    start, count = F.shiftright("place", 7), F.col("place").bitwiseAND(127)
+    start, count = F.shiftright("place", 14), F.shiftright("place", 7).bitwiseAND(127)
     copies = filed.where("copy").select("doc_id", start.alias("start"), count.alias("count"))
 
     def fetch(batches):
@@ -127,38 +147,58 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, id_column: str = "
                 row = {c: batch.column(c)[at] for c in ("doc_id", "packed", "own")}
                 text = zlib.decompress(row["packed"].as_py())
                 own = row["own"].values
-                places = np.unique(np.stack([own.field("place").to_numpy(), own.field("key").to_numpy()]), axis=1)
-                starts, counts = places[0] >> 7, places[0] & 127
-                pieces = [text[a: a + n + length - 1] for a, n in zip(starts.tolist(), counts.tolist())]
+                place, key, crowded = np.unique(
+                    np.stack([own.field(c).to_numpy(zero_copy_only=False) for c in ("place", "key", "crowded")]), axis=1)
+                found = []
+                for p, k, split in zip(place.tolist(), key.tolist(), crowded.tolist()):
+                    begin, n = p >> 14, p >> 7 & 127
+                    if split:
+                        found += _parts(text, begin, n, begin + (p & 127), length, part)
+                    else:
+                        found.append((k, begin, text[begin: begin + n + length - 1]))
+                keys, starts, pieces = zip(*found)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(places[1]), pa.array(np.full(len(starts), row["doc_id"].as_py())), pa.array(starts), pa.array(pieces, pa.binary())],
+                    [pa.array(keys, pa.int64()), pa.array([row["doc_id"].as_py()] * len(keys), pa.int64()),
+                     pa.array(starts, pa.int64()), pa.array(pieces, pa.binary())],
                     names=["key", "doc_id", "start", "piece"])
 
-    wanted = filed.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("place", "key")).alias("own"))
+    first = filed.where("not copy")
+    crowds = first.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.lit(1).cast("bigint").alias("crowded"))
+    first = first.join(crowds, "key", "left").fillna(0, ["crowded"])
+    wanted = first.groupBy("doc_id").agg(F.collect_list(F.struct("place", "key", "crowded")).alias("own"))
     pieces = (_packed(source).join(wanted, "doc_id")
               .mapInArrow(fetch, "key bigint, doc_id bigint, start bigint, piece binary"))
 
     def sort(batches):
-        keys, rows, size = None, [], 0
+        last, rows, size = (None, None), [], 0  # the last key and piece kept
+
+        def stretches(found):
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["doc_id", "start", "count"])
 
         def close():
             doc, start, piece = zip(*rows)
-            found = _shared_stretches(np.array(doc), np.array(start), piece, length)
-            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["doc_id", "start", "count"])
+            return stretches(_shared_stretches(np.array(doc), np.array(start), piece, length))
 
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("key", "doc_id", "start", "piece")]
+            again = []
             for key, doc, start, piece in zip(*columns):
-                if key != keys and size >= SHARD_BYTES:
+                if (key, piece) == last:  # a copy of the row kept last, which is earlier or the same place
+                    if (doc, start) != rows[-1][:2]:
+                        again.append((doc, start, len(piece) - length + 1))
+                    continue
+                if key != last[0] and size >= SHARD_BYTES:
                     yield close()
                     rows, size = [], 0
-                keys = key
+                last = key, piece
                 rows.append((doc, start, piece))
                 size += len(piece)
+            if again:
+                yield stretches(zip(*again))
         if rows:
             yield close()
 
-    sorted_pieces = pieces.repartition("key").sortWithinPartitions("key")
+    sorted_pieces = pieces.repartition("key").sortWithinPartitions("key", "piece", "doc_id", "start")
     return copies.union(sorted_pieces.mapInArrow(sort, "doc_id bigint, start bigint, count bigint"))
 
 

@@ -31,8 +31,10 @@ def test_suffixes_are_sorted_to_the_given_depth(alphabet, in_memory, monkeypatch
             assert all(a <= b for a, b in zip(keys, keys[1:]))
 
 
-def test_repeats_match_a_plain_search(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [1, repeated_text.CROWDED])
+def test_repeats_match_a_plain_search(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeated_text, "SHARD_BYTES", 4000)
+    monkeypatch.setattr(repeated_text, "CROWDED", crowded)
     rnd = random.Random(4)
     base = ["".join(rnd.choice("abcdé ") for _ in range(400)) for _ in range(4)]
     texts = [None, "", "short", base[0], base[0], base[1] + base[0][50:170] + base[1], "a" * 350, "ab" * 130, base[2][:99], base[2][:99]]
