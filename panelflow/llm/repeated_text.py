@@ -25,8 +25,10 @@ from panelflow.session import cut_lineage
 
 LENGTH = 100
 ANCHOR_BYTES = 32
-#: Fragments are sorted together in shards of this many bytes; one key's fragments are never split.
+#: Fragments are sorted together in shards of about this many bytes; those of one key share a shard.
 SHARD_BYTES = 1 << 20
+#: Texts are cut into fragments in blocks of this many bytes; a block takes a dozen arrays of 8 bytes per byte.
+BLOCK_BYTES = 1 << 20
 #: A key with more differing fragments than this is split.
 CROWDED = 4096
 #: Neighbouring stretches that stay together when a key is split.
@@ -121,7 +123,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, id_column: str = "
     part = min(PART, length - width + 1)
 
     def cut(batches):
-        for block in tb.blocks(batches):
+        for block in tb.blocks(batches, size=BLOCK_BYTES):
             begin, count, anchor, text, key, content = _fragments(block, length, width)
             ids = block.rows.column("doc_id").take(pa.array(text))
             yield pa.RecordBatch.from_arrays(
