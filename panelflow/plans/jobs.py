@@ -86,8 +86,8 @@ def obs_merge(spark: SparkSession, sf_dir: str, rounds: int = 4, out: str | None
     t = Tables(spark, sf_dir)
     root = _out(spark, out, "cells")
     store = merge.CellStore(spark, root)
-    for batch_ids in merge.batch_rounds(t.obs, rounds):
-        store.merge(t.obs.filter(F.col("batch_id").isin(batch_ids)), batch_ids)
+    for some in merge.batch_ranges(t.obs, rounds):
+        store.merge(t.obs.filter(some))
     return store.read()
 
 

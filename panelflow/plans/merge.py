@@ -1,89 +1,97 @@
 """A stored current-cell table that download batches are merged into.
 
-The table lives at ``<root>/cells``, partitioned by indicator. A merge reduces the
-incoming annual rows to current cells, combines them with the stored cells of the
-touched indicators by the latest-fetch rule, stages the result and then replaces only
-those indicator partitions. The ids of merged batches are appended to ``<root>/merged``
-after each merge, so a restart resumes with the batches not yet merged; merging a
-batch twice changes nothing because the rule is idempotent.
+The rule that picks the current value of a cell gives the same result in any order and however
+often a row repeats. So a merge only adds: it reduces the incoming annual rows to current cells
+and writes them as one more part under ``<root>/cells``, and reading reduces all parts by the same rule.
+No stored cell is replaced in place, so a merge that stops halfway loses nothing, and doing it again
+changes nothing. When a run has added many parts, it folds them into one and removes them.
+
+The ids of merged batches are added to ``<root>/merged`` after each merge, so a restart resumes with
+the batches not yet merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelflow.operators import cells as cell_ops
-from panelflow.session import scratch_path
 from panelflow.sources import results
 
 CELLS_SCHEMA = T.StructType(
     [
+        T.StructField("indicator", T.StringType()),
         T.StructField("economy", T.StringType()),
         T.StructField("year", T.IntegerType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("batch_id", T.LongType()),
-        T.StructField("indicator", T.StringType()),
     ]
 )
+#: A run folds the parts that it added into one when it has this many.
+MAX_PARTS = 8
+
 
+def batch_ranges(obs: DataFrame, rounds: int) -> list[Column]:
+    """Conditions that deal the rows to up to ``rounds`` consecutive ranges of batch ids.
 
-def batch_rounds(obs: DataFrame, rounds: int) -> list[list[int]]:
-    """All batch ids in ascending order, cut into ``rounds`` consecutive groups (the id
-    list is one number per download batch)."""
-    ids = [r[0] for r in obs.select("batch_id").distinct().orderBy("batch_id").collect()]
-    if not ids:
-        return []
-    rounds = max(1, min(rounds, len(ids)))
-    size = -(-len(ids) // rounds)
-    return [ids[i : i + size] for i in range(0, len(ids), size)]
+    Every row meets exactly one; rows without a batch id go with the first range."""
+    low, high = obs.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if low is None:
+        return [F.lit(True)]
+    size = (high - low) // max(1, rounds) + 1
+    ranges = [F.col("batch_id").between(at, min(at + size - 1, high)) for at in range(low, high + 1, size)]
+    return [ranges[0] | F.col("batch_id").isNull(), *ranges[1:]]
 
 
 class CellStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
         self.cells_path = f"{root}/cells"
         self.log_path = f"{root}/merged"
+        self.own_parts: list[str] = []
 
-    def merged_batches(self) -> set[int]:
+    def merged_batches(self) -> DataFrame:
+        """Ids of the batches merged so far: batch_id."""
         if not results.exists(self.spark, self.log_path):
-            return set()
-        return {r[0] for r in self.spark.read.schema("batch_id long").parquet(self.log_path).collect()}
+            return self.spark.createDataFrame([], "batch_id long")
+        return self.spark.read.schema("batch_id long").parquet(self.log_path)
 
     def read(self) -> DataFrame:
         """The stored cells: indicator, economy, year, value, fetched_at, batch_id."""
         if not results.exists(self.spark, self.cells_path):
-            return self.spark.createDataFrame([], CELLS_SCHEMA).select(*cell_ops.CURRENT_COLUMNS)
-        return self.spark.read.schema(CELLS_SCHEMA).parquet(self.cells_path).select(*cell_ops.CURRENT_COLUMNS)
-
-    def merge(self, raw_rows: DataFrame, batch_ids: Sequence[int]) -> None:
-        """Merge delivered rows of the given batches; batches already logged are skipped."""
-        todo = [b for b in batch_ids if b not in self.merged_batches()]
-        if not todo:
-            return
-        self.upsert(cell_ops.annual_rows(raw_rows.filter(F.col("batch_id").isin(todo))))
-        log = self.spark.createDataFrame([(int(b),) for b in todo], "batch_id long")
-        results.append_rows(log, self.log_path)
+            return self.spark.createDataFrame([], CELLS_SCHEMA)
+        return cell_ops.current_cells(self._parts(self.cells_path))
+
+    def merge(self, raw_rows: DataFrame) -> None:
+        """Merge delivered rows, but for those of batches merged before."""
+        fresh = raw_rows.join(self.merged_batches(), "batch_id", "left_anti")
+        self.upsert(cell_ops.annual_rows(fresh))
+        results.append_rows(fresh.select("batch_id").dropna().distinct(), self.log_path)
 
     def upsert(self, annual: DataFrame) -> list[str]:
-        """Merge annual rows into the store; returns the indicators it touched.
-
-        Only the touched indicator partitions are rewritten; running it again with the
-        same rows changes nothing."""
-        incoming = cell_ops.current_cells(annual)
-        touched_list = [r[0] for r in incoming.select("indicator").distinct().collect()]
-        if not touched_list:
-            return []
-        touched = self.spark.createDataFrame([(i,) for i in touched_list], "indicator string")
-        stored = self.read().join(F.broadcast(touched), "indicator", "left_semi")
-        merged = cell_ops.merge_current(stored, incoming)
-        stage = scratch_path(self.spark, "merge")
-        merged.write.partitionBy("indicator").parquet(stage)
-        staged = self.spark.read.schema(CELLS_SCHEMA).parquet(stage)
-        results.write_partitions(staged, self.cells_path, ["indicator"], one_file_each=False)
-        return touched_list
+        """Merge annual rows into the store; returns the indicators among them."""
+        if len(self.own_parts) >= MAX_PARTS:
+            self._fold()
+        part = self._add(cell_ops.current_cells(annual))
+        return [r[0] for r in self._parts(part).select("indicator").distinct().collect()]
+
+    def _parts(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(CELLS_SCHEMA).parquet(*paths).select(*CELLS_SCHEMA.names)
+
+    def _add(self, current: DataFrame) -> str:
+        """Write cells as a new part, sorted so that a filter on the indicator skips most of each file."""
+        part = f"{self.cells_path}/part={uuid.uuid4().hex}"
+        current.sortWithinPartitions("indicator").write.parquet(part)
+        self.own_parts.append(part)
+        return part
+
+    def _fold(self) -> None:
+        """Replace the parts that this run added by one; both may stand side by side if it stops between."""
+        old, self.own_parts = self.own_parts, []
+        self._add(cell_ops.current_cells(self._parts(*old)))
+        for part in old:
+            results.remove(self.spark, part)

@@ -48,12 +48,21 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a written table."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    files, p = _file_system(spark, path)
+    return files.exists(p)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a table that the calling run wrote itself."""
+    files, p = _file_system(spark, path)
+    files.delete(p, True)
 
 
 def read_results(spark: SparkSession, path: str, schema: T.StructType = RESULT_SCHEMA) -> DataFrame:

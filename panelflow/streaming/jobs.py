@@ -33,10 +33,9 @@ def read_obs_stream(spark: SparkSession, sf_dir: str, max_files: int | None = No
     return reader.parquet(f"{sf_dir.rstrip('/')}/indicator_obs.parque[t]")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handler)
+        stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -95,27 +94,24 @@ def coverage_stream(spark: SparkSession, sf_dir: str, out: str | None = None) ->
 def fetch_day_counts(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Delivered rows per indicator and UTC fetch day, over the stream.
 
-    A streaming aggregation keeps, per indicator, daily event-time window of fetched_at
-    and batch, the row and null counts (a small state: one entry per batch and day). No
-    watermark drops late rows, so late batches are still counted in their own day. The
-    final roll-up to days counts distinct batches exactly."""
+    Each micro-batch adds its own counts per indicator, day and download batch as one partition of
+    ``<out>/per_batch``, which a replay rewrites. The stream itself keeps no state and drops no late
+    row; reading sums the counts and counts distinct batches exactly."""
     root = _out(spark, out, "fetch-days")
-    s = read_obs_stream(spark, sf_dir)
     null_value = F.col("value").isNull() | F.isnan("value")
-    per_batch = s.groupBy("indicator", F.window("fetched_at", "1 day").alias("w"), "batch_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(null_value, F.lit(1))).alias("null_values")
-    )
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        flat = batch.select("indicator", F.col("w.start").alias("window_start"), "batch_id", "rows", "null_values")
-        flat.write.mode("overwrite").parquet(f"{root}/per_batch")
+        counts = batch.groupBy("indicator", F.window("fetched_at", "1 day").start.alias("window_start"), "batch_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.count(F.when(null_value, F.lit(1))).alias("null_values")
+        )
+        results.write_partitions(counts.withColumn("epoch", F.lit(epoch)), f"{root}/per_batch", ["epoch"], one_file_each=False)
 
-    _run(per_batch, handle, f"{root}/_checkpoint", mode="complete")
+    _run(read_obs_stream(spark, sf_dir), handle, f"{root}/_checkpoint")
     stored = spark.read.parquet(f"{root}/per_batch")
     return stored.groupBy("indicator", "window_start").agg(
         F.sum("rows").alias("rows"),
         F.sum("null_values").alias("null_values"),
-        F.count(F.lit(1)).alias("batches"),
+        (F.count_distinct("batch_id") + F.max(F.col("batch_id").isNull().cast("long"))).alias("batches"),
     )
 
 

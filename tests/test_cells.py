@@ -1,12 +1,16 @@
 """Current cells, quarantine, duplicate and revision reports, and merging."""
 
 import math
+import os
 
+import pytest
 from conftest import ts
 from pyspark.sql import functions as F
 
 from panelflow.operators import cells
+from panelflow.plans import merge
 from panelflow.plans.merge import CellStore
+from panelflow.sources import results
 from panelflow.sources.tables import INDICATOR_OBS
 
 
@@ -91,9 +95,50 @@ def test_merge_in_any_order_equals_current(spark, folder):
     want = _current(cells.current_cells(cells.annual_rows(obs)))
     store = CellStore(spark, folder)
     for batches in ([5, 3], [1], [4, 2], [1]):
-        store.merge(obs.filter(F.col("batch_id").isin(batches)), batches)
+        store.merge(obs.filter(F.col("batch_id").isin(batches)))
     assert _current(store.read()) == want
-    assert store.merged_batches() == {1, 2, 3, 4, 5}
+    assert sorted(r[0] for r in store.merged_batches().collect()) == [1, 2, 3, 4, 5]
+
+
+def test_stopped_merge_resumes_without_loss(spark, folder, monkeypatch):
+    obs = _obs(spark, ROWS)
+    want = _current(cells.current_cells(cells.annual_rows(obs)))
+    CellStore(spark, folder).merge(obs.filter("batch_id <= 2"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(results, "append_rows", stop)  # the cells are written, the log is not
+        with pytest.raises(KeyboardInterrupt):
+            CellStore(spark, folder).merge(obs)
+    CellStore(spark, folder).merge(obs)
+    store = CellStore(spark, folder)
+    assert _current(store.read()) == want
+    assert sorted(r[0] for r in store.merged_batches().collect()) == [1, 2, 3, 4, 5]
+
+
+def test_parts_are_folded_and_a_stop_between_loses_nothing(spark, folder, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_PARTS", 2)
+    obs = _obs(spark, ROWS)
+    want = _current(cells.current_cells(cells.annual_rows(obs)))
+    store = CellStore(spark, folder)
+    with monkeypatch.context() as patch:
+        patch.setattr(results, "remove", lambda *_: None)  # as if stopped before the old parts went
+        for batch in (1, 2, 3):
+            store.merge(obs.filter(F.col("batch_id") == batch))
+    for batch in (4, 5):
+        store.merge(obs.filter(F.col("batch_id") == batch))
+    assert _current(store.read()) == want
+    assert len(os.listdir(store.cells_path)) == 4  # two left by the stop, the folded one and the newest
+
+
+def test_every_row_meets_one_range_of_batches(spark):
+    obs = spark.createDataFrame([(b,) for b in (None, -3, 0, 1, 1, 8, 2**63 - 1)], "batch_id long")
+    for rounds in (1, 2, 4):
+        met = [obs.filter(r).count() for r in merge.batch_ranges(obs, rounds)]
+        assert sum(met) == 7 and len(met) <= rounds
+    assert len(merge.batch_ranges(obs.limit(0), 4)) == 1
 
 
 def test_approx_distinct_within_bounds(spark):
