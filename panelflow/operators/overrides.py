@@ -24,29 +24,20 @@ def effective_overrides(overrides: DataFrame) -> DataFrame:
 def apply_overrides(panel: DataFrame, effective: DataFrame) -> DataFrame:
     """Replace panel cells that have an override and add override cells the panel lacks.
 
-    ``effective`` is small (hand-entered); the caller broadcasts it after a size check.
-    The panel streams through a hash join once; the added cells come from matching the
-    overrides against the panel keys. Other panel columns pass through (null on added
-    cells). Columns: indicator, economy, year, value, source ('override' or 'data'), extras.
+    One full join on the cell keeps both, so the panel is computed once. Other panel columns
+    pass through (null on added cells). Columns: indicator, economy, year, value, source
+    ('override' or 'data'), extras.
     """
     extra = [c for c in panel.columns if c not in (*CELL, "value")]
     o = effective.select(*CELL, F.col("value").alias("_ov"))
-    joined = panel.join(o, CELL, "left")
-    replaced = joined.select(
+    joined = panel.withColumn("_in_panel", F.lit(True)).join(o, list(CELL), "full")
+    manual = F.col("_ov").isNotNull() | F.col("_in_panel").isNull()
+    return joined.select(
         *CELL,
-        F.when(F.col("_ov").isNotNull(), F.col("_ov")).otherwise(F.col("value")).alias("value"),
-        F.when(F.col("_ov").isNotNull(), F.lit("override")).otherwise(F.lit("data")).alias("source"),
+        F.coalesce("_ov", "value").alias("value"),
+        F.when(manual, F.lit("override")).otherwise(F.lit("data")).alias("source"),
         *extra,
     )
-    present = panel.select(*CELL).join(o.select(*CELL), CELL, "left_semi")
-    types = dict(panel.dtypes)
-    added = o.join(present, CELL, "left_anti").select(
-        *CELL,
-        F.col("_ov").alias("value"),
-        F.lit("override").alias("source"),
-        *[F.lit(None).cast(types[c]).alias(c) for c in extra],
-    )
-    return replaced.unionByName(added)
 
 
 def override_audit(overrides: DataFrame, effective: DataFrame, panel: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.config import MILLION
@@ -80,3 +80,25 @@ def stack(df: DataFrame, ids: Sequence[str], columns: Sequence[tuple[str, str]],
     """Long form of wide columns: one row per id and (label, column)."""
     arr = F.array(*[F.struct(F.lit(label).alias(name), F.col(c).cast("double").alias(value)) for label, c in columns])
     return df.select(*ids, F.inline(arr))
+
+
+def bridge(gdp: DataFrame, region_maps: DataFrame, region_sets: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """How each region of a version divides among the regions of every other version, by GDP.
+
+    ``gdp`` has one row per economy; economies without a figure are left out. An economy counts with
+    its full GDP in each listed region it maps to, and under a null ``to_region`` where the other
+    version lists none for it. ``share`` is null where the region's GDP sums to 0.
+    Columns: from_version, to_version, from_region, to_region, economies, gdp, share.
+    """
+    listed = set_rows(region_sets, versions).select("version", "region")
+    homes = mapping_rows(region_maps, versions).distinct().join(listed, ["version", "region"], "left_semi")
+    start = homes.select("economy", F.col("version").alias("from_version"), F.col("region").alias("from_region"))
+    start = start.join(gdp.filter(F.col("gdp").isNotNull()).select("economy", "gdp"), "economy")
+    start = start.withColumn("to_version", F.explode(F.array(*[F.lit(v) for v in versions])))
+    end = homes.select("economy", F.col("version").alias("to_version"), F.col("region").alias("to_region"))
+    joined = start.filter("from_version != to_version").join(end, ["economy", "to_version"], "left")
+    sums = joined.groupBy("from_version", "to_version", "from_region", "to_region").agg(
+        F.count(F.lit(1)).alias("economies"), F.sum("gdp").alias("gdp")
+    )
+    total = F.sum("gdp").over(Window.partitionBy("from_version", "to_version", "from_region"))
+    return sums.withColumn("share", F.col("gdp") / F.nullif(total, F.lit(0.0)))

@@ -28,7 +28,6 @@ from panelflow.operators import extract, impute
 from panelflow.operators import overrides as ovr_ops
 from panelflow.operators import rollup as roll
 from panelflow.plans.tables import Tables
-from panelflow.session import broadcast_if_small
 
 # Wide column of each measure.
 PAIRS = {f: (f"{f}_paid", f"{f}_rec") for f in config.FLOWS}
@@ -191,11 +190,10 @@ class Accounts:
         """Rolled-up columns per version, year and set row (millions, 0 when empty)."""
         values = self.final if values is None else values
         columns = FLOW_COLUMNS if columns is None else columns
-        sets = broadcast_if_small(self.tables.region_sets, 100_000)
         return roll.rollup(
             values.select("economy", "year", *columns),
             self.tables.region_maps,
-            sets,
+            self.tables.region_sets,
             columns,
             versions,
             ["year"],

@@ -678,6 +678,20 @@ SELECT economy,
 FROM region_maps GROUP BY economy
 """
 
+REGION_BRIDGE_SQL = _with(_PANEL, _BOP, _accounts(_Y)) + """
+SELECT a.version AS from_version, v.version AS to_version, a.region AS from_region, b.region AS to_region,
+       count(*) AS economies, sum(g.gdp) AS gdp,
+       sum(g.gdp) / NULLIF(sum(sum(g.gdp)) OVER (PARTITION BY a.version, v.version, a.region), 0) AS share
+FROM gfill g
+JOIN (SELECT DISTINCT version, economy, region FROM region_maps SEMI JOIN region_sets USING (version, region)) a
+  ON a.economy = g.economy
+JOIN (SELECT DISTINCT version FROM region_sets) v ON v.version <> a.version
+LEFT JOIN (SELECT DISTINCT version, economy, region FROM region_maps SEMI JOIN region_sets USING (version, region)) b
+  ON b.economy = g.economy AND b.version = v.version
+WHERE g.gdp IS NOT NULL
+GROUP BY a.version, v.version, a.region, b.region
+"""
+
 COVERAGE_STREAM_SQL = _with(_PANEL) + """
 SELECT indicator, year, count(*) AS cells, count(value) AS reported, count(DISTINCT economy) AS economies_seen
 FROM cur GROUP BY indicator, year
@@ -702,6 +716,7 @@ ALL = {
     "imputed_share": IMPUTED_SHARE_SQL,
     "version_totals": VERSION_TOTALS_SQL,
     "version_crosswalk": VERSION_CROSSWALK_SQL,
+    "region_bridge": REGION_BRIDGE_SQL,
     "region_rollup": REGION_ROLLUP_SQL,
     "region_indicator_panel": REGION_INDICATOR_PANEL_SQL,
     "align_to_weight": ALIGN_TO_WEIGHT_SQL,

@@ -160,7 +160,7 @@ def _effective_overrides(t: Tables) -> DataFrame:
 def apply_overrides(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gap-filled panel with manual figures replacing or adding cells."""
     t = Tables(spark, sf_dir)
-    return ovr_ops.apply_overrides(t.panel(), _effective_overrides(t)).select(*CELL, "value", "source")
+    return ovr_ops.apply_overrides(t.panel(), ovr_ops.effective_overrides(t.overrides)).select(*CELL, "value", "source")
 
 
 def override_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def override_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fill_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Origin of every value: override, reported, interpolated, carried or missing."""
     t = Tables(spark, sf_dir)
-    cells = ovr_ops.apply_overrides(t.panel(gap_kind=True), _effective_overrides(t))
+    cells = ovr_ops.apply_overrides(t.panel(gap_kind=True), ovr_ops.effective_overrides(t.overrides))
     gap = F.col("gap")
     origin = (
         F.when(F.col("source") == "override", F.lit("override"))
@@ -460,17 +460,19 @@ def region_rollup(
     t.check_version(version)
     ser_ops.check_years_on_axis([year], t.axis_for(indicator), indicator)
     values = t.panel([indicator]).filter(F.col("year") == int(year))
-    sets = broadcast_if_small(t.region_sets, 100_000)
-    r = roll_ops.rollup(values, t.region_maps, sets, ["value"], [version], ["year"], [(int(year),)])
+    r = roll_ops.rollup(values, t.region_maps, t.region_sets, ["value"], [version], ["year"], [(int(year),)])
     return r.select("version", "ord", "region", "value")
 
 
 def region_indicator_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every indicator, axis year and version rolled up into regions (millions)."""
     t = Tables(spark, sf_dir)
-    combos = [(ind, y) for ind, years in sorted(t.axis_years.items()) for y in years]
-    sets = broadcast_if_small(t.region_sets, 100_000)
-    r = roll_ops.rollup(t.panel(), t.region_maps, sets, ["value"], t.versions, ["indicator", "year"], combos)
+    keys = ["indicator", "year"]
+    slices = t.axis().select("indicator", F.explode("axis").alias("year"))
+    slices = slices.withColumn("version", F.explode(F.array(*[F.lit(v) for v in t.versions])))
+    listed = slices.join(broadcast_if_small(roll_ops.set_rows(t.region_sets), 100_000), "version")
+    sums = roll_ops.region_sums(t.panel(), roll_ops.mapping_rows(t.region_maps, t.versions), ["value"], keys)
+    r = roll_ops.conform(sums, listed, ["value"], keys)
     return r.select("indicator", "year", "version", "ord", "region", "value")
 
 
@@ -633,3 +635,9 @@ def group_label_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
 def version_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each economy's regions in every mapping version, side by side."""
     return check_ops.version_crosswalk(Tables(spark, sf_dir).region_maps, config.SUGGESTED_VERSIONS)
+
+
+def region_bridge(spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Shares that carry regional data from one mapping version's regions to another's, weighted by filled GDP."""
+    t = Tables(spark, sf_dir)
+    return roll_ops.bridge(gdp_fill(spark, sf_dir, year), t.region_maps, t.region_sets, t.versions)

@@ -4,10 +4,11 @@ import pytest
 from conftest import obs_rows, ts, write_tables
 from pyspark.sql import functions as F
 
-from panelflow.operators import balance, extract, impute, rollup
+from panelflow.operators import balance, extract, impute, overrides, rollup
 from panelflow.plans import jobs, runs
 from panelflow.plans.accounts import FLOW_COLUMNS, Accounts
 from panelflow.plans.tables import Tables
+from panelflow.sources.tables import OVERRIDES, REGION_MAPS, REGION_SETS
 
 M = 1_000_000.0
 
@@ -229,3 +230,24 @@ def test_balance_until_equal_laws(spark, folder):
         by_flow[r["flow"]] = (p + (r["paid"] or 0.0), q + (r["rec"] or 0.0))
     for p, q in by_flow.values():
         assert p == pytest.approx(q, rel=1e-9)
+
+
+def test_bridge_shares_by_hand(spark):
+    # Made-up economies: A moves whole, B belongs to two new regions, C has none, D has no figure.
+    gdp = spark.createDataFrame([("A", 6.0), ("B", 2.0), ("C", 2.0), ("D", None)], "economy string, gdp double")
+    maps = [("old", e, "x", None) for e in "ABCD"] + [("old", "A", "x", None), ("new", "A", "p", None),
+            ("new", "B", "p", None), ("new", "B", "q", None), ("new", "C", "unlisted", None)]
+    sets = [("old", 1, "x", None), ("new", 1, "p", None), ("new", 2, "q", None)]
+    rows = rollup.bridge(gdp, spark.createDataFrame(maps, REGION_MAPS), spark.createDataFrame(sets, REGION_SETS), ["new", "old"])
+    got = {(r["from_region"], r["to_region"]): (r["economies"], r["gdp"], round(r["share"], 6)) for r in rows.collect()}
+    assert got == {("x", "p"): (2, 8.0, 0.666667), ("x", "q"): (1, 2.0, 0.166667), ("x", None): (1, 2.0, 0.166667),
+                   ("p", "x"): (2, 8.0, 1.0), ("q", "x"): (1, 2.0, 1.0)}
+
+
+def test_overrides_replace_insert_and_supersede(spark):
+    panel = spark.createDataFrame([("GDP", "A", 2019, 1.0), ("GDP", "B", 2019, None)], "indicator string, economy string, year int, value double")
+    entries = [("GDP", "A", 2019, 5.0, ts(1)), ("GDP", "A", 2019, 4.0, ts(2)), ("GDP", "C", 2019, 7.0, ts(1))]
+    manual = overrides.effective_overrides(spark.createDataFrame(entries, OVERRIDES))
+    result = overrides.apply_overrides(panel, manual)
+    assert sorted((r["economy"], r["value"], r["source"]) for r in result.collect()) == [
+        ("A", 4.0, "override"), ("B", None, "data"), ("C", 7.0, "override")]
