@@ -5,9 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from panelflow.plans import jobs
+from panelflow.plans import jobs, runs
 from panelflow.plans.accounts import Accounts
 from panelflow.plans.tables import Tables
+from panelflow.sources import results
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +38,12 @@ def test_top_k_uses_a_group_limit(spark, root):
     assert "WindowGroupLimit" in plan
     counts = df.groupBy("flow", "side").count().agg(F.max("count")).first()[0]
     assert counts <= 3
+
+
+def test_read_back_opens_only_the_wanted_partitions(spark, tmp_path):
+    rows = [(v, y, "RemPaid", 1, "r", 1.0) for v in ("a", "b") for y in (2018, 2019)]
+    results.write_partitions(spark.createDataFrame(rows, results.RESULT_SCHEMA), f"{tmp_path}/sheets")
+    back = runs.read_pairs(spark, str(tmp_path), [(2019, "a")])
+    filters = back._jdf.queryExecution().executedPlan().toString().split("PartitionFilters:")[1].split("PushedFilters")[0]
+    assert "= a" in filters and "= 2019" in filters
+    assert [(r["version"], r["year"]) for r in back.collect()] == [("a", 2019)]
