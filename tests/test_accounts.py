@@ -251,3 +251,16 @@ def test_overrides_replace_insert_and_supersede(spark):
     result = overrides.apply_overrides(panel, manual)
     assert sorted((r["economy"], r["value"], r["source"]) for r in result.collect()) == [
         ("A", 4.0, "override"), ("B", None, "data"), ("C", 7.0, "override")]
+
+
+def test_ratio_quantiles_stay_within_their_rank_bounds(spark, folder):
+    # Made-up economies whose GDP per person runs from 1 to 200.
+    names = [f"E{i:03d}" for i in range(1, 201)]
+    rows = obs_rows({e: [2.0] for e in names}, "SP.POP.TOTL")
+    rows += obs_rows({e: [2.0 * i] for i, e in enumerate(names, 1)}, "NY.GDP.MKTP.CD")
+    write_tables(spark, folder, indicator_obs=rows, donor_groups=[(e, "G", None) for e in names])
+    for accuracy in (100_000, 50):
+        (r,) = jobs.approx_ratio_quantiles(spark, folder, accuracy).collect()
+        slack = 200 / accuracy + 1
+        assert r["donors"] == 200
+        assert all(abs(r[c] - want) <= slack for c, want in (("q10", 20), ("q50", 100), ("q90", 180)))
