@@ -1,19 +1,21 @@
 """Main text of web pages, found by deducing each site's page template.
 
-Pages of one host come from few templates. A template token is an element with its place in the
-page, such as ``body/div.ad``. Tokens that occur equally often on the same pages have equal
-occurrence vectors and form an equivalence class; classes that cover many pages are the template,
-and the text between their tokens fills its slots. Slots with the same text on every page belong to the
-template, those made of links are navigation, and the rest hold what the page is about.
+Pages of one host come from few templates. A token is an element with its place in the page, such as
+``body/div.ad``, or a text with its place. Tokens that occur equally often on the same pages have equal
+occurrence vectors and form an equivalence class. Classes that cover enough pages, keep their order and
+nest in each other are the template, and what stands between their tokens fills its slots. Slots
+made of links are navigation; the rest hold what the page is about.
 Vectors are compared by a hash that adds up over pages, so no host's pages are ever gathered.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,15 @@ APART = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice pagination "
                   "popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe "
                   "toolbar widget".split())
-#: Pages a class must cover before equal texts count as part of the template.
+#: Pages that a class must cover, copies of a page counted once. A text must also stand on half the pages that have its place.
 MIN_PAGES = 5
 #: Templates of more hosts than this are joined by a shuffle.
 MAX_BROADCAST_HOSTS = 20_000
 
 
 class _Reader(HTMLParser):
-    """Collects (place, text, characters inside links) for each block of a page."""
+    """Collects (place, text, characters inside links) for each block of a page, and (place, None, 0)
+    where an element begins."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -48,7 +51,7 @@ class _Reader(HTMLParser):
         self.place = ""
         self.links = self.linked = 0
         self.text: list[str] = []
-        self.blocks: list[tuple[str, str, int]] = []
+        self.blocks: list[tuple[str, str | None, int]] = []
 
     def end_block(self) -> None:
         if self.text:
@@ -72,6 +75,7 @@ class _Reader(HTMLParser):
                 names = ".".join(sorted(set(re.findall("[a-z]+", names))))
                 self.open.append((tag, self.place))
                 self.place = f"{self.place}/{tag}" + (f".{names}" if names else "")
+                self.blocks.append((self.place, None, 0))
         elif tag in VOID:
             return
 
@@ -102,8 +106,9 @@ class _Reader(HTMLParser):
                 self.linked += len(data.strip())
 
 
-def page_blocks(html: str) -> list[tuple[str, str, int]]:
-    """Blocks of text in page order: place, text with single spaces, characters inside links."""
+def page_blocks(html: str) -> list[tuple[str, str | None, int]]:
+    """Blocks of text in page order: place, text with single spaces, characters inside links. The start of
+    an element is a block without text."""
     reader = _Reader()
     reader.feed(html)
     reader.close()
@@ -130,64 +135,183 @@ def _kind(place: str) -> str:
     return "article" if re.search(r"/(article|main)\b", place) else "open"
 
 
+def _signed(value: int) -> int:
+    return (value + (1 << 63)) % (1 << 64) - (1 << 63)
+
+
+def _token(host: str, place: str, text: str | None) -> int:
+    return _signed(xxhash.xxh64_intdigest("\0".join([host, place] if text is None else [host, place, text]).encode("utf-8", "replace")))
+
+
+BLOCKS = ["tokens", "places", "kinds", "texts", "linked"]
+
+
 def _read(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``host`` and ``blocks`` of each page."""
+    """``page_id``, ``url``, ``host`` and the blocks of each page, as arrays: ``tokens``, ``places`` (token of
+    the element around a text, or the element's own), ``kinds``, ``texts`` and ``linked``. ``look`` is equal
+    for copies of a page. Texts set apart from the article are left out."""
     url = F.col("url").cast("string")
     host = F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     source = pages.select("page_id", url.alias("url"), host.alias("host"), F.col("html").cast("string").alias("html"))
-    block = pa.struct([("place", pa.string()), ("kind", pa.string()), ("text", pa.string()), ("linked", pa.int32())])
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int32()]
 
     def run(batches):
         kinds: dict[str, str] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                rows = []
-                for html in part.column("html").to_pylist():
-                    found = page_blocks(html or "")
-                    for place, _, _ in found:
+                looks, columns = [], [[] for _ in BLOCKS]
+                for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
+                    rows, places = [], {}
+                    for place, text, linked in page_blocks(html or ""):
                         if place not in kinds:
                             kinds[place] = _kind(place)
-                    rows.append([{"place": p, "kind": kinds[p], "text": t, "linked": n} for p, t, n in found])
-                yield pa.RecordBatch.from_arrays([part.column(c) for c in ("page_id", "url", "host")]
-                                                 + [pa.array(rows, pa.list_(block))], names=["page_id", "url", "host", "blocks"])
+                        if place not in places:
+                            places[place] = _token(host, place, None)
+                        if text is None or kinds[place] != "apart":
+                            token = places[place] if text is None else _token(host, place, text)
+                            rows.append((token, places[place], kinds[place], text, linked))
+                    for column, values in zip(columns, zip(*rows) if rows else [()] * len(BLOCKS)):
+                        column.append(values)
+                    looks.append(_signed(xxhash.xxh64_intdigest(repr((host, columns[0][-1])))))
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in ("page_id", "url", "host")), pa.array(looks, pa.int64()),
+                     *(pa.array(c, pa.list_(t)) for c, t in zip(columns, types))],
+                    names=["page_id", "url", "host", "look", *BLOCKS])
 
     kind = source.schema["page_id"].dataType.simpleString()
-    return source.mapInArrow(run, f"page_id {kind}, url string, host string, "
-                                  "blocks array<struct<place:string,kind:string,text:string,linked:int>>")
+    return source.mapInArrow(run, f"page_id {kind}, url string, host string, look bigint, tokens array<bigint>, "
+                                  "places array<bigint>, kinds array<string>, texts array<string>, linked array<int>")
+
+
+def _ranks(tokens: list[int], classes: dict[int, tuple[int, int]]) -> dict[int, int]:
+    """Place of each token among its class on one page, or -1 if it has none.
+
+    ``classes`` maps a token to the pages its class covers and the class's vector. A class repeats all its
+    tokens in one order, turn by turn. Where turns of two classes overlap without one holding the
+    other, the class on fewer pages has no place."""
+    members: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for at, token in enumerate(tokens):
+        if token in classes:
+            members.setdefault(classes[token], []).append((at, token))
+    ranks, turns = {}, []
+    for name, found in members.items():
+        size = len({token for _, token in found})
+        for i, (_, token) in enumerate(found):
+            if ranks.setdefault(token, i % size) != i % size:
+                ranks[token] = -1
+        turns += [(found[i][0], found[min(i + size, len(found)) - 1][0], name) for i in range(0, len(found), size)]
+    crossed, around = set(), []
+    for first, last, name in sorted(turns):
+        while around and around[-1][0] < first:
+            around.pop()
+        while around and around[-1][0] < last:
+            if around[-1][1] >= name:
+                crossed.add(name)
+                break
+            crossed.add(around.pop()[1])
+        else:
+            around.append((last, name))
+    return {token: -1 if classes[token] in crossed else rank for token, rank in ranks.items()}
 
 
 def templates(read: DataFrame) -> DataFrame:
-    """Per host the places whose slots hold content outside an article: ``host``, ``slots``.
-
-    ``read`` has the blocks of each page. A place is left out if its equivalence class covers
-    ``MIN_PAGES`` pages or more and its text is the same on all, or if links make up over half of it."""
-    tokens = (read.select("page_id", "host", F.explode("blocks").alias("b"))
-              .groupBy("host", "page_id", "b.place", "b.kind")
-              .agg(F.count("*").alias("n"), F.sum(F.length("b.text")).alias("chars"), F.sum("b.linked").alias("linked"),
-                   F.bit_xor(F.xxhash64("b.text")).alias("content")))
-    places = tokens.groupBy("host", "place", "kind").agg(
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("pages"),
-        F.sum("chars").alias("chars"), F.sum("linked").alias("linked"),
-        (F.min("content") == F.max("content")).alias("fixed"))
-    classes = places.groupBy("host", "vector", "pages").agg(
-        F.collect_list(F.struct("place", "kind", "chars", "linked", "fixed")).alias("members"))
-    slots = classes.select("host", "pages", F.inline("members")).where("kind = 'open'")
-    content = slots.where(f"2 * linked <= chars and not (fixed and pages >= {MIN_PAGES})")
-    return content.groupBy("host").agg(F.collect_set("place").alias("slots"))
+    """The template tokens of each host: ``host`` and ``template``. ``read`` has the blocks of each page."""
+    def count(batches):
+        for batch in batches:
+            rows = []
+            for host, look, tokens, places in zip(*(batch.column(c).to_pylist() for c in ("host", "look", "tokens", "places"))):
+                place = dict(zip(tokens, places))
+                rows += [(host, look, token, place[token], n) for token, n in Counter(tokens).items()]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["host", "look", "token", "place", "n"])
+
+    tokens = (read.select("host", "look", "tokens", "places").dropDuplicates(["look"])
+              .mapInArrow(count, "host string, look bigint, token bigint, place bigint, n bigint")
+              .groupBy("host", "token").agg(F.bit_xor(F.xxhash64("look", "n")).alias("vector"), F.count("*").alias("pages"),
+                                            F.min("place").alias("place"))
+              .where(F.col("pages") >= MIN_PAGES))
+    tokens = cut_lineage(tokens, "page-tokens")
+    around = tokens.select(F.col("token").alias("place"), F.col("pages").alias("most"))
+    classes = (tokens.join(around, "place").where("2 * pages >= most")
+               .groupBy("host").agg(F.collect_list(F.struct("token", "pages", "vector")).alias("classes")))
+
+    def rank(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                rows = []
+                for row in batch.slice(at, 500).to_pylist():
+                    classes = {c["token"]: (c["pages"], c["vector"]) for c in row["classes"]}
+                    rows += [(row["host"], *found) for found in _ranks(row["tokens"], classes).items()]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["host", "token", "rank"])
+
+    known = broadcast_if_small(cut_lineage(classes, "page-classes"), MAX_BROADCAST_HOSTS)
+    return (read.select("host", "tokens").join(known, "host").mapInArrow(rank, "host string, token bigint, rank bigint")
+            .groupBy("host", "token").agg(F.min("rank").alias("least"), F.max("rank").alias("most"))
+            .where("least = most and least >= 0").groupBy("host").agg(F.collect_list("token").alias("template")))
+
+
+def _slots(tokens: list[int], places: list[int], texts: list[str | None], template: set[int]) -> list[int | None]:
+    """Slot of each text: the template token before it and its place. Elements and template texts have none."""
+    last, out = 0, []
+    for token, place, text in zip(tokens, places, texts):
+        known = token in template
+        out.append(None if known or text is None else _signed(last * 1_000_003 + place))
+        if known:
+            last = token
+    return out
+
+
+def _navigation(read: DataFrame) -> DataFrame:
+    """Slots of each host in which links make up over half of the text: ``host`` and ``menus``."""
+    def measure(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                total = {}
+                for row in batch.slice(at, 500).to_pylist():
+                    slots = _slots(row["tokens"], row["places"], row["texts"], set(row["template"] or ()))
+                    for slot, text, linked in zip(slots, row["texts"], row["linked"]):
+                        if slot is not None:
+                            chars, links = total.get((row["host"], slot), (0, 0))
+                            total[row["host"], slot] = chars + len(text), links + linked
+                if total:
+                    rows = [(*key, *sums) for key, sums in total.items()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["host", "slot", "chars", "linked"])
+
+    return (read.select("host", "template", "tokens", "places", "texts", "linked")
+            .mapInArrow(measure, "host string, slot bigint, chars bigint, linked bigint")
+            .groupBy("host", "slot").agg(F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
+            .where("2 * linked > chars").groupBy("host").agg(F.collect_list("slot").alias("menus")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the blocks of each page's main text, one per line.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``. Where a page marks its article, the slots inside it
-    count; elsewhere the content slots of the host's template. Menus, headers, footers, sidebars,
-    notices, adverts, forms, scripts, styles and comments are left out. Null and empty pages, and
-    pages without main text, have an empty text."""
+    ``pages`` has ``page_id``, ``url`` and ``html``. The content slots of the host's template count: those
+    inside the article where a page marks it, elsewhere all. An article made of links alone keeps them.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out.
+    Null and empty pages, and pages without main text, have an empty text."""
     read = cut_lineage(_read(pages), "page-blocks")
-    own = F.filter("blocks", lambda b: b["kind"] == "article")
-    content = F.filter("blocks", lambda b: (b["kind"] == "open") & F.array_contains("slots", b["place"]))
-    chosen = F.when(F.size(own) > 0, own).otherwise(F.coalesce(content, F.array().cast(read.schema["blocks"].dataType)))
     known = broadcast_if_small(cut_lineage(templates(read), "page-templates"), MAX_BROADCAST_HOSTS)
-    return (read.join(known, "host", "left")
-            .select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text")))
+    read = read.join(known, "host", "left")
+    menus = broadcast_if_small(cut_lineage(_navigation(read), "page-menus"), MAX_BROADCAST_HOSTS)
+
+    def choose(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part, out = batch.slice(at, 500), []
+                for row in part.select(["template", "menus", *BLOCKS]).to_pylist():
+                    slots = _slots(row["tokens"], row["places"], row["texts"], set(row["template"] or ()))
+                    menus = set(row["menus"] or ())
+                    found = [(kind, slot in menus, text) for slot, kind, text in zip(slots, row["kinds"], row["texts"])
+                             if slot is not None]
+                    out.append("\n".join([text for kind, menu, text in found if kind == "article" and not menu]
+                                         or [text for kind, _, text in found if kind == "article"]
+                                         or [text for _, menu, text in found if not menu]))
+                yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(out, pa.string())],
+                                                 names=["page_id", "url", "text"])
+
+    kind = read.schema["page_id"].dataType.simpleString()
+    return (read.join(menus, "host", "left").select("page_id", "url", "template", "menus", *BLOCKS)
+            .mapInArrow(choose, f"page_id {kind}, url string, text string"))

@@ -155,6 +155,24 @@ def test_main_text_of_pages(spark):
     assert all(got[10 + i] == f"Story {i}\nMore {i}" for i in range(8))
 
 
+def test_site_texts_inside_articles_belong_to_the_template(spark):
+    page = ("<body><article><h1>Story {0}</h1><p>Written by our staff.</p><p>Body {0}</p><div class=more><a href=/{0}>Story {1}</a></div>"
+            "<p>Support us today!</p></article></body>")
+    rows = [(i, f"http://a.example/{i}", page.format(i, i + 1)) for i in range(8)]
+    rows += [(10 + i, f"http://b.example/{i}", "<body><div><p>The same page</p></div></body>") for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_templates.main_text(pages).collect()}
+    assert got == {i: f"Story {i}\nBody {i}" if i < 10 else "The same page" for i, _, _ in rows}
+
+
+def test_template_classes_keep_their_order_and_nest():
+    wide, inner, rare = (9, 1), (7, 2), (5, 3)
+    classes = {1: wide, 2: wide, 3: inner, 4: inner, 5: rare, 6: rare}
+    assert page_templates._ranks([1, 3, 4, 3, 4, 2], classes) == {1: 0, 2: 1, 3: 0, 4: 1}
+    assert page_templates._ranks([1, 3, 4, 4, 3, 2], classes) == {1: 0, 2: 1, 3: -1, 4: -1}
+    assert page_templates._ranks([1, 3, 5, 4, 6, 2], classes) == {1: 0, 2: 1, 3: 0, 4: 1, 5: -1, 6: -1}
+
+
 def test_the_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
