@@ -7,6 +7,7 @@ copies are settled by keeping the earliest. The earliest copies of differing fra
 are then sorted by their suffixes, shard by shard, and stretches that agree in ``length`` bytes
 lie side by side. An anchor with more such fragments than a shard holds is split: its fragments are cut
 where the anchor's place in the stretch changes, and filed under the bytes that each part's stretches share.
+Where even those bytes have too many differing parts, every stretch is compared on its own.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ ANCHOR_BYTES = 32
 SHARD_BYTES = 1 << 20
 #: Texts are cut into fragments in blocks of this many bytes; a block takes a dozen arrays of 8 bytes per byte.
 BLOCK_BYTES = 1 << 20
-#: A key with more differing fragments than this is split.
+#: A key with more differing fragments than this is split; so is one with more differing parts.
 CROWDED = 4096
 #: Neighbouring stretches that stay together when a key is split.
 PART = 9
@@ -171,37 +172,63 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, id_column: str = "
     pieces = (_packed(source).join(wanted, "doc_id")
               .mapInArrow(fetch, "key bigint, doc_id bigint, start bigint, piece binary"))
 
+    names = ["doc_id", "start", "count", "piece"]
+
     def sort(batches):
-        last, rows, size = (None, None), [], 0  # the last key and piece kept
+        rows, size = [], 0
+        last, kept = (None, None), None  # key and piece of the row kept last, and its place
+        first, crowded = 0, False  # where the rows of the last key begin, and whether it has too many
 
-        def stretches(found):
-            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names=["doc_id", "start", "count"])
+        def stretches(doc, start, count):
+            return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in (doc, start, count)),
+                                               pa.nulls(len(doc), pa.binary())], names=names)
 
         def close():
             doc, start, piece = zip(*rows)
-            return stretches(_shared_stretches(np.array(doc), np.array(start), piece, length))
+            return stretches(*_shared_stretches(np.array(doc), np.array(start), piece, length))
 
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("key", "doc_id", "start", "piece")]
-            again = []
+            again, single = [], []
             for key, doc, start, piece in zip(*columns):
                 if (key, piece) == last:  # a copy of the row kept last, which is earlier or the same place
-                    if (doc, start) != rows[-1][:2]:
+                    if (doc, start) != kept:
                         again.append((doc, start, len(piece) - length + 1))
                     continue
-                if key != last[0] and size >= SHARD_BYTES:
-                    yield close()
-                    rows, size = [], 0
-                last = key, piece
-                rows.append((doc, start, piece))
-                size += len(piece)
+                if key != last[0]:
+                    if size >= SHARD_BYTES:
+                        yield close()
+                        rows, size = [], 0
+                    first, crowded = len(rows), False
+                last, kept = (key, piece), (doc, start)
+                if not crowded and len(rows) - first >= CROWDED:
+                    crowded = True
+                    single += rows[first:]
+                    size -= sum(len(p) for _, _, p in rows[first:])
+                    del rows[first:]
+                if crowded:
+                    single.append((doc, start, piece))
+                else:
+                    rows.append((doc, start, piece))
+                    size += len(piece)
             if again:
-                yield stretches(zip(*again))
+                yield stretches(*zip(*again))
+            if single:
+                doc, start, piece = zip(*single)
+                yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(start, pa.int64()),
+                                                  pa.nulls(len(doc), pa.int64()), pa.array(piece, pa.binary())], names=names)
         if rows:
             yield close()
 
     sorted_pieces = pieces.repartition("key").sortWithinPartitions("key", "piece", "doc_id", "start")
-    return copies.union(sorted_pieces.mapInArrow(sort, "doc_id bigint, start bigint, count bigint"))
+    found = cut_lineage(sorted_pieces.mapInArrow(sort, "doc_id bigint, start bigint, count bigint, piece binary"), "repeats")
+    single = (found.where("piece is not null")
+              .select("doc_id", "start", "piece", F.explode(F.expr(f"sequence(0, length(piece) - {length})")).alias("at"))
+              .select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.expr(f"substring(piece, at + 1, {length})").alias("stretch")))
+    own = F.struct("doc_id", "start")
+    late = (single.withColumn("late", F.first(own).over(Window.partitionBy("stretch").orderBy("doc_id", "start")) != own)
+            .where("late").select("doc_id", "start", F.lit(1).cast("bigint").alias("count")))
+    return copies.union(found.where("piece is null").drop("piece")).union(late)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -31,16 +31,7 @@ def test_suffixes_are_sorted_to_the_given_depth(alphabet, in_memory, monkeypatch
             assert all(a <= b for a, b in zip(keys, keys[1:]))
 
 
-@pytest.mark.parametrize("crowded", [1, repeated_text.CROWDED])
-def test_repeats_match_a_plain_search(spark, monkeypatch, crowded):
-    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 4000)
-    monkeypatch.setattr(repeated_text, "CROWDED", crowded)
-    rnd = random.Random(4)
-    base = ["".join(rnd.choice("abcdé ") for _ in range(400)) for _ in range(4)]
-    texts = [None, "", "short", base[0], base[0], base[1] + base[0][50:170] + base[1], "a" * 350, "ab" * 130, base[2][:99], base[2][:99]]
-    for _ in range(50):
-        texts.append("".join(b[i: i + rnd.randint(20, 300)] + rnd.choice(["", "x", " y "])
-                             for b, i in [(rnd.choice(base), rnd.randrange(300)) for _ in range(rnd.randint(1, 5))]))
+def plain_search(texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
         own = (text or "").encode()
@@ -51,11 +42,41 @@ def test_repeats_match_a_plain_search(spark, monkeypatch, crowded):
             seen.add(own[at: at + 100])
         spans = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
         want[i] = (bytes(b for b, g in zip(own, gone) if not g), len(own), sum(gone), spans)
+    return want
+
+
+@pytest.mark.parametrize("crowded", [1, repeated_text.CROWDED])
+def test_repeats_match_a_plain_search(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 4000)
+    monkeypatch.setattr(repeated_text, "CROWDED", crowded)
+    rnd = random.Random(4)
+    base = ["".join(rnd.choice("abcdé ") for _ in range(400)) for _ in range(4)]
+    texts = [None, "", "short", base[0], base[0], base[1] + base[0][50:170] + base[1], "a" * 350, "ab" * 130, base[2][:99], base[2][:99]]
+    for _ in range(50):
+        texts.append("".join(b[i: i + rnd.randint(20, 300)] + rnd.choice(["", "x", " y "])
+                             for b, i in [(rnd.choice(base), rnd.randrange(300)) for _ in range(rnd.randint(1, 5))]))
     got = {r["doc_id"]: (bytes(r["kept"]), *r[2:]) for r in repeated_text.remove_repeats(documents(spark, texts)).collect()}
-    assert got == want
+    assert got == plain_search(texts)
     assert repeated_text.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_few_pieces_are_sorted_together_however_common_a_passage(spark, monkeypatch):
+    whole = repeated_text._shared_stretches
+
+    def checked(doc, start, pieces, length):
+        assert len(pieces) <= 8
+        return whole(doc, start, pieces, length)
+
+    monkeypatch.setattr(repeated_text, "_shared_stretches", checked)
+    monkeypatch.setattr(repeated_text, "SHARD_BYTES", 1)
+    monkeypatch.setattr(repeated_text, "CROWDED", 8)
+    rnd = random.Random(5)
+    passage, *words = ("".join(rnd.choices("abcdefghij", k=n)) for n in [104] + [40] * 120)
+    texts = [f"{a} {passage} {b}" for a, b in zip(words[::2], words[1::2])]
+    got = {r["doc_id"]: (bytes(r["kept"]), *r[2:]) for r in repeated_text.remove_repeats(documents(spark, texts)).collect()}
+    assert got == plain_search(texts)
+
+
 def test_archives_give_back_every_page(spark):
     payloads = ["<p>é</p>", "same", None, "same", "", "x" * 200_000, "same"]
     rows = [(i, None if i == 1 else f"http://a.example/{i}", p, 0) for i, p in enumerate(payloads)]
