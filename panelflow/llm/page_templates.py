@@ -25,15 +25,20 @@ from panelflow.session import broadcast_if_small, cut_lineage
 PLACES = frozenset("body main article section div nav header footer aside form table ul ol dl figure details dialog".split())
 #: Elements whose content is never text of the page.
 SILENT = frozenset("head title script style noscript template svg iframe object select textarea button".split())
+#: Elements that may stand in a page's head; any other one ends it, as text does.
+IN_HEAD = frozenset("html head title script style noscript template meta link base".split())
 #: Elements that stand inside a line; every other one ends a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in an element's class, id or role that tell it isn't part of the article.
+#: Names in an element's class, id or role that tell it isn't part of the article.
 APART = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                   "cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice pagination "
                   "popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe "
                   "toolbar widget".split())
+#: Words that may stand beside them in one name, as in "comments-area"; "no-sidebar" tells of something else.
+HOLDERS = frozenset("area bar block box container inner item items links list outer panel posts section site slot unit wrap "
+                    "wrapper".split())
 #: Pages that a class must cover, copies of a page counted once. A text must also stand on half the pages that have its place.
 MIN_PAGES = 5
 #: Templates of more hosts than this are joined by a shuffle.
@@ -61,6 +66,8 @@ class _Reader(HTMLParser):
             self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if self.silent == ["head"] and tag not in IN_HEAD:
+            self.silent = []
         if tag in SILENT:
             self.end_block()
             self.silent.append(tag)
@@ -72,7 +79,8 @@ class _Reader(HTMLParser):
             self.end_block()
             if tag in PLACES and not self.silent:
                 names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-                names = ".".join(sorted(set(re.findall("[a-z]+", names))))
+                names = ("-".join(re.findall("[a-z]+", name)) for name in names.split())
+                names = ".".join(sorted(set(filter(None, names))))
                 self.open.append((tag, self.place))
                 self.place = f"{self.place}/{tag}" + (f".{names}" if names else "")
                 self.blocks.append((self.place, None, 0))
@@ -100,6 +108,8 @@ class _Reader(HTMLParser):
                         break
 
     def handle_data(self, data):
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.text.append(data)
             if self.links:
@@ -116,23 +126,38 @@ def page_blocks(html: str) -> list[tuple[str, str | None, int]]:
     return reader.blocks
 
 
-def _apart(place: str) -> bool:
-    """Whether an element on the way to this place sets its content apart from the article."""
-    inside = False
-    for step in place.split("/")[1:]:
-        tag, *names = step.split(".")
-        if tag in ("nav", "aside", "form", "footer", "dialog") or tag == "header" and not inside:
-            return True
-        if tag not in ("body", "article", "main") and not APART.isdisjoint(names):
-            return True
-        inside |= tag in ("article", "main")
-    return False
+def _names_apart(name: str) -> bool:
+    words = set(name.split("-"))
+    return not APART.isdisjoint(words) and words <= APART | HOLDERS
 
 
 def _kind(place: str) -> str:
-    if _apart(place):
-        return "apart"
-    return "article" if re.search(r"/(article|main)\b", place) else "open"
+    """What a place's texts are: "article", "open" (no article around them), "apart" from the article, or
+    "held": in an article inside an element that would be set apart."""
+    inside = held = False
+    for step in place.split("/")[1:]:
+        tag, *names = step.split(".")
+        if tag in ("nav", "aside", "footer", "dialog") or tag == "header" and not inside:
+            return "apart"
+        if tag == "main":
+            inside, held = True, False
+        elif tag == "article":
+            inside = True
+        elif tag == "form" or tag != "body" and any(map(_names_apart, names)):
+            if inside:
+                return "apart"
+            held = True
+    if held:
+        return "held" if inside else "apart"
+    return "article" if inside else "open"
+
+
+def _held_kind(blocks: list[tuple[str, str | None, int]], kinds: dict[str, str]) -> str:
+    """Whether a page's held articles are its article: if no other has text and they outweigh the open texts."""
+    size = Counter()
+    for place, text, linked in blocks:
+        size[kinds[place]] += len(text or "") - linked
+    return "article" if not size["article"] and size["held"] > size["open"] else "apart"
 
 
 def _signed(value: int) -> int:
@@ -163,14 +188,18 @@ def _read(pages: DataFrame) -> DataFrame:
                 looks, columns = [], [[] for _ in BLOCKS]
                 for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
                     rows, places = [], {}
-                    for place, text, linked in page_blocks(html or ""):
+                    found = page_blocks(html or "")
+                    for place, _, _ in found:
                         if place not in kinds:
                             kinds[place] = _kind(place)
                         if place not in places:
                             places[place] = _token(host, place, None)
-                        if text is None or kinds[place] != "apart":
+                    held = _held_kind(found, kinds)
+                    for place, text, linked in found:
+                        kind = held if kinds[place] == "held" else kinds[place]
+                        if text is None or kind != "apart":
                             token = places[place] if text is None else _token(host, place, text)
-                            rows.append((token, places[place], kinds[place], text, linked))
+                            rows.append((token, places[place], kind, text, linked))
                     for column, values in zip(columns, zip(*rows) if rows else [()] * len(BLOCKS)):
                         column.append(values)
                     looks.append(_signed(xxhash.xxh64_intdigest(repr((host, columns[0][-1])))))

@@ -186,6 +186,24 @@ def test_site_texts_inside_articles_belong_to_the_template(spark):
     assert got == {i: f"Story {i}\nBody {i}" if i < 10 else "The same page" for i, _, _ in rows}
 
 
+def test_articles_survive_what_stands_around_them(spark):
+    story = "<article><p>The story</p><div class='comments-area'>Nice!</div></article>"
+    cases = {
+        f"<body><div class='content no-sidebar'>{story}</div>": "The story",
+        "<body><div class='has-sidebar with-comments'><p>The story</p></div>": "The story",
+        f"<body><p>Skip</p><div class=widget>{story}</div>": "The story",
+        f"<body>{story}<div class=related><article>Another story, told at length</article></div>": "The story",
+        "<body><p>The story</p><div class=related><article>More</article></div>": "The story",
+        f"<head><meta charset=utf-8><title>T</title><body>{story}": "The story",
+        f"<head><title>T</title>{story}": "The story",
+        "<head><title>T</title>The story": "The story",
+    }
+    rows = [(i, f"http://{i}.example/", html) for i, html in enumerate(cases)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_templates.main_text(pages).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
 def test_template_classes_keep_their_order_and_nest():
     wide, inner, rare = (9, 1), (7, 2), (5, 3)
     classes = {1: wide, 2: wide, 3: inner, 4: inner, 5: rare, 6: rare}
