@@ -7,12 +7,14 @@ labelled documents and travels with the job, which scores every window of every
 
 from __future__ import annotations
 
+import math
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.llm import text_blocks as tb
@@ -21,20 +23,18 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 EMBEDDING = 8
-#: Labelled documents the network learns from at most, those with the smallest hashed ids, and how
-#: many of their first windows it sees.
+#: Labelled documents the network learns from at most, shared out among the languages, and how many
+#: windows it sees of each, drawn from the whole text.
 TRAINING_ROWS = 6_000
 TRAINING_WINDOWS = 2
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}").search
 
 
-def windows(data: np.ndarray, starts: np.ndarray, limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def windows(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All texts cut into rows of ``WINDOW`` bytes, padded with 0, and the text of each row."""
     size = np.diff(starts)
     count = -(-size // WINDOW)
-    if limit:
-        count = np.minimum(count, limit)
     owner = np.repeat(np.arange(len(size)), count)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     at = starts[owner] + nth * WINDOW
@@ -119,22 +119,50 @@ def train(rows: np.ndarray, labels: list[str], epochs: int = 6, batch: int = 64,
     return net
 
 
+def _shares(counts: dict[str, int], rows: int) -> dict[str, int]:
+    """Rows for each language: equal shares, and what rare languages leave over goes to the others."""
+    shares = {}
+    for i, (language, n) in enumerate(sorted(counts.items(), key=lambda c: (c[1], c[0]))):
+        shares[language] = min(n, -(-rows // (len(counts) - i)))
+        rows -= shares[language]
+    return shares
+
+
+def _training_windows(labelled: DataFrame, max_rows: int) -> pa.Table:
+    """``lang`` and ``window`` (bytes) of the sampled texts."""
+    known = labelled.where("text is not null and lang is not null and length(text) > 0").select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("place"))
+    counts = dict(known.groupBy("lang").count().collect())
+    # The share of hashes that surely holds enough rows, so that only those are sorted.
+    plan = [(k, n, min(1.0, (n + 4 * math.sqrt(n) + 10) / counts[k])) for k, n in _shares(counts, max_rows).items()]
+    plan = labelled.sparkSession.createDataFrame(plan, "lang string, wanted long, part double")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = (known.join(F.broadcast(plan), "lang").where("pmod(place, 1000000007) < part * 1000000007")
+              .withColumn("nth", nth).where("nth <= wanted").select("lang", "text"))
+
+    def draw(batches):
+        for batch in batches:
+            languages, found = [], []
+            for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+                data = text.encode()
+                count = -(-len(data) // WINDOW)
+                rnd = np.random.default_rng(zlib.crc32(data))
+                for i in rnd.choice(count, min(count, TRAINING_WINDOWS), replace=False).tolist():
+                    languages.append(language)
+                    found.append(data[i * WINDOW: (i + 1) * WINDOW])
+            yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(found, pa.binary())], names=["lang", "window"])
+
+    return chosen.mapInArrow(draw, "lang string, window binary").toArrow().sort_by([("lang", "ascending"), ("window", "ascending")])
+
+
 def fit(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Network | None:
     """Learn from ``doc_id``, ``text`` and ``lang``; rows where either text or language is null are
     left out. None if nothing is left."""
-    sample = (tb.sampled(labelled.where("text is not null and lang is not null and length(text) > 0"), max_rows)
-              .select("lang", F.substring("text", 1, TRAINING_WINDOWS * WINDOW).alias("text")).toArrow())
+    sample = _training_windows(labelled, max_rows)
     if not sample.num_rows:
         return None
-    rows, labels = [], []
-    known = sample["lang"].to_pylist()
-    at = 0
-    for block in tb.blocks(sample.to_batches()):
-        found, owner = windows(block.data, block.starts, TRAINING_WINDOWS)
-        rows.append(found)
-        labels += [known[at + i] for i in owner]
-        at += block.rows.num_rows
-    return train(np.concatenate(rows), labels)
+    rows = np.frombuffer(b"".join(w.ljust(WINDOW, b"\0") for w in sample["window"].to_pylist()), np.uint8)
+    return train(rows.reshape(-1, WINDOW), sample["lang"].to_pylist())
 
 
 def predict(docs: DataFrame, network: Network | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -163,6 +163,21 @@ def test_languages_are_learned(spark):
     assert {r["lang_pred"] for r in language_id.predict(odd, None).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_whole_texts_and_rare_ones_too(spark):
+    rnd = random.Random(3)
+    parts = {"aa": ["the", "ing", "sh"], "bb": ["ción", "os", "ñ"]}
+    opening = "All rights reserved. " * 30
+
+    def text(k):
+        return " ".join("".join(rnd.choices(parts[k], k=3)) for _ in range(300))
+
+    rows = [(i, opening + text(k), k) for i in range(600) for k in ["bb" if i % 20 == 0 else "aa"]]
+    network = language_id.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), 60)
+    got = language_id.predict(documents(spark, [text(k) for k in ["aa", "bb"] * 10]), network).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in got] == ["aa", "bb"] * 10
+    assert language_id._shares({"aa": 570, "bb": 30, "cc": 2}, 60) == {"cc": 2, "bb": 29, "aa": 29}
+
+
 def test_main_text_of_pages(spark):
     marked = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Menu</a></nav><div class='ad'>Buy</div>"
               "<article><h1>Head &amp; line</h1><p>One <b>two\n three<br><p>Four<div class=comments>Nice!</div></article><footer>F</footer>")
