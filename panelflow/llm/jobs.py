@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.llm import (byte_pairs, context_tree, decontaminate, language_id, page_templates, quality_rules,
-                           repeated_text, simhash, toxicity, web_archive)
+from panelflow.llm import (byte_pairs, context_tree, decontaminate, hard_negatives, language_id, page_templates,
+                           quality_rules, repeated_text, resampling, simhash, toxicity, url_rules, web_archive)
+
+#: Sites whose pages are wanted or not, whatever their address looks like otherwise.
+SITES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+         ("block", "net/fr/")]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +97,21 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each page."""
     found = page_templates.main_text(table(spark, folder, "pages"))
     return found.select("*", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by site rules first and general patterns after them."""
+    return url_rules.judge(table(spark, folder, "pages"), SITES).select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def hard_negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh one has its label moved on by one, as a wrong label."""
+    vectors = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", label), anchors=F.col("vec_id") % 100 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each document towards the texts of the benchmark, and the twentieth of them that is drawn."""
+    found = resampling.draw(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
