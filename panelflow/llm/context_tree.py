@@ -265,13 +265,13 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
                                               names=["word", "times"])
             borders = pa.array(np.searchsorted(owner[heads], np.arange(texts + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tb.row_numbers(texts)), low.rows.column("doc_id"), pa.array(found.counts + 1),
+                [low.rows.column("row"), low.rows.column("doc_id"), pa.array(found.counts + 1),
                  pa.array(np.bincount(text[known], minlength=texts)), pa.array(known_logs),
                  pa.array(total[starts[1:]] - total[starts[:-1]]), pa.array(np.diff(starts)),
                  pa.ListArray.from_arrays(borders, flat).cast(rest_type)],
                 names=["row", "doc_id", "n_tokens", "n_common", "common", "score", "bytes", "rest"])
 
-    scored = cut_lineage(source.mapInArrow(
+    scored = cut_lineage(tb.numbered(source).mapInArrow(
         run, f"row bigint, doc_id {source.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, n_common bigint, "
              "common double, score double, bytes bigint, rest array<struct<word:bigint,times:bigint>>"), "scored-texts")
     count = F.coalesce("n", F.lit(0))

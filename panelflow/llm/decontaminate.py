@@ -124,12 +124,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH,
                     joined = b" ".join([whole[s:e] for s, e in zip(begin[lo:hi].tolist(), end[lo:hi].tolist())])
                     near[t].append({"hash": h, "at": a - base, "first": lo - base, "near": joined.decode()})
             yield pa.RecordBatch.from_arrays(
-                [pa.array(tb.row_numbers(len(near))), block.rows.column("doc_id"),
+                [block.rows.column("row"), block.rows.column("doc_id"),
                  pa.array(found.counts), pa.array(near, pa.list_(schema))],
                 names=["row", "doc_id", "n_words", "near"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    probed = cut_lineage(source.mapInArrow(
+    probed = cut_lineage(tb.numbered(source).mapInArrow(
         probe, f"row bigint, doc_id {kind}, n_words bigint, "
                "near array<struct<hash:bigint, at:int, first:int, near:string>>"), "benchmark-probes")
     start = F.col("at") - F.col("offset")

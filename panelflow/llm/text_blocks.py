@@ -9,7 +9,6 @@ as an empty one.
 from __future__ import annotations
 
 import functools
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -142,10 +141,11 @@ def shingles(word_hashes: np.ndarray, length: int) -> np.ndarray:
     return mixed(total)
 
 
-def row_numbers(n: int) -> np.ndarray:
-    """Ids that no other batch has, for joining results back to rows whose own ids may repeat.
-    Only sound in a table that is written before it is read."""
-    return (int.from_bytes(os.urandom(8), "little") >> 1 & ~0xFFFFFFF) + np.arange(n)
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row``, an id that no other row has, for joining results back to rows whose own ids may repeat.
+
+    It counts on within each partition. Only sound in a table that is written before it is read."""
+    return docs.withColumn("row", F.monotonically_increasing_id())
 
 
 def text_column(docs: DataFrame, id_column: str, text_column: str, *more: str) -> DataFrame:

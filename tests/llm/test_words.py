@@ -180,3 +180,12 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = spark.createDataFrame([*path, *star, (7, 7), (None, 3)], "a bigint, b bigint")
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
     assert got == {**{i: 100 for i in range(100, 161)}, **{i: 500 for i in range(500, 560)}}
+
+
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    """Made-up rows: one id over many partitions, every second text with the passage."""
+    passage = " ".join(f"word{i}" for i in range(12))
+    docs = spark.createDataFrame([(7, f"{passage} {i}" if i % 2 else f"only {i}") for i in range(200)], "doc_id int, text string")
+    items = spark.createDataFrame([("a", passage)], "item_id string, text string")
+    found = decontaminate.find_passages(docs.repartition(40), items).groupBy("n_words", "n_hit").count().collect()
+    assert {tuple(r) for r in found} == {(2, 0, 100), (13, 12, 100)}
