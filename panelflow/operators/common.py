@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.session import cut_lineage
+
 # Rows produced from one counted row are generated in chunks of this size, so that a
 # group holding a large share of the table is spread over many tasks.
 _CHUNK = 4096
@@ -26,3 +30,39 @@ def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
     return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(
         "_chunk", "_copy", count_col
     )
+
+
+def in_order(rows: DataFrame, order: Sequence[str | Column], name: str = "ordered") -> DataFrame:
+    """Add ``position``, counted from 1 over all rows in the given order.
+
+    The rows are sorted into a written table whose parts follow each other, and each part counts on from
+    where the one before it ends. So no task sees more than its part, however large a group of the order is. Equal
+    rows are numbered in any order.
+    """
+    spark = rows.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    placed = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    placed = cut_lineage(placed.withColumn("_at", F.monotonically_increasing_id()), name)
+    part, before, starts = F.shiftright("_at", 33), 0, []
+    for row in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
+        starts.append((row["part"], before))
+        before += row["count"]
+    known = spark.createDataFrame(starts, "_part bigint, _before bigint")
+    position = F.col("_at").bitwiseAND((1 << 33) - 1) + F.col("_before") + 1
+    return placed.join(F.broadcast(known), part == F.col("_part")).withColumn("position", position).drop(
+        "_at", "_part", "_before"
+    )
+
+
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, tie: str) -> DataFrame:
+    """The exact median of each group: keys and ``median``, the mean of the middle two for even numbers.
+
+    The rows are put in order once, by key and value; equal values by ``tie``, so that no task gets all copies of
+    a frequent one. The middle rows are then found by their position, which every row has for itself.
+    """
+    placed = in_order(rows.select(*keys, value, tie), [*keys, value, tie], "values-in-order")
+    first, n = F.col("_first"), F.col("_n")
+    middle = F.array_distinct(F.array(first + F.floor((n - 1) / 2), first + F.floor(n / 2)))
+    groups = placed.groupBy(*keys).agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    wanted = groups.select(F.explode(middle).alias("position"))
+    return placed.join(wanted, "position").groupBy(*keys).agg(F.avg(value).alias("median"))

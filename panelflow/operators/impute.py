@@ -14,9 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelflow.operators.common import exact_medians
+from panelflow.session import cut_lineage
+
 
 def peer_groups(donor_groups: DataFrame) -> DataFrame:
     """Economies with a group. Labels compare exactly; case and spaces make new groups."""
@@ -102,3 +105,68 @@ def apply_ratios(
         filled.append((F.col(m).isNull() & estimate.isNotNull()).alias(f"imputed_{m}"))
     others = [c for c in aligned.columns if c not in measures]
     return joined.select(*others, *filled)
+
+
+def sums_of_others(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], row_key: str, buckets: int = 1
+) -> DataFrame:
+    """Add ``rest_<c>``: the sum of each column over the other rows of the row's group, 0 without any.
+
+    A row's own value is never subtracted from the group's sum, which would leave rounding errors as large as the
+    largest member's. What comes before the row, after it and in the group's other buckets is added up instead.
+    Each group is dealt to ``buckets`` by ``row_key``, which tells its rows apart, so no task gets a whole group.
+    """
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(row_key), F.lit(buckets)))
+
+    def others(df, group, order, names):
+        sides = [
+            Window.partitionBy(*group).orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
+            for o in (F.asc(order), F.desc(order))
+        ]
+        return [
+            (F.coalesce(F.sum(c).over(sides[0]), F.lit(0.0)) + F.coalesce(F.sum(c).over(sides[1]), F.lit(0.0))).alias(out)
+            for c, out in names.items()
+        ]
+
+    sums = rows.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(c) for c in columns])
+    outside = sums.select(*keys, "_bucket", *others(sums, keys, "_bucket", {c: f"_out_{c}" for c in columns}))
+    inside = rows.select("*", *others(rows, [*keys, "_bucket"], row_key, {c: f"_in_{c}" for c in columns}))
+    both = inside.join(outside, [*keys, "_bucket"])
+    kept = [c for c in rows.columns if c != "_bucket"]
+    return both.select(*kept, *[(F.col(f"_in_{c}") + F.col(f"_out_{c}")).alias(f"rest_{c}") for c in columns])
+
+
+def backtest(
+    donors: DataFrame, sides: Sequence[str], keys: Sequence[str], weight: str = "weight", buckets: int = 1
+) -> DataFrame:
+    """How well each group's ratio predicts its own donors, each hidden in turn with all of its sides.
+
+    ``donors`` has one row per key, ``grp`` and ``economy`` with the weight and every side known. A donor's estimate
+    is its weight times the ratio of its group's other donors; it has none without others or when their weights sum
+    to 0. Columns: keys, side, grp, tested, abs_error, error_share, median_error (see ``impute_backtest`` in
+    ``panelflow.plans.jobs``). Groups without an estimate have no row.
+    """
+    hidden = sums_of_others(donors, [*keys, "grp"], [weight, *sides], "economy", buckets)
+    by_side = F.array(*[
+        F.struct(
+            F.lit(s).alias("side"),
+            F.col(s).alias("known"),
+            (F.col(weight) * F.try_divide(F.col(f"rest_{s}"), F.col(f"rest_{weight}"))).alias("estimate"),
+        )
+        for s in sides
+    ])
+    tests = hidden.select(*keys, "grp", "economy", F.inline(by_side)).filter(F.col("estimate").isNotNull())
+    error, known = F.abs(F.col("estimate") - F.col("known")), F.abs("known")
+    tests = cut_lineage(tests.withColumn("error", error).withColumn("share", F.try_divide("error", known)), "backtest")
+    group = [*keys, "side", "grp"]
+    sums = tests.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("tested"), F.sum("error").alias("abs_error"), F.sum(known).alias("_known")
+    )
+    medians = exact_medians(tests.filter(F.col("share").isNotNull()), group, "share", "economy")
+    return sums.join(medians, group, "left").select(
+        *group,
+        "tested",
+        "abs_error",
+        F.try_divide("abs_error", "_known").alias("error_share"),
+        F.col("median").alias("median_error"),
+    )

@@ -492,6 +492,26 @@ LEFT JOIN gfill x USING (economy, year)
 WHERE (f.paid IS NOT NULL OR f.rec IS NOT NULL) AND (x.gdp IS NULL)
 """
 
+#: Every donor is really hidden: its group is joined to it once more without it.
+IMPUTE_BACKTEST_SQL = _with(_PANEL, _BOP, _RUN_YEARS, _accounts("SELECT year FROM ry")) + """,
+donors AS (SELECT * FROM pf WHERE paid IS NOT NULL AND rec IS NOT NULL),
+hidden AS (
+  SELECT d.year, d.flow, d.grp, d.economy, d.paid, d.rec,
+         d.weight * sum(o.paid) / NULLIF(sum(o.weight), 0) AS est_paid,
+         d.weight * sum(o.rec) / NULLIF(sum(o.weight), 0) AS est_rec
+  FROM donors d JOIN donors o ON o.year = d.year AND o.flow = d.flow AND o.grp = d.grp AND o.economy <> d.economy
+  GROUP BY d.year, d.flow, d.grp, d.economy, d.paid, d.rec, d.weight
+),
+tests AS (
+  SELECT year, flow, 'paid' AS side, grp, paid AS known, est_paid AS est FROM hidden WHERE est_paid IS NOT NULL
+  UNION ALL SELECT year, flow, 'rec', grp, rec, est_rec FROM hidden WHERE est_rec IS NOT NULL
+)
+SELECT year, flow, side, grp, count(*) AS tested, sum(abs(est - known)) AS abs_error,
+       sum(abs(est - known)) / NULLIF(sum(abs(known)), 0) AS error_share,
+       median(abs(est - known) / abs(known)) FILTER (WHERE known <> 0) AS median_error
+FROM tests GROUP BY year, flow, side, grp
+"""
+
 TOP_CONTRIBUTORS_SQL = _with(_PANEL, _BOP, _accounts(_Y)) + """,
 sides AS (
   SELECT flow, 'paid' AS side, economy, paid AS value FROM final WHERE paid IS NOT NULL
@@ -732,6 +752,7 @@ ALL = {
     "clip_report": CLIP_REPORT_SQL,
     "donor_coverage": DONOR_COVERAGE_SQL,
     "dropped_economies": DROPPED_ECONOMIES_SQL,
+    "impute_backtest": IMPUTE_BACKTEST_SQL,
     "top_contributors": TOP_CONTRIBUTORS_SQL,
     "flow_panel": FLOW_PANEL_SQL,
     "scan_indicators": SCAN_INDICATORS_SQL,

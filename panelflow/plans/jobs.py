@@ -23,7 +23,7 @@ from panelflow.operators import rollup as roll_ops
 from panelflow.operators import series as ser_ops
 from panelflow.plans.accounts import FLOW_COLUMNS, PAIRS, Accounts, flows_by_side, flows_long, materialize
 from panelflow.plans.tables import Tables
-from panelflow.session import broadcast_if_small, scratch_path
+from panelflow.session import broadcast_if_small, cut_lineage, scratch_path
 
 DEFAULT_YEAR = 2019
 DEFAULT_VERSION = "v12"
@@ -31,6 +31,8 @@ DEFAULT_INDICATOR = config.GDP
 DEFAULT_FROM_YEAR = 2015
 DEFAULT_YEARS = config.SUGGESTED_YEARS
 CELL = ["indicator", "economy", "year"]
+#: A group of economies is dealt to more tasks when it may have more members than this.
+ECONOMIES_PER_BUCKET = 20_000
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -328,13 +330,31 @@ def dropped_economies(spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR
     return long.filter(has_data & F.col("reason").isNotNull()).select("flow", "economy", "reason", "paid", "rec")
 
 
+def impute_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the imputed flows can be trusted: every donor is hidden in turn and estimated from its peers.
+
+    For each run year, flow, side and group with an estimate: ``tested`` donors, ``abs_error`` (sum of the absolute
+    errors, in dollars), ``error_share`` (that sum by the sum of the absolute known values; null when it is 0)
+    and ``median_error`` (exact median of the relative errors, known values of 0 left out)."""
+    t = Tables(spark, sf_dir)
+    acc = Accounts(t, t.run_years)
+    acc.__dict__["economy_year"] = cut_lineage(acc.economy_year, "economy-years")
+    long = flows_long(acc.flow_population.withColumnRenamed("gdp", "weight"), ["year", "grp", "economy", "weight"])
+    donors = cut_lineage(long.filter(F.col("paid").isNotNull() & F.col("rec").isNotNull()), "donors")
+    buckets = 1 + t.donor_groups.count() // ECONOMIES_PER_BUCKET
+    found = imp_ops.backtest(donors, ["paid", "rec"], ["year", "flow"], buckets=buckets)
+    return found.select("year", "flow", "side", "grp", "tested", "abs_error", "error_share", "median_error")
+
+
 def approx_ratio_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 100_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of donors' GDP per person, per year
-    and group (a mergeable quantile sketch per group, never a sorted list)."""
-    aligned = _aligned(Tables(spark, sf_dir))
-    donors = aligned.filter(F.col("value").isNotNull() & (F.col("weight") > 0))
-    q = F.percentile_approx(F.col("value") / F.col("weight"), [0.1, 0.5, 0.9], accuracy)
-    out = donors.groupBy("year", "grp").agg(F.count(F.lit(1)).alias("donors"), q.alias("_q"))
+    and group (a mergeable quantile sketch per group, never a sorted list).
+
+    Donors without a positive population have no ratio; a group of such donors alone has 0 donors and nulls."""
+    donors = _aligned(Tables(spark, sf_dir)).filter(F.col("value").isNotNull())
+    ratio = F.when(F.col("weight") > 0, F.col("value") / F.col("weight"))
+    q = F.percentile_approx(ratio, [0.1, 0.5, 0.9], accuracy)
+    out = donors.groupBy("year", "grp").agg(F.count(ratio).alias("donors"), q.alias("_q"))
     return out.select("year", "grp", "donors", *[F.col("_q")[i].alias(n) for i, n in enumerate(("q10", "q50", "q90"))])
 
 
@@ -402,8 +422,6 @@ def balance_until_equal(
     """Repeat balancing and clipping until no value moves by more than ``tolerance``
     (relative), at most ``max_rounds`` rounds. Each round's flows are checkpointed to the
     shared folder, so the plan never grows with the number of rounds."""
-    from panelflow.session import cut_lineage
-
     acc = _run_accounts(spark, sf_dir, year)
     cur = cut_lineage(acc.imputed.select("economy", "year", *FLOW_COLUMNS))
     for _ in range(max_rounds):
