@@ -6,6 +6,8 @@ late; the current value of a cell is that of its latest fetch.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def non_annual_rows(obs: DataFrame) -> DataFrame:
     return obs.filter(annual_year("period").isNull()).withColumn("reason", F.lit("period"))
 
 
-def _winner(value: Column) -> Column:
+def winner(value: Column) -> Column:
     """Ordering of competing rows for one cell: latest fetch, then larger batch, then a
     non-null value over null, then the greater value."""
     return F.struct(
@@ -60,20 +62,19 @@ def current_cells(annual: DataFrame) -> DataFrame:
     shuffle: repeated pages and the world aggregate's repeats collapse map-side. The
     result does not depend on row order or on how often a row repeats.
     """
-    best = annual.groupBy(*CELL).agg(F.max(_winner(F.col("value"))).alias("w"))
+    best = annual.groupBy(*CELL).agg(F.max(winner(F.col("value"))).alias("w"))
     return best.select(*CELL, "w.value", "w.fetched_at", "w.batch_id")
 
 
-def merge_current(stored: DataFrame, incoming_current: DataFrame) -> DataFrame:
-    """Merge two current-cell tables by the same winning-row rule.
+def cells_as_of(annual: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each cell's current state and the one it had at ``cutoff``, from one pass over the rows.
 
-    The rule is associative, commutative and idempotent, so merging batches in any order,
-    or merging one twice, gives the current cells of everything seen.
-    """
-    cols = list(CURRENT_COLUMNS)
-    both = stored.select(*cols).unionByName(incoming_current.select(*cols))
-    best = both.groupBy(*CELL).agg(F.max(_winner(F.col("value"))).alias("w"))
-    return best.select(*CELL, "w.value", "w.fetched_at", "w.batch_id")
+    Columns: indicator, economy, year, ``now`` and ``then``, both with value, fetched_at and batch_id; ``then`` is
+    null if no row of the cell was fetched by the cutoff, which itself counts."""
+    row = winner(F.col("value"))
+    return annual.groupBy(*CELL).agg(
+        F.max(row).alias("now"), F.max(F.when(F.col("fetched_at") <= F.lit(cutoff), row)).alias("then")
+    )
 
 
 def _row_counts(obs: DataFrame) -> DataFrame:

@@ -207,10 +207,15 @@ class Accounts:
 
     def sheets(self, versions: Sequence[str]) -> DataFrame:
         """The six sheets in long form: version, year, sheet, ord, region, value."""
-        wide = self.sheets_wide(versions)
-        return roll.stack(wide, ["version", "year", "ord", "region"], [(s, s) for s in config.SHEETS], "sheet").select(
-            "version", "year", "sheet", "ord", "region", "value"
-        )
+        return sheets_of(self.rolled(versions))
+
+
+def sheets_of(rolled: DataFrame) -> DataFrame:
+    """The six sheets in long form, from rolled-up flows: version, year, sheet, ord, region, value."""
+    sheets = F.array(*[F.struct(F.lit(s).alias("sheet"), sheet_value(s).alias("value")) for s in config.SHEETS])
+    return rolled.select("version", "year", "ord", "region", F.inline(sheets)).select(
+        "version", "year", "sheet", "ord", "region", "value"
+    )
 
 
 def flows_long(df: DataFrame, ids: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:

@@ -616,6 +616,35 @@ FROM k LEFT JOIN e USING (flow, side) LEFT JOIN u USING (flow, side)
 LEFT JOIN l USING (flow, side) LEFT JOIN rt USING (flow, side)
 """
 
+ACCOUNTS_TRACE_SQL = _PAIR_ACCOUNTS + """,
+uses AS (SELECT * FROM (VALUES ('rem', 'paid', 'RemPaid', 1), ('rem', 'rec', 'RemRec', 1), ('pi', 'paid', 'InvPaid', 1),
+  ('pi', 'rec', 'InvRec', 1), ('comp', 'paid', 'InvPaid', -1), ('comp', 'rec', 'InvRec', -1), ('aid', 'paid', 'AidPaid', 1),
+  ('aid', 'rec', 'AidRec', 1)) u(flow, side, sheet, sign)),
+homes AS (SELECT economy, region, count(*) AS n FROM region_maps WHERE version = 'v12'
+          AND region IN (SELECT region FROM region_sets WHERE version = 'v12') GROUP BY economy, region),
+sides AS (
+  SELECT f.flow, 'paid' AS side, f.economy, f.paid_raw IS NULL AS imputed, p.paid AS source_value, f.paid AS final_value
+  FROM final f JOIN paired p USING (flow, economy, year) WHERE f.paid IS NOT NULL
+  UNION ALL SELECT f.flow, 'rec', f.economy, f.rec_raw IS NULL, p.rec, f.rec
+  FROM final f JOIN paired p USING (flow, economy, year) WHERE f.rec IS NOT NULL
+)
+SELECT 'v12' AS version, 2019 AS year, sheet, region, flow, economy, imputed, source_value, final_value,
+       sign * final_value * n / 1000000.0 AS contribution
+FROM sides JOIN uses USING (flow, side) JOIN homes USING (economy)
+"""
+
+#: The same accounts from rows up to a moment, as a statement over the tables ``indicator_obs`` and ``overrides`` as
+#: they stood then.
+_THEN = FLOW_ACCOUNTS_SQL.replace("WITH ", """WITH
+past_obs AS (SELECT * FROM indicator_obs WHERE fetched_at <= TIMESTAMP '2026-07-15 00:00:00'),
+past_overrides AS (SELECT * FROM overrides WHERE entered_at <= TIMESTAMP '2026-07-15 00:00:00'),""", 1).replace(
+    "FROM indicator_obs\n", "FROM past_obs\n").replace("FROM overrides)", "FROM past_overrides)")
+
+ACCOUNTS_REVISION_SQL = f"""
+SELECT version, year, sheet, ord, region, t.value AS old_value, n.value AS new_value, n.value - t.value AS change
+FROM ({FLOW_ACCOUNTS_SQL}) n JOIN ({_THEN}) t USING (version, year, sheet, ord, region)
+"""
+
 _ALL_VERSIONS = "SELECT DISTINCT version, 2019 AS year FROM region_sets"
 
 VERSION_TOTALS_SQL = _with(_PANEL, _BOP, _accounts(_Y), _regions(_ALL_VERSIONS)) + """,
@@ -723,7 +752,27 @@ SELECT indicator, time_bucket(INTERVAL 1 DAY, fetched_at) AS window_start, count
 FROM indicator_obs GROUP BY 1, 2
 """
 
+LATE_BATCH_REPORT_SQL = """
+WITH b AS (
+  SELECT batch_id, min(fetched_at) AS fetched_at, max(fetched_at) AS latest, min(arrived_at) AS arrived_at
+  FROM indicator_obs LEFT JOIN batch_arrivals USING (batch_id) GROUP BY batch_id
+),
+seen AS (
+  SELECT b.batch_id, b.arrived_at, b.fetched_at, max(o.latest) AS latest_seen
+  FROM b LEFT JOIN b o ON o.arrived_at < b.arrived_at GROUP BY ALL
+),
+hours AS (
+  SELECT *, CASE WHEN arrived_at IS NOT NULL
+                 THEN greatest(coalesce(epoch_us(latest_seen) - epoch_us(fetched_at), 0), 0) / 3.6e9 END AS lateness_hours
+  FROM seen
+)
+SELECT *, lateness_hours >= 24 AS late FROM hours
+"""
+
 ALL = {
+    "accounts_revision": ACCOUNTS_REVISION_SQL,
+    "accounts_trace": ACCOUNTS_TRACE_SQL,
+    "late_batch_report": LATE_BATCH_REPORT_SQL,
     "flow_accounts": FLOW_ACCOUNTS_SQL,
     "flow_accounts_refresh": FLOW_ACCOUNTS_SQL,
     "flow_accounts_all": FLOW_ACCOUNTS_ALL_SQL,

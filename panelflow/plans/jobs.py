@@ -9,6 +9,8 @@ a new folder inside the session's shared checkpoint folder).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +23,17 @@ from panelflow.operators import impute as imp_ops
 from panelflow.operators import overrides as ovr_ops
 from panelflow.operators import rollup as roll_ops
 from panelflow.operators import series as ser_ops
-from panelflow.plans.accounts import FLOW_COLUMNS, PAIRS, Accounts, flows_by_side, flows_long, materialize
+from panelflow.plans.accounts import FLOW_COLUMNS, PAIRS, SHEET_COLUMNS, Accounts, flows_by_side, flows_long, materialize
 from panelflow.plans.tables import Tables
 from panelflow.session import broadcast_if_small, cut_lineage, scratch_path
+from panelflow.sources import delimited
 
 DEFAULT_YEAR = 2019
 DEFAULT_VERSION = "v12"
 DEFAULT_INDICATOR = config.GDP
 DEFAULT_FROM_YEAR = 2015
 DEFAULT_YEARS = config.SUGGESTED_YEARS
+DEFAULT_CUTOFF = datetime(2026, 7, 15, tzinfo=timezone.utc)
 CELL = ["indicator", "economy", "year"]
 #: A group of economies is dealt to more tasks when it may have more members than this.
 ECONOMIES_PER_BUCKET = 20_000
@@ -194,6 +198,13 @@ def bop_wide_to_long(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Tables(spark, sf_dir).bop_long()
 
 
+def bop_export_to_long(spark: SparkSession, path: str) -> DataFrame:
+    """The balance-of-payments export as downloaded, delimited text files under ``path``, as one typed row per
+    series and year column, in millions. See ``panelflow.sources.delimited`` for the files."""
+    wide, years = delimited.read_bop_export(spark, path)
+    return bop_ops.bop_wide_to_long(wide, years)
+
+
 def bop_interpolate_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every series of the export gap-filled along its year columns, in units."""
     return Tables(spark, sf_dir).bop_filled()
@@ -613,6 +624,55 @@ def imputed_share(
     return long.select("sheet", "region", "total", "imputed", F.try_divide(F.col("imputed"), F.col("total")).alias("share"))
 
 
+def accounts_trace(
+    spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR, version: str = DEFAULT_VERSION
+) -> DataFrame:
+    """Every regional figure of a run split into what each economy contributes to it.
+
+    One row per sheet, listed region, flow and economy mapped to it with a final value: ``imputed``,
+    ``source_value`` (dollars, before balancing), ``final_value`` (dollars, balanced and clipped) and
+    ``contribution`` (millions; an economy mapped twice contributes twice, compensation counts against investment
+    income). The contributions add up to the sheets of ``flow_accounts``."""
+    acc = _pair_accounts(spark, sf_dir, year, version)
+    t = acc.tables
+    sources = {f"source_{c}": F.col(c) for c in FLOW_COLUMNS}
+    acc.__dict__["imputed"] = acc.imputed.withColumns(sources)
+    flows = flows_by_side(acc.final, ["year", "economy"], extra=("imputed", "source")).filter(F.col("value").isNotNull())
+    homes = roll_ops.mapping_rows(t.region_maps, [version]).groupBy("version", "economy", "region").agg(
+        F.count(F.lit(1)).alias("_times"))
+    homes = homes.join(roll_ops.set_rows(t.region_sets, [version]), ["version", "region"], "left_semi")
+    uses = [
+        (flow, side, sheet, -1.0 if i else 1.0)
+        for sheet, columns in SHEET_COLUMNS.items() for i, column in enumerate(columns) for flow, side in [column.split("_")]
+    ]
+    sheets = F.broadcast(spark.createDataFrame(uses, "flow string, side string, sheet string, _sign double"))
+    return flows.join(homes, "economy").join(sheets, ["flow", "side"]).select(
+        "version", "year", "sheet", "region", "flow", "economy", "imputed", F.col("source").alias("source_value"),
+        F.col("value").alias("final_value"), (F.col("value") * F.col("_times") / config.MILLION * F.col("_sign")).alias("contribution")
+    )
+
+
+def accounts_revision(
+    spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR, version: str = DEFAULT_VERSION,
+    cutoff: datetime = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """How one run's regional accounts changed since ``cutoff``.
+
+    ``new_value`` is what ``flow_accounts`` gives now, ``old_value`` what it gave when later downloads and manual
+    figures were missing, ``change`` their difference, all in millions. If the year could not run then,
+    ``old_value`` and ``change`` are null."""
+    t = Tables(spark, sf_dir)
+    t.check_version(version)
+    now, then = t.as_of(cutoff, config.RUN_INDICATORS)
+    now.check_run_year(year)
+    keys = ["version", "year", "sheet", "ord", "region"]
+    new = materialize(Accounts(now, [year])).sheets([version]).withColumnRenamed("value", "new_value")
+    if int(year) not in then.run_years:
+        return new.select(*keys, F.lit(None).cast("double").alias("old_value"), "new_value", F.lit(None).cast("double").alias("change"))
+    old = materialize(Accounts(then, [year])).sheets([version]).withColumnRenamed("value", "old_value")
+    return new.join(old, keys).select(*keys, "old_value", "new_value", (F.col("new_value") - F.col("old_value")).alias("change"))
+
+
 def version_totals(spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """One year's world total of every sheet under every mapping version."""
     acc = _run_accounts(spark, sf_dir, year)

@@ -3,8 +3,13 @@
 The rule that picks the current value of a cell gives the same result in any order and however
 often a row repeats. So a merge only adds: it reduces the incoming annual rows to current cells
 and writes them as one more part under ``<root>/cells``, and reading reduces all parts by the same rule.
-No stored cell is replaced in place, so a merge that stops halfway loses nothing, and doing it again
-changes nothing. When a run has added many parts, it folds them into one and removes them.
+No stored cell is replaced in place. A published list names the valid parts, so a merge that stops halfway
+changes nothing, and doing it again loses nothing.
+
+Parts of similar size are folded into one once there are several, as in a log-structured merge tree: a cell is
+rewritten only when its part grows to the next size, which is as often as the logarithm of the number of batches.
+
+Each part is sorted by economy, so looking up the cells of some economies skips most of each file.
 
 The ids of merged batches are added to ``<root>/merged`` after each merge, so a restart resumes with
 the batches not yet merged.
@@ -12,7 +17,10 @@ the batches not yet merged.
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +28,7 @@ from pyspark.sql import types as T
 
 from panelflow.operators import cells as cell_ops
 from panelflow.sources import results
+from panelflow.sources.versions import Versions
 
 CELLS_SCHEMA = T.StructType(
     [
@@ -31,8 +40,10 @@ CELLS_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
-#: A run folds the parts that it added into one when it has this many.
-MAX_PARTS = 8
+#: So many parts of one size are folded into one. Each size is up to this many times the one below.
+FOLD = 8
+#: Economies that are looked up by name in the stored files; more of them are joined.
+LISTED_ECONOMIES = 1000
 
 
 def batch_ranges(obs: DataFrame, rounds: int) -> list[Column]:
@@ -47,12 +58,32 @@ def batch_ranges(obs: DataFrame, rounds: int) -> list[Column]:
     return [ranges[0] | F.col("batch_id").isNull(), *ranges[1:]]
 
 
+def of_economies(rows: DataFrame, economies: DataFrame) -> DataFrame:
+    """The rows of the economies that ``economies`` has.
+
+    A few are named in the filter, which then reaches the scan and skips most of a file sorted by economy."""
+    wanted = economies.select("economy").distinct()
+    names = [r[0] for r in wanted.limit(LISTED_ECONOMIES + 1).collect()]
+    if len(names) <= LISTED_ECONOMIES:
+        return rows.filter(F.col("economy").isin(names))
+    return rows.join(wanted, "economy", "left_semi")
+
+
+@dataclass(frozen=True)
+class Merge:
+    """One merge: the part that it added, and the valid parts before it."""
+
+    part: str
+    before: tuple[str, ...]
+
+
 class CellStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.cells_path = f"{root}/cells"
         self.log_path = f"{root}/merged"
-        self.own_parts: list[str] = []
+        self.versions = Versions(spark, self.cells_path)
+        self.own_parts: set[str] = set()
 
     def merged_batches(self) -> DataFrame:
         """Ids of the batches merged so far: batch_id."""
@@ -62,9 +93,12 @@ class CellStore:
 
     def read(self) -> DataFrame:
         """The stored cells: indicator, economy, year, value, fetched_at, batch_id."""
-        if not results.exists(self.spark, self.cells_path):
-            return self.spark.createDataFrame([], CELLS_SCHEMA)
-        return cell_ops.current_cells(self._parts(self.cells_path))
+        return self.cells(self.versions.latest().get("parts", {}))
+
+    def cells(self, parts: Sequence[str], economies: DataFrame | None = None) -> DataFrame:
+        """The current cells of the given parts, or only those of some ``economies``."""
+        rows = self._rows(parts)
+        return cell_ops.current_cells(rows if economies is None else of_economies(rows, economies))
 
     def merge(self, raw_rows: DataFrame) -> None:
         """Merge delivered rows, but for those of batches merged before."""
@@ -72,26 +106,64 @@ class CellStore:
         self.upsert(cell_ops.annual_rows(fresh))
         results.append_rows(fresh.select("batch_id").dropna().distinct(), self.log_path)
 
-    def upsert(self, annual: DataFrame) -> list[str]:
-        """Merge annual rows into the store; returns the indicators among them."""
-        if len(self.own_parts) >= MAX_PARTS:
-            self._fold()
-        part = self._add(cell_ops.current_cells(annual))
-        return [r[0] for r in self._parts(part).select("indicator").distinct().collect()]
-
-    def _parts(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(CELLS_SCHEMA).parquet(*paths).select(*CELLS_SCHEMA.names)
-
-    def _add(self, current: DataFrame) -> str:
-        """Write cells as a new part, sorted so that a filter on the indicator skips most of each file."""
-        part = f"{self.cells_path}/part={uuid.uuid4().hex}"
-        current.sortWithinPartitions("indicator").write.parquet(part)
-        self.own_parts.append(part)
-        return part
-
-    def _fold(self) -> None:
-        """Replace the parts that this run added by one; both may stand side by side if it stops between."""
-        old, self.own_parts = self.own_parts, []
-        self._add(cell_ops.current_cells(self._parts(*old)))
-        for part in old:
-            results.remove(self.spark, part)
+    def upsert(self, annual: DataFrame, epoch: int | None = None) -> Merge:
+        """Merge annual rows into the store.
+
+        ``epoch`` numbers the micro-batches of a stream. One that the store has seen is not merged again; the
+        merge that it made is returned, as long as it was the latest."""
+        state = self.versions.latest()
+        if epoch is not None and state.get("epoch", -1) >= epoch:
+            return Merge(state["last"], tuple(p for p in state["parts"] if p != state["last"]))
+        parts = self._folded(state.get("parts", {}))
+        part, rows = self._add(cell_ops.current_cells(annual))
+        self.versions.publish({
+            "parts": {**parts, part: rows}, "last": part, "epoch": state.get("epoch", -1) if epoch is None else epoch,
+        })
+        for old in self.own_parts - {*parts, part}:
+            results.remove(self.spark, f"{self.cells_path}/{old}")
+        self.own_parts &= {*parts, part}
+        return Merge(part, tuple(parts))
+
+    def changes(self, merge: Merge) -> DataFrame:
+        """What a merge did to each cell that it brought: indicator, economy, year, ``known`` (the cell was stored
+        before), ``old_value`` and ``value`` (the current one after the merge, which may be the old one).
+
+        Only the stored cells of the economies in the merge are read."""
+        new = self.brought(merge)
+        keys = list(cell_ops.CELL)
+        old = self.cells(merge.before, new).select(*keys, cell_ops.winner(F.col("value")).alias("_old"))
+        both = new.select(*keys, cell_ops.winner(F.col("value")).alias("_new")).join(old, keys, "left")
+        wins = F.col("_old").isNull() | (F.col("_new") > F.col("_old"))
+        return both.select(
+            *keys,
+            F.col("_old").isNotNull().alias("known"),
+            F.col("_old.value").alias("old_value"),
+            F.when(wins, F.col("_new.value")).otherwise(F.col("_old.value")).alias("value"),
+        )
+
+    def brought(self, merge: Merge) -> DataFrame:
+        """The current cells of the merged rows alone."""
+        return self._rows([merge.part])
+
+    def _rows(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], CELLS_SCHEMA)
+        return self.spark.read.schema(CELLS_SCHEMA).parquet(*[f"{self.cells_path}/{p}" for p in parts])
+
+    def _add(self, current: DataFrame) -> tuple[str, int]:
+        """Write cells as a new part; returns its name and number of cells."""
+        part = uuid.uuid4().hex
+        current.sortWithinPartitions("economy", "indicator", "year").write.parquet(f"{self.cells_path}/{part}")
+        self.own_parts.add(part)
+        return part, self._rows([part]).count()
+
+    def _folded(self, parts: dict[str, int]) -> dict[str, int]:
+        """The parts, each ``FOLD`` or more of one size replaced by one that holds their cells."""
+        sizes: dict[int, list[str]] = {}
+        for part, rows in parts.items():
+            sizes.setdefault(int(math.log(max(rows, 1), FOLD)), []).append(part)
+        for size in sorted(sizes):
+            if len(sizes[size]) >= FOLD:
+                part, rows = self._add(self.cells(sizes[size]))
+                parts = {p: n for p, n in parts.items() if p not in sizes[size]} | {part: rows}
+        return parts

@@ -76,9 +76,11 @@ def _sheets_for_pairs(acc: Accounts, pairs: Sequence[tuple[int, str]]) -> DataFr
 
 
 def read_pairs(spark: SparkSession, root: str, pairs: Sequence[tuple[int, str]]) -> DataFrame:
-    """The result rows of the given pairs, read back from the table.
+    """The result rows of the given pairs, read back from the table; no rows without pairs.
 
     The versions and years are literals, so only their partitions are opened."""
+    if not pairs:
+        return spark.createDataFrame([], results.RESULT_SCHEMA)
     back = results.read_results(spark, f"{root}/sheets").filter(
         F.col("version").isin(sorted({v for _, v in pairs})) & F.col("year").isin(sorted({int(y) for y, _ in pairs})))
     wanted = spark.createDataFrame([(v, int(y)) for y, v in pairs], COMPLETED_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from panelflow import config
 from panelflow.operators import cells as cells_ops
 from panelflow.operators import extract, series
+from panelflow.session import cut_lineage
 from panelflow.sources import tables as src
 
 
@@ -21,13 +23,17 @@ class Tables:
     sets; they decide which years and versions can run.
     """
 
-    def __init__(self, spark: SparkSession, root: str, current: DataFrame | None = None):
-        """``current`` replaces the current cells computed from the downloads, for jobs
-        that keep a stored current-cell table (streaming refreshes)."""
+    def __init__(
+        self, spark: SparkSession, root: str, current: DataFrame | None = None, overrides: DataFrame | None = None
+    ):
+        """``current`` replaces the current cells computed from the downloads, for jobs that keep a stored
+        current-cell table or look at an earlier state; ``overrides`` replaces the manual figures."""
         self.spark = spark
         self.root = root
         self.current = current
         self._axes: dict[str, list[int]] = {}
+        if overrides is not None:
+            self.overrides = overrides
 
     # -- raw scans -----------------------------------------------------------------
     @cached_property
@@ -70,6 +76,17 @@ class Tables:
     def run_requests(self) -> DataFrame:
         return src.read_run_requests(self.spark, self.root)
 
+    def as_of(self, cutoff: datetime, indicators) -> tuple[Tables, Tables]:
+        """The inputs as they stand, and as they stood at ``cutoff``: downloads fetched and manual figures entered
+        later are left out. Both come from one scan of the downloads. Hand-kept sheets and the export are the same."""
+        both = cut_lineage(cells_ops.cells_as_of(self.annual(indicators), cutoff), "two-states")
+        states = [
+            both.filter(F.col(state).isNotNull()).select(*cells_ops.CELL, f"{state}.value", f"{state}.fetched_at", f"{state}.batch_id")
+            for state in ("now", "then")
+        ]
+        entered = self.overrides.filter(F.col("entered_at") <= F.lit(cutoff))
+        return Tables(self.spark, self.root, states[0]), Tables(self.spark, self.root, states[1], entered)
+
     # -- derived -------------------------------------------------------------------
     def annual(self, indicators=None) -> DataFrame:
         a = cells_ops.annual_rows(self.obs)
@@ -118,6 +135,10 @@ class Tables:
             only_years=years,
         )
 
+    def know_axes(self, axes: dict[str, list[int]]) -> None:
+        """Use these year axes instead of looking for them, for jobs that hold only some economies' cells."""
+        self._axes.update(axes)
+
     def _axes_of(self, indicators) -> dict[str, list[int]]:
         """Axes of some indicators; those not seen yet are scanned for together."""
         missing = [i for i in dict.fromkeys(indicators) if i not in self._axes]

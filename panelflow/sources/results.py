@@ -59,8 +59,46 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(p)
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    files, p = _file_system(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(p)] if files.exists(p) else []
+
+
+def write_text(spark: SparkSession, draft: str, path: str, text: str) -> None:
+    """Write a small file that appears whole under ``path``, where no file may be yet; ``draft`` is its name until then."""
+    files, p = _file_system(spark, draft)
+    stream = files.create(p, False)
+    stream.write(text.encode())
+    stream.close()
+    target = _file_system(spark, path)[1]
+    if files.exists(target) or not files.rename(p, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, p = _file_system(spark, path)
+    stream = files.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file in UTF-8, without its end."""
+    files, p = _file_system(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(files.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def remove(spark: SparkSession, path: str) -> None:
-    """Remove a table that the calling run wrote itself."""
+    """Remove a file or table that the calling run wrote itself."""
     files, p = _file_system(spark, path)
     files.delete(p, True)
 

@@ -79,7 +79,7 @@ BATCH_ARRIVALS = T.StructType(
 
 # Descriptive columns of the wide balance-of-payments export; year columns are found by name.
 BOP_META = ("series_code", "indicator_name", "country_name", "unit", "unit_scale")
-_YEAR_COLUMN = re.compile(r"^(?:yr)?([0-9]+)$")
+_YEAR_COLUMN = re.compile(r"^(?:yr|YR)?([0-9]+)$", re.ASCII)
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -125,7 +125,7 @@ def read_batch_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def year_columns(names: list[str]) -> dict[str, int]:
-    """Map each year column name (digits only, after ``yr`` if it begins so) to its year.
+    """Map each year column name (digits only, after ``yr`` or ``YR`` if it begins so) to its year.
 
     Quarterly columns such as ``yr2023_q1`` and metadata columns are not year columns. Two
     columns for one year raise ValueError.

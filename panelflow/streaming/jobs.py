@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelflow.operators import cells as cell_ops
-from panelflow.plans.accounts import Accounts
 from panelflow.plans.jobs import DEFAULT_VERSION, DEFAULT_YEAR, _out
 from panelflow.plans.merge import CellStore
+from panelflow.plans.running import RunningAccounts
 from panelflow.plans.tables import Tables
 from panelflow.sources import results
 from panelflow.sources import tables as src
 from panelflow.sources.tables import INDICATOR_OBS
+from panelflow.sources.versions import Versions
 
 
 def read_obs_stream(spark: SparkSession, sf_dir: str, max_files: int | None = None) -> DataFrame:
@@ -48,47 +49,56 @@ def obs_current_stream(spark: SparkSession, sf_dir: str, out: str | None = None)
 
     Annual rows are upserted into the stored table by the latest-fetch rule; non-annual
     rows go to ``<out>/quarantine`` (one partition per micro-batch, so a replay rewrites
-    instead of duplicating). Returns the stored table."""
+    instead of duplicating, written by as many tasks as read the rows). Returns the stored table."""
     root = _out(spark, out, "current-stream")
     store = CellStore(spark, root)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         quarantined = cell_ops.non_annual_rows(batch).withColumn("epoch", F.lit(epoch))
-        results.write_partitions(quarantined, f"{root}/quarantine", ["epoch"])
-        store.upsert(cell_ops.annual_rows(batch))
+        results.write_partitions(quarantined, f"{root}/quarantine", ["epoch"], one_file_each=False)
+        store.upsert(cell_ops.annual_rows(batch), epoch)
 
     _run(read_obs_stream(spark, sf_dir), handle, f"{root}/_checkpoint")
     return store.read()
 
 
-def _coverage(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("indicator", "year").agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.count("value").alias("reported"),
-        F.count(F.lit(1)).alias("economies_seen"),
-    )
+COVERAGE = ["cells", "reported", "economies_seen"]
+_COVERAGE_SCHEMA = "indicator string, year int, cells long, reported long, economies_seen long"
+
+
+def _coverage_change(changes: DataFrame) -> DataFrame:
+    """What a change feed adds to or takes from the counts of each indicator and year."""
+    had, has = (F.col(c).isNotNull().cast("long") for c in ("old_value", "value"))
+    new = (~F.col("known")).cast("long")
+    sums = changes.groupBy("indicator", "year").agg(F.sum(new).alias("cells"), F.sum(has - had).alias("reported"))
+    return sums.withColumn("economies_seen", F.col("cells"))
 
 
 def coverage_stream(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Reported-cell counts per indicator and year, maintained while downloads stream in.
 
-    The stored current cells are the restartable state: each micro-batch is upserted,
-    then the counts of the indicators it touched are recomputed and their partitions of
-    ``<out>/coverage`` replaced. A revision that nulls a cell lowers ``reported``;
-    repeated rows count once. Every economy with an annual row has a current cell, so
-    ``economies_seen`` equals ``cells``."""
+    Each micro-batch is merged into the stored current cells, and only what it changed is added to the
+    counts. Counts and the number of the micro-batch are published together, so a replay changes nothing. A
+    revision that nulls a cell lowers ``reported``; repeated rows count once. Every economy with an annual row
+    has a current cell, so ``economies_seen`` equals ``cells``."""
     root = _out(spark, out, "coverage-stream")
-    store = CellStore(spark, root)
+    store, counts = CellStore(spark, root), Versions(spark, f"{root}/coverage")
+
+    def totals() -> DataFrame:
+        table = counts.latest().get("table")
+        return spark.read.schema(_COVERAGE_SCHEMA).parquet(table) if table else spark.createDataFrame([], _COVERAGE_SCHEMA)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        touched = store.upsert(cell_ops.annual_rows(batch))
-        if touched:
-            counts = _coverage(store.read().filter(F.col("indicator").isin(touched)))
-            results.write_partitions(counts, f"{root}/coverage", ["indicator"])
+        if counts.latest().get("epoch", -1) >= epoch:
+            return
+        change = _coverage_change(store.changes(store.upsert(cell_ops.annual_rows(batch), epoch)))
+        table = f"{root}/coverage/{epoch:012d}"
+        both = totals().unionByName(change).groupBy("indicator", "year").agg(*[F.sum(c).alias(c) for c in COVERAGE])
+        both.coalesce(1).write.mode("overwrite").parquet(table)
+        counts.publish({"epoch": epoch, "table": table})
 
     _run(read_obs_stream(spark, sf_dir), handle, f"{root}/_checkpoint")
-    back = spark.read.schema("year int, cells long, reported long, economies_seen long, indicator string")
-    return back.parquet(f"{root}/coverage").select("indicator", "year", "cells", "reported", "economies_seen")
+    return totals()
 
 
 def fetch_day_counts(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
@@ -107,7 +117,9 @@ def fetch_day_counts(spark: SparkSession, sf_dir: str, out: str | None = None) -
         results.write_partitions(counts.withColumn("epoch", F.lit(epoch)), f"{root}/per_batch", ["epoch"], one_file_each=False)
 
     _run(read_obs_stream(spark, sf_dir), handle, f"{root}/_checkpoint")
-    stored = spark.read.parquet(f"{root}/per_batch")
+    schema = "indicator string, window_start timestamp, batch_id long, rows long, null_values long"
+    written = results.exists(spark, f"{root}/per_batch")
+    stored = spark.read.schema(schema).parquet(f"{root}/per_batch") if written else spark.createDataFrame([], schema)
     return stored.groupBy("indicator", "window_start").agg(
         F.sum("rows").alias("rows"),
         F.sum("null_values").alias("null_values"),
@@ -120,57 +132,46 @@ def flow_accounts_refresh(
 ) -> DataFrame:
     """Keep one year and version of the accounts current while downloads stream in.
 
-    Each micro-batch is upserted into the stored current cells; then, once the year is a
-    run year of the cells seen so far, the pair's partitions of the result table are
-    recomputed from the stored cells and replaced. Returns the pair's rows."""
+    Each micro-batch is merged into the stored current cells. Only the economies that it touched are filled
+    again, and the sums behind the accounts are updated by the difference (see ``panelflow.plans.running``); then the
+    pair's partitions of the result table are replaced. Returns the pair's rows; none as long as the year is no
+    run year of the cells seen so far."""
     root = _out(spark, out, "refresh")
-    store = CellStore(spark, root)
     Tables(spark, sf_dir).check_version(version)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        if not store.upsert(cell_ops.annual_rows(batch)):
-            return
-        t = Tables(spark, sf_dir, current=store.read())
-        if int(year) not in t.run_years:
-            return
-        results.write_partitions(Accounts(t, [year]).sheets([version]), f"{root}/sheets")
-
-    _run(read_obs_stream(spark, sf_dir), handle, f"{root}/_checkpoint")
+    accounts = RunningAccounts(spark, sf_dir, root, year, version)
+    _run(read_obs_stream(spark, sf_dir), lambda batch, epoch: accounts.update(cell_ops.annual_rows(batch), epoch), f"{root}/_checkpoint")
+    if not results.exists(spark, f"{root}/sheets"):
+        return spark.createDataFrame([], results.RESULT_SCHEMA)
     back = results.read_results(spark, f"{root}/sheets")
     return back.filter((F.col("version") == version) & (F.col("year") == int(year)))
 
 
 def late_batch_report(spark: SparkSession, sf_dir: str, delay_hours: float = 24.0) -> DataFrame:
-    """Download batches that arrived after rows with later fetch times.
+    """Download batches that arrived long after rows with later fetch times.
 
-    ``batch_arrivals`` logs when each batch reached the store; its first delivery counts. For each
-    batch with rows: its arrival, its latest fetch time, and the latest fetch time among it and
-    batches that arrived before it, where an event-time watermark stands when the batch arrives. A
-    batch more than ``delay_hours`` behind it is late; one that the log lacks has no lateness.
+    ``batch_arrivals`` logs when each batch reached the store; its first delivery counts. For each batch with
+    rows: ``arrived_at``, ``fetched_at`` (of its earliest row) and ``latest_seen``, the latest fetch time among the
+    batches that arrived before it, which is where an event-time watermark stands when the batch arrives.
+    ``lateness_hours`` tells how far behind it the batch is, and from ``delay_hours`` on it is ``late``. A batch that
+    the log lacks has nulls there and counts for no other.
 
-    The running maximum is taken per day of arrival first and then within each day, so no task
-    sees all batches. Columns: batch_id, rows, arrived_at, fetched_at, seen_before,
-    lateness_hours, late.
+    The running maximum is taken per day of arrival first and then within each day, so no task sees all batches.
     """
     batches = Tables(spark, sf_dir).obs.groupBy("batch_id").agg(
-        F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("rows")
+        F.min("fetched_at").alias("fetched_at"), F.max("fetched_at").alias("_latest")
     )
     log = src.read_batch_arrivals(spark, sf_dir).groupBy("batch_id").agg(F.min("arrived_at").alias("arrived_at"))
     batches = batches.join(log, "batch_id", "left").withColumn("_day", F.to_date("arrived_at"))
-    days = batches.groupBy("_day").agg(F.max("fetched_at").alias("_latest"))
     earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.filter("_day is not null").select("_day", F.max("_latest").over(earlier).alias("_before_day"))
-    within = Window.partitionBy("_day").orderBy("arrived_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    # Batches that arrive at the same moment see each other, which makes none of them later than it is.
-    seen = batches.withColumn("_in_day", F.max("fetched_at").over(within)).join(days, "_day", "left")
-    seen_before = F.when(F.col("arrived_at").isNotNull(), F.greatest("_before_day", "_in_day"))
-    lag_hours = (F.unix_micros(seen_before) - F.unix_micros("fetched_at")) / 3.6e9
-    return seen.select(
-        "batch_id",
-        "rows",
-        "arrived_at",
-        "fetched_at",
-        seen_before.alias("seen_before"),
-        F.greatest(lag_hours, F.lit(0.0)).alias("lateness_hours"),
-        F.coalesce(lag_hours > delay_hours, F.lit(False)).alias("late"),
+    days = batches.filter("_day is not null").groupBy("_day").agg(F.max("_latest").alias("_day_latest"))
+    days = days.select("_day", F.max("_day_latest").over(earlier).alias("_before_day"))
+    # Batches that arrive at the same moment don't see each other.
+    within = Window.partitionBy("_day").orderBy(F.unix_micros("arrived_at")).rangeBetween(Window.unboundedPreceding, -1)
+    seen = batches.withColumn("_in_day", F.max("_latest").over(within)).join(days, "_day", "left")
+    latest_seen = F.when(F.col("arrived_at").isNotNull(), F.greatest("_before_day", "_in_day"))
+    hours = F.greatest((F.unix_micros("latest_seen") - F.unix_micros("fetched_at")) / 3.6e9, F.lit(0.0))
+    return (
+        seen.select("batch_id", "arrived_at", "fetched_at", latest_seen.alias("latest_seen"))
+        .withColumn("lateness_hours", F.when(F.col("arrived_at").isNotNull(), hours))
+        .withColumn("late", F.col("lateness_hours") >= delay_hours)
     )

@@ -1,14 +1,21 @@
 """Ratio imputation, balancing, roll-ups and the whole accounts job on made-up tables."""
 
+import csv
+import math
+import os
+import random
+import statistics
+from datetime import timedelta
+
 import pytest
 from conftest import obs_rows, ts, write_tables
 from pyspark.sql import functions as F
 
-from panelflow.operators import balance, extract, impute, overrides, rollup
+from panelflow.operators import balance, common, extract, impute, overrides, rollup
 from panelflow.plans import jobs, runs
 from panelflow.plans.accounts import FLOW_COLUMNS, Accounts
 from panelflow.plans.tables import Tables
-from panelflow.sources.tables import OVERRIDES, REGION_MAPS, REGION_SETS
+from panelflow.sources.tables import INDICATOR_OBS, OVERRIDES, REGION_MAPS, REGION_SETS, table_path
 
 M = 1_000_000.0
 
@@ -264,3 +271,96 @@ def test_ratio_quantiles_stay_within_their_rank_bounds(spark, folder):
         slack = 200 / accuracy + 1
         assert r["donors"] == 200
         assert all(abs(r[c] - want) <= slack for c, want in (("q10", 20), ("q50", 100), ("q90", 180)))
+
+
+def test_groups_without_a_positive_population_keep_their_row(spark, folder):
+    rows = obs_rows({"AAA": [0.0], "BBB": [-1.0]}, "SP.POP.TOTL") + obs_rows({"AAA": [5.0], "BBB": [6.0]}, "NY.GDP.MKTP.CD")
+    write_tables(spark, folder, indicator_obs=rows, donor_groups=[("AAA", "G", None), ("BBB", "G", None)])
+    (r,) = jobs.approx_ratio_quantiles(spark, folder).collect()
+    assert (r["donors"], r["q10"], r["q50"], r["q90"]) == (0, None, None, None)
+
+
+def test_a_batch_without_a_valid_request_gives_no_rows(spark, folder):
+    root = write_tables(spark, folder, run_requests=[(1, 2019, "v9", ts(1))])
+    assert runs.flow_accounts_batch(spark, root, out=f"{folder}/batch").count() == 0
+    assert spark.read.parquet(f"{folder}/batch/rejected").count() == 1
+
+
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_sums_of_others_keep_small_members_beside_a_giant(spark, buckets):
+    # Made-up group: one member is so large that subtracting it again would lose all others.
+    values = {"giant": 1e18, **{f"E{i}": 0.1 * i for i in range(1, 9)}}
+    rows = spark.createDataFrame([("G", e, v) for e, v in values.items()] + [("H", "alone", 2.0)], "grp string, economy string, v double")
+    got = {r["economy"]: r["rest_v"] for r in impute.sums_of_others(rows, ["grp"], ["v"], "economy", buckets).collect()}
+    want = {e: math.fsum(v for o, v in values.items() if o != e) for e in values}
+    assert got == pytest.approx({**want, "alone": 0.0}, rel=1e-12)
+
+
+def test_exact_medians(spark):
+    rnd = random.Random(1)
+    groups = {"odd": [3.0, 1.0, 2.0], "even": [4.0, 1.0], "one": [7.0], "ties": [5.0] * 400 + [9.0] * 401,
+              "many": [rnd.random() for _ in range(1000)]}
+    rows = [(g, v, str(i)) for g, values in groups.items() for i, v in enumerate(values)]
+    found = common.exact_medians(spark.createDataFrame(rows, "g string, v double, id string").repartition(3), ["g"], "v", "id")
+    assert {r["g"]: r["median"] for r in found.collect()} == {g: statistics.median(v) for g, v in groups.items()}
+
+
+def test_backtest_by_hand(spark):
+    # Made-up donors (economy, group, weight, paid, rec). In G the estimates of paid are 1 * 8/4, 3 * 7/2 and 1 * 3/4.
+    donors = [("A", "G", 1.0, 1.0, 0.0), ("B", "G", 3.0, 2.0, 0.0), ("C", "G", 1.0, 6.0, 0.0), ("D", "alone", 1.0, 1.0, 1.0),
+              ("E", "zero", 1.0, 1.0, 1.0), ("F", "zero", 0.0, 1.0, 1.0)]
+    rows = spark.createDataFrame(donors, "economy string, grp string, weight double, paid double, rec double").withColumn("year", F.lit(1))
+    got = {(r["grp"], r["side"]): r[3:] for r in impute.backtest(rows, ["paid", "rec"], ["year"]).collect()}
+    errors = [8 / 4 - 1, 3 * 7 / 2 - 2, 6 - 3 / 4]
+    assert got[("G", "paid")] == pytest.approx((3, sum(errors), sum(errors) / 9, sorted([errors[0], errors[1] / 2, errors[2] / 6])[1]))
+    assert got[("G", "rec")] == (3, 0.0, None, None)
+    assert got[("zero", "paid")] == (1, 1.0, 1.0, 1.0)  # only F has another donor with weight
+    assert len(got) == 4
+
+
+def test_revision_sees_only_what_was_there(spark, folder):
+    """A made-up run whose paid primary income is corrected after the cutoff."""
+    root = _pipeline_tables(spark, folder)
+    after = jobs.accounts_revision(spark, root, 2019, "v1", cutoff=ts(20)).collect()
+    assert len(after) == 24 and all(r["old_value"] == r["new_value"] and r["change"] == 0 for r in after)
+    before = jobs.accounts_revision(spark, root, 2019, "v1", cutoff=ts(0) - timedelta(days=1)).collect()
+    assert len(before) == 24 and all(r["old_value"] is None and r["change"] is None for r in before)
+    later = obs_rows({"AAA": [None, None, 30 * M, None]}, "BM.GSR.FCTY.CD", batch=9, fetched=ts(15), start_year=2017)
+    spark.createDataFrame(later, INDICATOR_OBS).write.mode("append").parquet(table_path(root, "indicator_obs"))
+    now = {(r["sheet"], r["region"]): r["value"] for r in runs.flow_accounts(spark, root, 2019, "v1").collect()}
+    changed = {(r["sheet"], r["region"]): r for r in jobs.accounts_revision(spark, root, 2019, "v1", cutoff=ts(10)).collect()}
+    sheets = ("RemPaid", "RemRec", "InvPaid", "InvRec", "AidPaid", "AidRec")
+    assert {k: r["new_value"] for k, r in changed.items()} == pytest.approx(now)
+    assert {k: r["old_value"] for k, r in changed.items()} == pytest.approx(
+        {(s, region): v for region, values in EXPECTED_SHEETS.items() for s, v in zip(sheets, values)})
+    assert changed["InvPaid", "ra"]["change"] > 0
+
+
+def test_traced_contributions_add_up(spark, folder):
+    root = _pipeline_tables(spark, folder)
+    rows = jobs.accounts_trace(spark, root, 2019, "v1").collect()
+    sums = {}
+    for r in rows:
+        sums[r["sheet"], r["region"]] = sums.get((r["sheet"], r["region"]), 0.0) + r["contribution"]
+    want = {(r["sheet"], r["region"]): r["value"] for r in runs.flow_accounts(spark, root, 2019, "v1").collect()}
+    assert {k: sums.get(k, 0.0) for k in want} == pytest.approx(want)
+    own = {(r["flow"], r["economy"]): r for r in rows if r["sheet"] == "InvPaid"}
+    assert own["comp", "AAA"]["source_value"] == M and not own["comp", "AAA"]["imputed"]
+    assert own["comp", "BBB"]["imputed"] and own["comp", "BBB"]["contribution"] < 0
+
+
+def test_delimited_export_keeps_awkward_text(spark, folder):
+    """Made-up export in two files whose columns stand in different orders."""
+    awkward = ["", " outer ", 'say "hi"', '"', "a,b;c\td", "line\nbreak", "carriage\r\nreturn", "Žluťoučký 中文 \U0001f600", "\\", "\\n", "#x", "'", "null"]
+    codes = [f"{text}.DB_T.D1.USD.A" for text in awkward]
+    figures = [0.1 + 0.2, 1e-300, -1.7976931348623157e308, 5e-324, None, 123456789.123456789, 0.0]
+    os.mkdir(f"{folder}/export")
+    for i, header in enumerate((["SERIES_CODE", "2020", "INDICATOR", "YR2019", "2023-Q1", "unit"], ["YR2019", "INDICATOR", "2020", "SERIES_CODE"])):
+        with open(f"{folder}/export/{i}.csv", "w", newline="", encoding="utf-8-sig" if i else "utf-8") as file:
+            writer = csv.writer(file, lineterminator="\n")
+            writer.writerow(header)
+            for n, code in list(enumerate(codes))[i::2]:
+                row = {"SERIES_CODE": code, "INDICATOR": awkward[n], "2020": figures[n % 7], "YR2019": figures[(n + 1) % 7], "2023-Q1": 1}
+                writer.writerow(["" if row.get(c) is None else repr(row[c]) if isinstance(row[c], float) else row[c] for c in header])
+    got = {(r["series_code"], r["year"]): (r["indicator"], r["value"]) for r in jobs.bop_export_to_long(spark, f"{folder}/export").collect()}
+    assert got == {(c, y): (awkward[n], figures[(n + (y == 2019)) % 7]) for n, c in enumerate(codes) for y in (2019, 2020)}

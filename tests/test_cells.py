@@ -118,19 +118,58 @@ def test_stopped_merge_resumes_without_loss(spark, folder, monkeypatch):
     assert sorted(r[0] for r in store.merged_batches().collect()) == [1, 2, 3, 4, 5]
 
 
-def test_parts_are_folded_and_a_stop_between_loses_nothing(spark, folder, monkeypatch):
-    monkeypatch.setattr(merge, "MAX_PARTS", 2)
+def test_a_stop_between_writing_and_publishing_changes_nothing(spark, folder, monkeypatch):
     obs = _obs(spark, ROWS)
     want = _current(cells.current_cells(cells.annual_rows(obs)))
     store = CellStore(spark, folder)
+    store.merge(obs.filter("batch_id <= 2"))
+    before = _current(store.read())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
     with monkeypatch.context() as patch:
-        patch.setattr(results, "remove", lambda *_: None)  # as if stopped before the old parts went
-        for batch in (1, 2, 3):
-            store.merge(obs.filter(F.col("batch_id") == batch))
-    for batch in (4, 5):
-        store.merge(obs.filter(F.col("batch_id") == batch))
-    assert _current(store.read()) == want
-    assert len(os.listdir(store.cells_path)) == 4  # two left by the stop, the folded one and the newest
+        patch.setattr(store.versions, "publish", stop)  # the part is written, but nothing names it
+        with pytest.raises(KeyboardInterrupt):
+            store.merge(obs)
+    assert _current(CellStore(spark, folder).read()) == before
+    CellStore(spark, folder).merge(obs)
+    assert _current(CellStore(spark, folder).read()) == want
+
+
+def test_many_small_batches_rewrite_few_cells(spark, folder, monkeypatch):
+    """Made-up batches of one cell each, every fifth one a revision of an earlier cell."""
+    monkeypatch.setattr(merge, "FOLD", 3)
+    written = []
+    add = CellStore._add
+
+    def count(self, current):
+        part, rows = add(self, current)
+        written.append(rows)
+        return part, rows
+
+    monkeypatch.setattr(CellStore, "_add", count)
+    rows = [(i, "GDP", f"E{i if i % 5 else i // 2:02d}", "2019", float(i), None, ts(i // 2, i % 2)) for i in range(50)]
+    store = CellStore(spark, folder)
+    for i, row in enumerate(rows):
+        store.upsert(cells.annual_rows(_obs(spark, [row])), epoch=i)
+    assert _current(store.read()) == _current(cells.current_cells(cells.annual_rows(_obs(spark, rows))))
+    assert sum(written) <= len(rows) * (2 + math.log(len(rows), 3))
+    parts = store.versions.latest()["parts"]
+    assert len(parts) <= 3 * math.log(len(rows), 3)
+    assert set(parts) == {name for name in os.listdir(store.cells_path) if not name.startswith("_")}
+
+
+def test_change_feed_tells_old_from_new(spark, folder):
+    store = CellStore(spark, folder)
+    store.upsert(cells.annual_rows(_obs(spark, [(1, "GDP", e, "2019", v, None, ts(5)) for e, v in (("AAA", 1.0), ("BBB", None), ("CCC", 3.0))])), 0)
+    late = [(2, "GDP", "AAA", "2019", None, None, ts(6)), (2, "GDP", "BBB", "2019", 2.0, None, ts(6)),
+            (2, "GDP", "CCC", "2019", 9.0, None, ts(1)), (2, "GDP", "DDD", "2019", 4.0, None, ts(1))]
+    rows = cells.annual_rows(_obs(spark, late))
+    merge_of_late = store.upsert(rows, 1)
+    want = {("AAA", True, 1.0, None), ("BBB", True, None, 2.0), ("CCC", True, 3.0, 3.0), ("DDD", False, None, 4.0)}
+    for again in (merge_of_late, store.upsert(rows, 1)):
+        assert {(r["economy"], r["known"], r["old_value"], r["value"]) for r in store.changes(again).collect()} == want
 
 
 def test_every_row_meets_one_range_of_batches(spark):

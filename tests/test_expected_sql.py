@@ -10,7 +10,7 @@ from panelflow.plans import jobs, runs
 from panelflow.plans import expected_sql as ref
 from panelflow.streaming import jobs as stream_jobs
 
-TABLES = ["indicator_obs", "bop_extract", "donor_groups", "region_maps", "region_sets", "overrides", "run_requests"]
+TABLES = ["indicator_obs", "bop_extract", "donor_groups", "region_maps", "region_sets", "overrides", "run_requests", "batch_arrivals"]
 
 
 def _job(name):

@@ -2,9 +2,14 @@
 
 import os
 
+import pytest
 from conftest import obs_rows, ts, write_tables
+from pyspark.sql import functions as F
 
 from panelflow.operators import cells
+from panelflow.plans.accounts import Accounts
+from panelflow.plans.running import RunningAccounts
+from panelflow.plans.tables import Tables
 from panelflow.sources.tables import BATCH_ARRIVALS, INDICATOR_OBS, table_path
 from panelflow.streaming import jobs as stream_jobs
 
@@ -46,6 +51,57 @@ def test_current_stream_with_restart_equals_batch(spark, folder, monkeypatch):
     assert quarantined.count() == 1
 
 
+def test_coverage_follows_revisions_over_restarts(spark, folder, monkeypatch):
+    stream_dir, deliveries = _arrivals(spark, folder)
+    pattern = os.path.join(stream_dir, "*")
+    monkeypatch.setattr(stream_jobs, "read_obs_stream", lambda s, d, max_files=None: s.readStream.schema(INDICATOR_OBS).parquet(pattern))
+    out, want = os.path.join(folder, "out"), [
+        {2015: (2, 2), 2016: (2, 1)}, {2015: (2, 2), 2016: (2, 0)}, {2015: (3, 3), 2016: (3, 1)}]
+    for i, counts in enumerate(want):
+        _deliver(spark, stream_dir, deliveries[i], i)
+        result = stream_jobs.coverage_stream(spark, folder, out=out)
+        assert {r["year"]: (r["cells"], r["reported"]) for r in result.collect()} == counts
+
+
+def test_streams_of_an_empty_table_give_no_rows(spark, folder):
+    write_tables(spark, folder)
+    for i, job in enumerate((stream_jobs.coverage_stream, stream_jobs.fetch_day_counts, stream_jobs.obs_current_stream)):
+        assert job(spark, folder, out=os.path.join(folder, str(i))).count() == 0
+
+
+def test_running_accounts_follow_each_batch(spark, data_root, folder, monkeypatch):
+    """Downloads in four parts: most of them, a few economies' rest, made-up revisions with negative and empty
+    figures, and a year that moves every position of one indicator."""
+    root = os.path.join(data_root, "sf0.001")
+    annual = cells.annual_rows(Tables(spark, root).obs)
+    held = F.crc32(F.col("economy").cast("binary")) % 5 == 0
+    late = held & (F.col("year") >= 2010)
+    row = annual.filter(held & F.col("value").isNotNull() & (F.col("year") == 2019))
+    change = F.when(F.crc32(F.concat("economy", "indicator").cast("binary")) % 3 == 0, F.lit(None)).otherwise(-F.col("value") / 3)
+    revised = row.withColumn("value", change).withColumn("fetched_at", F.col("fetched_at") + F.expr("interval 900 days"))
+    moved = annual.filter("indicator = 'DC.ODA.TOTL.CD' and year = 2019").withColumn("year", F.lit(1901))
+    filled = []
+    fill = RunningAccounts._economies
+
+    def count(self, own, fixed, axes):
+        filled.append(fixed.count())
+        return fill(self, own, fixed, axes)
+
+    monkeypatch.setattr(RunningAccounts, "_economies", count)
+    running = RunningAccounts(spark, root, folder, 2019, "v12")
+    seen = annual.limit(0)
+    for epoch, part in enumerate((annual.filter(~late), annual.filter(late), revised, moved)):
+        running.update(part, epoch)
+        running.update(part, epoch)  # a replay
+        seen = seen.union(part.select(*annual.columns))
+        want = Accounts(Tables(spark, root, current=cells.current_cells(seen)), [2019]).sheets(["v12"])
+        got = {(r["sheet"], r["region"]): r["value"] for r in spark.read.parquet(f"{folder}/sheets").collect()}
+        assert got == pytest.approx({(r["sheet"], r["region"]): r["value"] for r in want.collect()}, rel=1e-9, abs=1e-9)
+    every = running.fixed.count()
+    assert [n == every for n in filled] == [True, False, False, False, False, True]
+    assert max(filled[1:5]) < every / 2
+
+
 def test_coverage_and_day_counts(spark, folder):
     rows = obs_rows({"AAA": [1.0, None], "BBB": [None, None]}, "GDP", batch=1, fetched=ts(1, 23))
     rows += obs_rows({"AAA": [None, 2.0]}, "GDP", batch=2, fetched=ts(2, 1))
@@ -65,5 +121,5 @@ def test_late_batches_are_flagged(spark, folder):
     spark.createDataFrame(rows, INDICATOR_OBS).repartition(4, "batch_id").write.parquet(table_path(folder, "indicator_obs"))
     log = [(1, 1, ts(1, 1)), (2, 2, ts(20, 1)), (3, 3, ts(20, 9)), (4, 4, ts(21, 1)), (5, 1, ts(22)), (6, 9, ts(3))]
     spark.createDataFrame(log, BATCH_ARRIVALS).write.parquet(table_path(folder, "batch_arrivals"))
-    report = {r["batch_id"]: r["late"] for r in stream_jobs.late_batch_report(spark, folder).collect()}
-    assert report == {1: False, 2: False, 3: True, 4: False, 5: False}
+    report = {r["batch_id"]: (r["late"], r["lateness_hours"]) for r in stream_jobs.late_batch_report(spark, folder).collect()}
+    assert report == {1: (False, 0.0), 2: (False, 0.0), 3: (True, 240.0), 4: (False, 0.0), 5: (None, None)}
