@@ -6,6 +6,7 @@ late; the current value of a cell is that of its latest fetch.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -66,15 +67,16 @@ def current_cells(annual: DataFrame) -> DataFrame:
     return best.select(*CELL, "w.value", "w.fetched_at", "w.batch_id")
 
 
-def cells_as_of(annual: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each cell's current state and the one it had at ``cutoff``, from one pass over the rows.
+def cells_at(annual: DataFrame, moments: Mapping[str, datetime | None], known_at: str = "fetched_at") -> DataFrame:
+    """Each cell's current state at several moments, from one pass over the rows.
 
-    Columns: indicator, economy, year, ``now`` and ``then``, both with value, fetched_at and batch_id; ``then`` is
-    null if no row of the cell was fetched by the cutoff, which itself counts."""
+    A row counts from the time in ``known_at`` on, at that very moment too; None is after all rows. Columns:
+    indicator, economy, year and one struct per moment with value, fetched_at and batch_id, null where the cell had no row yet."""
     row = winner(F.col("value"))
-    return annual.groupBy(*CELL).agg(
-        F.max(row).alias("now"), F.max(F.when(F.col("fetched_at") <= F.lit(cutoff), row)).alias("then")
-    )
+    return annual.groupBy(*CELL).agg(*[
+        F.max(row if moment is None else F.when(F.col(known_at) <= F.lit(moment), row)).alias(name)
+        for name, moment in moments.items()
+    ])
 
 
 def _row_counts(obs: DataFrame) -> DataFrame:

@@ -13,18 +13,25 @@ partition and never replay the imputation.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow import config
 from panelflow.operators import checks as check_ops
 from panelflow.plans.accounts import FLOW_COLUMNS, Accounts, materialize
 from panelflow.plans.jobs import DEFAULT_VERSION, DEFAULT_YEAR, _imbalance, _out
 from panelflow.plans.tables import Tables
 from panelflow.session import scratch_path
-from panelflow.sources import results
+from panelflow.sources import releases, results
+from panelflow.sources import tables as src
 
 COMPLETED_SCHEMA = "version string, year int"
+#: Requests whose states of the data are taken from one scan of the downloads.
+REQUESTS_PER_SCAN = 16
+#: Requests that are answered side by side.
+RUNS_AT_ONCE = 4
 
 
 def completed_pairs(spark: SparkSession, root: str) -> set[tuple[str, int]]:
@@ -128,6 +135,48 @@ def flow_accounts_batch(spark: SparkSession, sf_dir: str, out: str | None = None
     return read_pairs(spark, root, ok)
 
 
+def accounts_releases(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Answer every run request with the accounts as the data stood when it was made.
+
+    Batches count from their first arrival on, those that the arrival log lacks from their rows' fetch times; manual
+    figures from their entry. Each served request is published as a release of its year and version, all six
+    sheets at once (see ``panelflow.sources.releases``). Requests that can't run then go to ``<out>/rejected`` with
+    their status. A rerun serves only requests without a release, so a stop loses at most those in work.
+
+    Columns: request_id, release, current, version, year, sheet, ord, region, value."""
+    t = Tables(spark, sf_dir)
+    root = _out(spark, out, "releases")
+    shelf = releases.Releases(spark, root)
+    served = shelf.request_ids()
+    requests = [r for r in t.run_requests.orderBy("requested_at", "request_id").collect() if r["request_id"] not in served]
+    arrived = src.read_batch_arrivals(spark, sf_dir).groupBy("batch_id").agg(F.min("arrived_at").alias("_arrived"))
+    rows = t.annual(config.RUN_INDICATORS).join(arrived, "batch_id", "left")
+    rows = rows.withColumn("known_at", F.coalesce("_arrived", "fetched_at"))
+    rejected = []
+
+    def answer(request, state):
+        """The written release, or why there is none."""
+        if request["version"] not in t.versions:
+            return "unknown_version"
+        if request["year"] not in state.run_years:
+            return "year_off_axis"
+        return shelf.write(request, materialize(Accounts(state, [request["year"]])).sheets([request["version"]]))
+
+    with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+        for at in range(0, len(requests), REQUESTS_PER_SCAN):
+            some = requests[at : at + REQUESTS_PER_SCAN]
+            moments = {f"r{i}": r["requested_at"].astimezone() for i, r in enumerate(some)}
+            states = t.at(moments, rows, "known_at").values()
+            for request, done in zip(some, pool.map(answer, some, states)):
+                if isinstance(done, dict):
+                    shelf.publish(done)
+                else:
+                    rejected.append((request["request_id"], request["year"], request["version"], done))
+    schema = "request_id long, year int, version string, status string"
+    spark.createDataFrame(rejected, schema).write.mode("overwrite").parquet(f"{root}/rejected")
+    return shelf.read()
+
+
 def result_write(
     spark: SparkSession,
     sf_dir: str,

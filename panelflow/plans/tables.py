@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
 
@@ -76,16 +77,17 @@ class Tables:
     def run_requests(self) -> DataFrame:
         return src.read_run_requests(self.spark, self.root)
 
-    def as_of(self, cutoff: datetime, indicators) -> tuple[Tables, Tables]:
-        """The inputs as they stand, and as they stood at ``cutoff``: downloads fetched and manual figures entered
-        later are left out. Both come from one scan of the downloads. Hand-kept sheets and the export are the same."""
-        both = cut_lineage(cells_ops.cells_as_of(self.annual(indicators), cutoff), "two-states")
-        states = [
-            both.filter(F.col(state).isNotNull()).select(*cells_ops.CELL, f"{state}.value", f"{state}.fetched_at", f"{state}.batch_id")
-            for state in ("now", "then")
-        ]
-        entered = self.overrides.filter(F.col("entered_at") <= F.lit(cutoff))
-        return Tables(self.spark, self.root, states[0]), Tables(self.spark, self.root, states[1], entered)
+    def at(self, moments: Mapping[str, datetime | None], annual: DataFrame, known_at: str = "fetched_at") -> dict[str, Tables]:
+        """The inputs as they stood at each moment: ``annual`` rows with a later time in ``known_at`` and manual
+        figures entered later are left out. None stands for now. All states come from one scan of the downloads.
+        Hand-kept sheets and the export are the same in all."""
+        cells = cut_lineage(cells_ops.cells_at(annual, moments, known_at), "cells-at-moments")
+        out = {}
+        for name, moment in moments.items():
+            own = cells.filter(F.col(name).isNotNull()).select(*cells_ops.CELL, *[f"{name}.{c}" for c in cells_ops.CURRENT_COLUMNS[3:]])
+            entered = None if moment is None else self.overrides.filter(F.col("entered_at") <= F.lit(moment))
+            out[name] = Tables(self.spark, self.root, own, entered)
+        return out
 
     # -- derived -------------------------------------------------------------------
     def annual(self, indicators=None) -> DataFrame:

@@ -68,3 +68,38 @@ def test_matches_expected_sql(spark, duck, name):
     assert len(mine) == len(theirs)
     for a, b in zip(sorted(mine, key=_key), sorted(theirs, key=_key)):
         assert all(_same(x, y) for x, y in zip(a, b)), (a, b)
+
+
+def test_releases_match_the_sql_of_each_state(spark, data_root, folder):
+    """Every release equals the accounts' SQL over the rows that were there when it was asked for."""
+    root = os.path.join(data_root, "sf0.001")
+    got = {}
+    for r in runs.accounts_releases(spark, root, out=folder).collect():
+        got.setdefault(r["request_id"], []).append(r)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW all_{t} AS SELECT * FROM '{root}/{t}.parquet'")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM all_{t}")
+    requests = con.execute("SELECT request_id, year, version, requested_at::VARCHAR FROM run_requests ORDER BY requested_at, request_id").fetchall()
+    rejected = {r["request_id"] for r in spark.read.parquet(f"{folder}/rejected").collect()}
+    assert {r[0] for r in requests} == rejected | set(got) and rejected and not rejected & set(got)
+    count = {}
+    for request, year, version, asked in requests:
+        if request not in got:
+            continue
+        con.execute(f"""CREATE OR REPLACE VIEW indicator_obs AS SELECT * FROM all_indicator_obs o
+            WHERE coalesce((SELECT min(arrived_at) FROM all_batch_arrivals a WHERE a.batch_id = o.batch_id), fetched_at)
+                  <= '{asked}'::TIMESTAMPTZ""")
+        con.execute(f"CREATE OR REPLACE VIEW overrides AS SELECT * FROM all_overrides WHERE entered_at <= '{asked}'::TIMESTAMPTZ")
+        statement = ref.FLOW_ACCOUNTS_SQL.replace("2019 AS year", f"{year} AS year").replace("'v12' AS version", f"'{version}' AS version")
+        want = {(sheet, region): (o, v) for _, _, sheet, o, region, v in con.execute(statement).fetchall()}
+        mine = {(r["sheet"], r["region"]): (r["ord"], r["value"]) for r in got[request]}
+        assert mine.keys() == want.keys()
+        assert all(mine[k][0] == want[k][0] and _same(mine[k][1], want[k][1]) for k in want), request
+        count[year, version] = count.get((year, version), 0) + 1
+        assert {r["release"] for r in got[request]} == {count[year, version]}
+    assert sum(rows[0]["current"] for rows in got.values()) == len(count)
+    before = runs.releases.Releases(spark, folder).versions.latest()
+    assert sorted(map(tuple, runs.accounts_releases(spark, root, out=folder).collect())) == sorted(tuple(r) for rows in got.values() for r in rows)
+    assert runs.releases.Releases(spark, folder).versions.latest() == before
