@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from panelflow.llm import text_blocks as tb
 from panelflow.llm.suffix_array import suffix_runs
+from panelflow.operators.common import in_order
 from panelflow.session import cut_lineage
 
 LENGTH = 100
@@ -75,15 +76,36 @@ def _parts(text: bytes, start: int, count: int, anchor: int, length: int, size:
         start = end
 
 
+def _told_apart(source: DataFrame) -> DataFrame:
+    """Give rows that share an id but not their text ids of their own, in the order of the old ones and then of the
+    texts' hashes. ``name`` keeps the old id."""
+    known = source.where("doc_id is not null")
+    if not known.groupBy("doc_id").count().where("count > 1").limit(1).count():
+        return source.withColumn("name", F.col("doc_id"))
+    look = F.xxhash64("text").alias("look")
+    places = in_order(known.select("doc_id", look).distinct(), ["doc_id", "look"], "texts-of-ids")
+    return (source.select("*", look).join(places, ["doc_id", "look"], "left")
+            .select(F.col("position").alias("doc_id"), F.col("doc_id").alias("name"), "text"))
+
+
 def _packed(source: DataFrame) -> DataFrame:
-    """Texts compressed for the trip through a shuffle."""
+    """Texts compressed for the trip through a shuffle, with the other columns."""
+    names = [c for c in source.columns if c != "text"]
+
     def run(batches):
         for block in tb.blocks(batches):
-            yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id"), pa.array([zlib.compress(t, 1) for t in block.texts()], pa.binary())],
-                names=["doc_id", "packed"])
+            packed = pa.array([zlib.compress(t, 1) for t in block.texts()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(block.rows.column(c) for c in names), packed], names=[*names, "packed"])
 
-    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, packed binary")
+    return source.mapInArrow(run, ", ".join(f"{c} bigint" for c in names) + ", packed binary")
+
+
+def _later_copies(*columns: np.ndarray) -> np.ndarray:
+    """Which rows have an earlier one with the same first two columns, by the order of the others."""
+    order = np.lexsort(columns[::-1])
+    late = np.zeros(len(order), bool)
+    late[order[1:]] = np.logical_and(*(c[order[1:]] == c[order[:-1]] for c in columns[:2]))
+    return late
 
 
 def _shared_stretches(doc: np.ndarray, start: np.ndarray, pieces: list[bytes], length: int):
@@ -114,29 +136,34 @@ def _shared_stretches(doc: np.ndarray, start: np.ndarray, pieces: list[bytes], l
     return own[heads], place[heads], place[tails] - place[heads] + 1
 
 
-def repeated_stretches(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id",
-                       text_column: str = "text") -> DataFrame:
+def repeated_stretches(source: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where stretches of ``length`` bytes begin that an earlier place also holds: ``doc_id``, ``start``
-    (byte) and ``count`` (of consecutive starts). Earlier means a smaller id, or the same text further
-    left. Ids are integers; rows that share an id count as one text."""
-    source = tb.text_column(docs, id_column, text_column).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    (byte) and ``count`` (of consecutive starts). Earlier means a smaller id, or the same text further left.
+
+    ``source`` has integer ``doc_id``, one text for each, and ``text``. Rows without an id take no part."""
+    source = source.select("doc_id", "text")
     width = min(ANCHOR_BYTES, length)
     part = min(PART, length - width + 1)
 
     def cut(batches):
         for block in tb.blocks(batches, size=BLOCK_BYTES):
             begin, count, anchor, text, key, content = _fragments(block, length, width)
-            ids = block.rows.column("doc_id").take(pa.array(text))
+            key, content = (x.astype(np.uint64) for x in (key, content))
+            ids = block.rows.column("doc_id").to_numpy()[text]
+            place = ((begin - block.starts[text]) * 128 + count) * 128 + anchor - begin
+            # What has an earlier copy in its own block needs no other one, so it goes to a key of its own.
+            copy = _later_copies(key, content, ids, place)
+            key[copy] = tb.mixed((ids[copy].astype(np.uint64) * np.uint64(tb.MULTIPLIER)) ^ place[copy].astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.astype(np.uint64).view(np.int64)), pa.array(content.astype(np.uint64).view(np.int64)), ids,
-                 pa.array(((begin - block.starts[text]) * 128 + count) * 128 + anchor - begin)], names=["key", "content", "doc_id", "place"])
+                [pa.array(c) for c in (key.view(np.int64), content.view(np.int64), ids, place, copy)],
+                names=["key", "content", "doc_id", "place", "copy"])
 
     if length - width + 1 > 127:
         raise ValueError("length may exceed the anchor's by 126 bytes at most")
     place = F.struct("doc_id", "place")
     alike = Window.partitionBy("key", "content").orderBy("doc_id", "place")
-    filed = (source.where("doc_id is not null").mapInArrow(cut, "key bigint, content bigint, doc_id bigint, place bigint")
-             .withColumn("copy", F.first(place).over(alike) != place)
+    filed = (source.where("doc_id is not null").mapInArrow(cut, "key bigint, content bigint, doc_id bigint, place bigint, copy boolean")
+             .withColumn("copy", F.col("copy") | (F.first(place).over(alike) != place))
              .withColumn("differs", F.min("content").over(Window.partitionBy("key"))
                          != F.max("content").over(Window.partitionBy("key")))
              .where("copy or differs").select("key", "doc_id", "place", "copy"))
@@ -231,15 +258,18 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, id_column: str = "
     return copies.union(found.where("piece is null").drop("piece")).union(late)
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every text without the bytes that lie in a repeated stretch: ``doc_id``, ``kept`` (binary, since a cut
-    may fall inside a character), ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes).
+def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text",
+                   whole_characters: bool = False) -> DataFrame:
+    """Every text without the bytes that lie in a repeated stretch: ``doc_id``, ``kept`` (binary), ``n_bytes``,
+    ``n_removed`` and ``n_spans`` (runs of removed bytes).
 
-    Stretches are judged on the input, not on what is left of it. Null texts are empty, and rows with a
-    null id lose nothing."""
+    Stretches are judged on the input, not on what is left of it. A cut may fall inside a character; with
+    ``whole_characters`` the rest of it goes too, so that ``kept`` is text. Null texts are empty, and rows with a
+    null id lose nothing. Ids are integers. Rows that share an id are judged one by one, in the order of their
+    texts' hashes; but equal rows count as one text, so neither loses what only the other one repeats."""
     source = tb.text_column(docs, id_column, text_column).withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    repeats = (repeated_stretches(docs, length, id_column, text_column).groupBy("doc_id")
-               .agg(F.collect_list(F.struct("start", "count")).alias("own")))
+    source = _told_apart(source)
+    repeats = repeated_stretches(source, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("own"))
 
     def cut(batches):
         for batch in batches:
@@ -254,11 +284,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
                         np.add.at(edge, start, 1)
                         np.add.at(edge, start + own.values.field("count").to_numpy() + length - 1, -1)
                     gone = np.cumsum(edge)[:-1] > 0
+                    if whole_characters and gone.any():
+                        character = np.cumsum(text & 0xC0 != 0x80)
+                        gone = (np.bincount(character[gone], minlength=character[-1] + 1) > 0)[character]
                     spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
                     kept.append(text[~gone].tobytes())
                     counts.append((len(text), int(gone.sum()), spans))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in zip(*counts))],
+                    [part.column("name"), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in zip(*counts))],
                     names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     return (_packed(source).join(repeats, "doc_id", "left")

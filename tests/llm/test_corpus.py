@@ -60,6 +60,28 @@ def test_repeats_match_a_plain_search(spark, monkeypatch, crowded):
     assert repeated_text.remove_repeats(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    """Made-up rows: two texts of one id that share a passage, an equal row twice, and one without an id."""
+    rnd = random.Random(8)
+    a, b, c = ("".join(rnd.choice("abcdef ") for _ in range(n)) for n in (150, 400, 120))
+    rows = [(1, a + b), (1, c + a), (2, b), (2, b), (None, b), (3, c)]
+    got = collections.Counter((r["doc_id"], r["n_bytes"], r["n_removed"]) for r in repeated_text.remove_repeats(
+        spark.createDataFrame(rows, "doc_id int, text string").repartition(3)).collect())
+    first = {(1, 550, 150): 1, (1, 270, 0): 1}
+    second = {(1, 550, 0): 1, (1, 270, 150): 1}
+    assert got in [collections.Counter({**x, (2, 400, 400): 2, (None, 400, 0): 1, (3, 120, 120): 1}) for x in (first, second)]
+
+
+def test_cuts_take_whole_characters_when_asked(spark):
+    shared = "".join(chr(0x4E00 + i * 7) for i in range(40))
+    # The last characters of the passage differ in their last byte only.
+    docs = documents(spark, [shared[:-1] + "\u4e01", "\ufffd x" + shared[:-1] + "\u4e02 \ufffd"])
+    plain, whole = ({r["doc_id"]: bytes(r["kept"]) for r in repeated_text.remove_repeats(docs, whole_characters=w).collect()} for w in (False, True))
+    assert plain[1] == "\ufffd x".encode() + "\u4e02".encode()[2:] + " \ufffd".encode()
+    assert whole[1].decode() == "\ufffd x \ufffd"
+    assert whole[0] == plain[0]
+
+
 def test_few_pieces_are_sorted_together_however_common_a_passage(spark, monkeypatch):
     whole = repeated_text._shared_stretches
 
