@@ -26,18 +26,20 @@ def reject_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _only(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Where rows repeat an id, those with the same text count as one; the others stay apart."""
+    kept = _only(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut stretches of 100 bytes or more that an earlier document holds; drop what is left empty.
 
-    Bytes of a character that a cut divides go too. Documents with a null id stay as they are."""
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    cut = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text)
-    kept = (repeated_text.remove_repeats(docs.where("doc_id is not null"))
-            .where("n_removed < n_bytes or n_bytes = 0").select("doc_id", cut.alias("text")))
+    A character that a cut divides goes too. Documents with a null id stay as they are."""
+    kept = (repeated_text.remove_repeats(docs.where("doc_id is not null"), whole_characters=True)
+            .where("n_removed < n_bytes or n_bytes = 0").select("doc_id", F.col("kept").cast("string").alias("text")))
     rest = docs.where("doc_id is not null").drop("text", "n_chars").dropDuplicates(["doc_id"])
     joined = kept.join(rest, "doc_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return joined.select(docs.columns).union(docs.where("doc_id is null"))
