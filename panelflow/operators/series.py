@@ -60,6 +60,8 @@ def interpolate(
     axis; only the generated rows are restricted, before they are produced.
     """
     keys = list(series_keys)
+    if partition_by:  # before the axis is attached, which the rows need not carry through the shuffle
+        cells = cells.repartition(*partition_by)
     if isinstance(axis, DataFrame):
         axis_keys = [c for c in axis.columns if c != "axis"]
         df = cells.join(F.broadcast(axis), axis_keys)
@@ -67,8 +69,6 @@ def interpolate(
         years = sorted(set(int(y) for y in axis))
         df = cells.withColumn("axis", F.array(*[F.lit(y) for y in years]).cast("array<int>"))
     df = df.withColumn("_pos", F.array_position("axis", F.col(year_col)).cast("int")).filter(F.col("_pos") > 0)
-    if partition_by:
-        df = df.repartition(*partition_by)
 
     asc = Window.partitionBy(*keys).orderBy("_pos")
     desc = Window.partitionBy(*keys).orderBy(F.desc("_pos"))
@@ -141,14 +141,6 @@ def drop_empty_series(panel: DataFrame, series_keys: Sequence[str], value_col: s
     return panel.withColumn("_n", F.count(value_col).over(w)).filter(F.col("_n") > 0).drop("_n")
 
 
-def select_years(panel: DataFrame, years: Iterable[int], year_col: str = "year") -> DataFrame:
-    return panel.filter(F.col(year_col).isin(sorted(set(int(y) for y in years))))
-
-
-def years_from(panel: DataFrame, from_year: int, year_col: str = "year") -> DataFrame:
-    return panel.filter(F.col(year_col) >= int(from_year))
-
-
 def long_to_wide(
     panel: DataFrame, keys: Sequence[str], years: Sequence[int], prefix: str = "y", value_col: str = "value"
 ) -> DataFrame:

@@ -112,7 +112,7 @@ def indicator_years(
     every listed year are dropped. A year off the indicator's axis raises ValueError."""
     t = Tables(spark, sf_dir)
     wanted = ser_ops.check_years_on_axis(years, t.axis_for(indicator), indicator)
-    panel = ser_ops.select_years(t.panel([indicator]), wanted)
+    panel = t.panel([indicator], years=wanted)
     return ser_ops.drop_empty_series(panel, ["indicator", "economy"]).select(*CELL, "value")
 
 
@@ -121,14 +121,14 @@ def indicator_since(
 ) -> DataFrame:
     """One indicator for every axis year from ``from_year`` on; empty economies dropped."""
     t = Tables(spark, sf_dir)
-    panel = ser_ops.years_from(t.panel([indicator]), from_year)
+    panel = t.panel([indicator], years=[y for y in t.axis_for(indicator) if y >= int(from_year)])
     return ser_ops.drop_empty_series(panel, ["indicator", "economy"]).select(*CELL, "value")
 
 
 def drop_empty_series(spark: SparkSession, sf_dir: str, years=DEFAULT_YEARS) -> DataFrame:
     """Every indicator at listed years, without series that are null in all of them."""
     t = Tables(spark, sf_dir)
-    panel = ser_ops.select_years(t.panel(), years)
+    panel = t.panel(years=years)
     return ser_ops.drop_empty_series(panel, ["indicator", "economy"]).select(*CELL, "value")
 
 
@@ -488,7 +488,7 @@ def region_rollup(
     t = Tables(spark, sf_dir)
     t.check_version(version)
     ser_ops.check_years_on_axis([year], t.axis_for(indicator), indicator)
-    values = t.panel([indicator]).filter(F.col("year") == int(year))
+    values = t.panel([indicator], years=[year])
     r = roll_ops.rollup(values, t.region_maps, t.region_sets, ["value"], [version], ["year"], [(int(year),)])
     return r.select("version", "ord", "region", "value")
 

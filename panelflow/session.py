@@ -37,10 +37,14 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     back, so lost executors and later steps never replay the plan behind it.
 
     Unlike an RDD checkpoint this computes the plan a single time and keeps the
-    columnar format, so later scans prune columns and push filters.
+    columnar format, so later scans prune columns and push filters. The table goes when
+    the application ends.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    context = df.sparkSession.sparkContext
+    table = context._jvm.org.apache.hadoop.fs.Path(path)
+    table.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(table)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
