@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.llm import text_blocks as tb
+from panelflow.operators.common import in_order
 from panelflow.session import cut_lineage
 
 BUCKETS = 10_000
@@ -188,24 +189,6 @@ def _gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
                      for s, t in zip(corpus.tolist(), target.tolist())], np.int64)
 
 
-def _ranked(rows: DataFrame, order: list, name: str) -> DataFrame:
-    """Add ``place``, from 1 on, in the given order over all rows.
-
-    The rows are sorted into a written table whose parts are in order; each part then starts to count where the
-    part before it ends."""
-    parts = max(rows.sparkSession.sparkContext.defaultParallelism, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    placed = cut_lineage(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                         .withColumn("_at", F.monotonically_increasing_id()), name)
-    part, before = F.shiftright("_at", 33), 0
-    starts = []
-    for row in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
-        starts.append((row["part"], before))
-        before += row["count"]
-    known = rows.sparkSession.createDataFrame(starts, "_part bigint, _before bigint")
-    at = F.col("_at").bitwiseAND((1 << 33) - 1) + F.col("_before") + 1
-    return placed.join(F.broadcast(known), part == F.col("_part")).withColumn("place", at).drop("_at", "_part", "_before")
-
-
 def draw(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: int = 20, seed: int = 42,
          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Weigh every document and draw ``percent`` of those with at least ``min_words`` words.
@@ -241,7 +224,8 @@ def draw(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: int =
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / F.lit(float(1 << 32))
     noise = F.floor(F.lit(-1000.0) * F.log(-F.log(uniform)))
     scored = weighed.withColumn("score", F.col("weight") + noise).withColumn("_able", F.col("n_words") >= min_words)
-    placed = _ranked(scored, [F.desc("_able"), F.desc("score"), F.col("doc_id")], "weighed-documents")
+    order = [F.desc("_able"), F.desc("score"), F.col("doc_id")]
+    placed = in_order(cut_lineage(scored, "weighed-documents"), order, "ranked-documents")
     number = placed.where("_able").count() * percent // 100
     return placed.select("doc_id", "n_words", "n_features", "weight", "score",
-                         F.when(F.col("_able") & (F.col("place") <= number), F.col("place")).alias("rank"))
+                         F.when(F.col("_able") & (F.col("position") <= number), F.col("position")).alias("rank"))
