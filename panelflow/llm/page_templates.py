@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -45,18 +46,53 @@ MIN_PAGES = 5
 MAX_BROADCAST_HOSTS = 20_000
 
 
+class Place(NamedTuple):
+    """An element on the way down a page: a hash of all steps to it, and what its texts are."""
+
+    token: int
+    inside: bool = False  # in an article
+    held: bool = False  # in an element that would be set apart, if there were no article in it
+    apart: bool = False
+
+    def below(self, tag: str, names: list[str]) -> Place:
+        token = _token(self.token, "/" + ".".join([tag, *names]))
+        inside, held = self.inside, self.held
+        if self.apart or tag in ("nav", "aside", "footer", "dialog") or tag == "header" and not inside:
+            return Place(token, apart=True)
+        if tag == "main":
+            inside, held = True, False
+        elif tag == "article":
+            inside = True
+        elif tag == "form" or tag != "body" and any(map(_names_apart, names)):
+            if inside:
+                return Place(token, apart=True)
+            held = True
+        return Place(token, inside, held)
+
+    @property
+    def kind(self) -> str:
+        """"article", "open" (no article around it), "apart" from the article, or "held": in an article inside an
+        element that would be set apart."""
+        if self.apart or self.held and not self.inside:
+            return "apart"
+        return "held" if self.held else "article" if self.inside else "open"
+
+
 class _Reader(HTMLParser):
     """Collects (place, text, characters inside links) for each block of a page, and (place, None, 0)
     where an element begins."""
 
-    def __init__(self):
+    def __init__(self, host: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []  # element and its place
+        self.open: list[tuple[str, Place]] = []  # element and the place around it
+        self.depth: Counter[str] = Counter()
         self.silent: list[str] = []
-        self.place = ""
-        self.links = self.linked = 0
+        self.place = Place(_token(0, host))
+        self.host = host
+        self.links: list[bool] = []  # open links, and whether each leads to another site
+        self.linked = 0
         self.text: list[str] = []
-        self.blocks: list[tuple[str, str | None, int]] = []
+        self.blocks: list[tuple[Place, str | None, int]] = []
 
     def end_block(self) -> None:
         if self.text:
@@ -72,7 +108,8 @@ class _Reader(HTMLParser):
             self.end_block()
             self.silent.append(tag)
         elif tag == "a":
-            self.links += 1
+            target = re.match(r"(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", dict(attrs).get("href") or "", re.I)
+            self.links.append(target is not None and target[1].lower() != self.host)
         elif tag == "br":
             self.text.append(" ")
         elif tag not in INLINE:
@@ -80,9 +117,9 @@ class _Reader(HTMLParser):
             if tag in PLACES and not self.silent:
                 names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
                 names = ("-".join(re.findall("[a-z]+", name)) for name in names.split())
-                names = ".".join(sorted(set(filter(None, names))))
                 self.open.append((tag, self.place))
-                self.place = f"{self.place}/{tag}" + (f".{names}" if names else "")
+                self.depth[tag] += 1
+                self.place = self.place.below(tag, sorted(set(filter(None, names))))
                 self.blocks.append((self.place, None, 0))
         elif tag in VOID:
             return
@@ -98,12 +135,13 @@ class _Reader(HTMLParser):
                 while self.silent.pop() != tag:
                     pass
         elif tag == "a":
-            self.links = max(0, self.links - 1)
+            del self.links[-1:]
         elif tag not in INLINE:
             self.end_block()
-            if tag in PLACES and any(name == tag for name, _ in self.open):
+            if self.depth[tag]:
                 while True:
                     name, self.place = self.open.pop()
+                    self.depth[name] -= 1
                     if name == tag:
                         break
 
@@ -112,14 +150,15 @@ class _Reader(HTMLParser):
             self.silent = []
         if not self.silent:
             self.text.append(data)
-            if self.links:
+            # Inside an article, links to other sites are what it refers to, not a menu.
+            if self.links and not (self.links[-1] and self.place.kind == "article"):
                 self.linked += len(data.strip())
 
 
-def page_blocks(html: str) -> list[tuple[str, str | None, int]]:
+def page_blocks(html: str, host: str = "") -> list[tuple[Place, str | None, int]]:
     """Blocks of text in page order: place, text with single spaces, characters inside links. The start of
     an element is a block without text."""
-    reader = _Reader()
+    reader = _Reader(host)
     reader.feed(html)
     reader.close()
     reader.end_block()
@@ -131,32 +170,11 @@ def _names_apart(name: str) -> bool:
     return not APART.isdisjoint(words) and words <= APART | HOLDERS
 
 
-def _kind(place: str) -> str:
-    """What a place's texts are: "article", "open" (no article around them), "apart" from the article, or
-    "held": in an article inside an element that would be set apart."""
-    inside = held = False
-    for step in place.split("/")[1:]:
-        tag, *names = step.split(".")
-        if tag in ("nav", "aside", "footer", "dialog") or tag == "header" and not inside:
-            return "apart"
-        if tag == "main":
-            inside, held = True, False
-        elif tag == "article":
-            inside = True
-        elif tag == "form" or tag != "body" and any(map(_names_apart, names)):
-            if inside:
-                return "apart"
-            held = True
-    if held:
-        return "held" if inside else "apart"
-    return "article" if inside else "open"
-
-
-def _held_kind(blocks: list[tuple[str, str | None, int]], kinds: dict[str, str]) -> str:
+def _held_kind(blocks: list[tuple[Place, str | None, int]]) -> str:
     """Whether a page's held articles are its article: if no other has text and they outweigh the open texts."""
     size = Counter()
     for place, text, linked in blocks:
-        size[kinds[place]] += len(text or "") - linked
+        size[place.kind] += len(text or "") - linked
     return "article" if not size["article"] and size["held"] > size["open"] else "apart"
 
 
@@ -164,8 +182,8 @@ def _signed(value: int) -> int:
     return (value + (1 << 63)) % (1 << 64) - (1 << 63)
 
 
-def _token(host: str, place: str, text: str | None) -> int:
-    return _signed(xxhash.xxh64_intdigest("\0".join([host, place] if text is None else [host, place, text]).encode("utf-8", "replace")))
+def _token(place: int, text: str) -> int:
+    return _signed(xxhash.xxh64_intdigest(f"{place}\0{text}".encode("utf-8", "replace")))
 
 
 BLOCKS = ["tokens", "places", "kinds", "texts", "linked"]
@@ -181,25 +199,18 @@ def _read(pages: DataFrame) -> DataFrame:
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int32()]
 
     def run(batches):
-        kinds: dict[str, str] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 looks, columns = [], [[] for _ in BLOCKS]
                 for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                    rows, places = [], {}
-                    found = page_blocks(html or "")
-                    for place, _, _ in found:
-                        if place not in kinds:
-                            kinds[place] = _kind(place)
-                        if place not in places:
-                            places[place] = _token(host, place, None)
-                    held = _held_kind(found, kinds)
+                    rows = []
+                    found = page_blocks(html or "", host)
+                    held = _held_kind(found)
                     for place, text, linked in found:
-                        kind = held if kinds[place] == "held" else kinds[place]
+                        kind = held if place.kind == "held" else place.kind
                         if text is None or kind != "apart":
-                            token = places[place] if text is None else _token(host, place, text)
-                            rows.append((token, places[place], kind, text, linked))
+                            rows.append((place.token if text is None else _token(place.token, text), place.token, kind, text, linked))
                     for column, values in zip(columns, zip(*rows) if rows else [()] * len(BLOCKS)):
                         column.append(values)
                     looks.append(_signed(xxhash.xxh64_intdigest(repr((host, columns[0][-1])))))
@@ -318,7 +329,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the blocks of each page's main text, one per line.
 
     ``pages`` has ``page_id``, ``url`` and ``html``. The content slots of the host's template count: those
-    inside the article where a page marks it, elsewhere all. An article made of links alone keeps them.
+    inside the article where a page marks it, elsewhere all. An article made of links alone keeps them, and so do
+    its lists of links to other sites, such as references.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out.
     Null and empty pages, and pages without main text, have an empty text."""
     read = cut_lineage(_read(pages), "page-blocks")

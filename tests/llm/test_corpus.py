@@ -4,6 +4,7 @@ import collections
 import math
 import random
 import re
+import tracemalloc
 import zipfile
 
 import numpy as np
@@ -223,6 +224,22 @@ def test_site_texts_inside_articles_belong_to_the_template(spark):
     assert got == {i: f"Story {i}\nBody {i}" if i < 10 else "The same page" for i, _, _ in rows}
 
 
+def test_references_stay_and_links_within_the_site_go(spark):
+    page = ("<body><article><p>Story {0} told at length</p><ol><li><a href='https://c.example/{0}'>Source {0}</a></ol>"
+            "<ul><li><a href='http://a.example/{1}'>Story {1}</a></ul></article></body>")
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(i, i + 1)) for i in range(8)], "page_id int, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_templates.main_text(pages).collect()}
+    assert got == {i: f"Story {i} told at length\nSource {i}" for i in range(8)}
+
+
+def test_deep_pages_take_little_memory():
+    tracemalloc.start()
+    blocks = page_templates.page_blocks("<div class=x>" * 40_000 + "end")
+    assert len(blocks) == 40_001
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
 def test_articles_survive_what_stands_around_them(spark):
     story = "<article><p>The story</p><div class='comments-area'>Nice!</div></article>"
     cases = {
