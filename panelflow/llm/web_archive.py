@@ -148,14 +148,14 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     ``pages`` has the integer ``page_id``, ``url`` and ``html``; null html is an empty payload. Of
     pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the largest id
-    holds the payload and the others refer to it. A task that runs again writes new files; only
+    holds the payload and the others refer to it. Rows that repeat an id have a record each. A task that runs again writes new files; only
     those listed in the result count."""
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    source = pages.select("page_id", F.col("url").cast("string"), html.alias("html"))
-    payload = source.select("page_id", F.sha1(F.encode("html", "utf-8")).alias("sha"), F.octet_length("html").alias("size"))
+    source = pages.select("page_id", F.col("url").cast("string"), html.alias("html"), F.sha1(F.encode(html, "utf-8")).alias("sha"))
+    payload = source.select("page_id", "sha", F.octet_length("html").alias("size"))
     shared = (payload.where(F.col("size") >= min_revisit_bytes).groupBy("sha")
               .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1"))
-    revisits = payload.join(shared, "sha").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = payload.join(shared, "sha").where("page_id < refers_to").select("page_id", "sha", "refers_to").distinct()
 
     def write(batches):
         package = None
@@ -170,7 +170,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
         if package:
             yield pa.RecordBatch.from_pylist([dict(zip(("package", "records"), package.close()))])
 
-    marked = source.join(revisits, "page_id", "left")
+    marked = source.join(revisits, ["page_id", "sha"], "left")
     return cut_lineage(marked.mapInArrow(write, "package string, records bigint"), "archive-packages")
 
 

@@ -224,6 +224,14 @@ def test_site_texts_inside_articles_belong_to_the_template(spark):
     assert got == {i: f"Story {i}\nBody {i}" if i < 10 else "The same page" for i, _, _ in rows}
 
 
+def test_pages_that_share_an_id_keep_their_own_payload(spark):
+    rows = [(1, "u", "same"), (1, "u", "other"), (2, "v", "same")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    packages = web_archive.write_archives(pages, web_archive.archive_folder(pages))
+    got = {(r["page_id"], r["refers_to"], r["payload"] and bytes(r["payload"])) for r in web_archive.read_archives(packages).collect()}
+    assert got == {(1, 2, None), (1, None, b"other"), (2, None, b"same")}
+
+
 def test_references_stay_and_links_within_the_site_go(spark):
     page = ("<body><article><p>Story {0} told at length</p><ol><li><a href='https://c.example/{0}'>Source {0}</a></ol>"
             "<ul><li><a href='http://a.example/{1}'>Story {1}</a></ul></article></body>")
