@@ -194,6 +194,7 @@ def repeated_stretches(source: DataFrame, length: int = LENGTH) -> DataFrame:
 
     first = filed.where("not copy")
     crowds = first.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.lit(1).cast("bigint").alias("crowded"))
+    crowds = cut_lineage(crowds, "crowded-keys")  # few; joined without moving the fragments by key
     first = first.join(crowds, "key", "left").fillna(0, ["crowded"])
     wanted = first.groupBy("doc_id").agg(F.collect_list(F.struct("place", "key", "crowded")).alias("own"))
     pieces = (_packed(source).join(wanted, "doc_id")
