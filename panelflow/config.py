@@ -24,6 +24,11 @@ INDICATOR_FLOWS = {
     "aid": ("DC.ODA.TOTL.CD", "DT.ODA.ODAT.CD"),
 }
 BOP_FLOWS = {"comp": COMPENSATION_ITEM}
+# Items of the export that add up to the same flow as an indicator pair.
+EXPORT_ITEMS = {
+    "pi": (COMPENSATION_ITEM, "Investment income"),
+    "rem": (COMPENSATION_ITEM, "Personal transfers"),
+}
 FLOWS = ("comp", "pi", "rem", "aid")
 
 # Output sheets in workbook order: name -> (kind, flow or (minuend, subtrahend), side).

@@ -616,6 +616,52 @@ FROM k LEFT JOIN e USING (flow, side) LEFT JOIN u USING (flow, side)
 LEFT JOIN l USING (flow, side) LEFT JOIN rt USING (flow, side)
 """
 
+MANUAL_FIGURES_DUE_SQL = _with(_PANEL, _BOP, _RUN_YEARS, _accounts("SELECT year FROM ry")) + """,
+applied AS (
+  SELECT coalesce(i.indicator, e.indicator) AS indicator, coalesce(i.economy, e.economy) AS economy,
+         coalesce(i.year, e.year) AS year, CASE WHEN e.indicator IS NOT NULL THEN e.value ELSE i.value END AS value
+  FROM interp i FULL OUTER JOIN eff e USING (indicator, economy, year)
+),
+known AS (SELECT * FROM applied WHERE value IS NOT NULL),
+due AS (
+  SELECT r.year, g.economy,
+         CASE WHEN EXISTS (SELECT 1 FROM known k WHERE k.indicator = 'SP.POP.TOTL' AND k.economy = g.economy AND k.year = r.year)
+              THEN 'gdp' ELSE 'population' END AS missing
+  FROM grp g CROSS JOIN ry r
+  WHERE NOT EXISTS (SELECT 1 FROM gfill f WHERE f.economy = g.economy AND f.year = r.year AND f.gdp IS NOT NULL)
+)
+SELECT d.year, d.economy, d.missing,
+       max(k.year) FILTER (WHERE k.year < d.year) AS before_year, arg_max(k.value, k.year) FILTER (WHERE k.year < d.year) AS before_value,
+       min(k.year) FILTER (WHERE k.year > d.year) AS after_year, arg_min(k.value, k.year) FILTER (WHERE k.year > d.year) AS after_value
+FROM due d LEFT JOIN known k ON k.economy = d.economy
+  AND k.indicator = CASE d.missing WHEN 'gdp' THEN 'NY.GDP.MKTP.CD' ELSE 'SP.POP.TOTL' END
+GROUP BY d.year, d.economy, d.missing
+"""
+
+SOURCE_RECONCILIATION_SQL = _with(_PANEL, _BOP) + """,
+items AS (
+  SELECT economy, CASE side WHEN 'DB_T' THEN 'paid' ELSE 'rec' END AS side, indicator, year,
+         CASE WHEN count(DISTINCT series_code) = 1 THEN max(value) END AS value
+  FROM bop_long WHERE currency = 'USD' AND freq = 'A' AND side IN ('DB_T', 'CD_T') GROUP BY ALL
+),
+ex AS (
+  SELECT f.flow, a.side, a.economy, a.year, (a.value + b.value) * 1000000.0 AS extract
+  FROM (VALUES ('pi', 'Investment income'), ('rem', 'Personal transfers')) f(flow, item)
+  JOIN items a ON a.indicator = 'Compensation of employees'
+  JOIN items b ON b.indicator = f.item AND b.economy = a.economy AND b.side = a.side AND b.year = a.year
+  WHERE a.value + b.value IS NOT NULL
+),
+dl AS (
+  SELECT CASE WHEN indicator LIKE '%GSR.FCTY%' THEN 'pi' ELSE 'rem' END AS flow,
+         CASE WHEN indicator LIKE 'BM%' THEN 'paid' ELSE 'rec' END AS side, economy, year, value AS downloaded
+  FROM cur WHERE indicator IN ('BM.GSR.FCTY.CD', 'BX.GSR.FCTY.CD', 'BM.TRF.PWKR.CD.DT', 'BX.TRF.PWKR.CD.DT')
+    AND value IS NOT NULL AND year IN (SELECT year FROM bop_long)
+)
+SELECT flow, side, economy, year, downloaded, extract, downloaded - extract AS difference,
+       CASE WHEN downloaded = extract THEN 0.0 ELSE abs(downloaded - extract) / greatest(abs(downloaded), abs(extract)) END AS rel_difference
+FROM dl FULL OUTER JOIN ex USING (flow, side, economy, year)
+"""
+
 ACCOUNTS_TRACE_SQL = _PAIR_ACCOUNTS + """,
 uses AS (SELECT * FROM (VALUES ('rem', 'paid', 'RemPaid', 1), ('rem', 'rec', 'RemRec', 1), ('pi', 'paid', 'InvPaid', 1),
   ('pi', 'rec', 'InvRec', 1), ('comp', 'paid', 'InvPaid', -1), ('comp', 'rec', 'InvRec', -1), ('aid', 'paid', 'AidPaid', 1),
@@ -773,6 +819,8 @@ ALL = {
     "accounts_revision": ACCOUNTS_REVISION_SQL,
     "accounts_trace": ACCOUNTS_TRACE_SQL,
     "late_batch_report": LATE_BATCH_REPORT_SQL,
+    "manual_figures_due": MANUAL_FIGURES_DUE_SQL,
+    "source_reconciliation": SOURCE_RECONCILIATION_SQL,
     "flow_accounts": FLOW_ACCOUNTS_SQL,
     "flow_accounts_refresh": FLOW_ACCOUNTS_SQL,
     "flow_accounts_all": FLOW_ACCOUNTS_ALL_SQL,

@@ -297,6 +297,69 @@ def gdp_fill_all_years(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _gdp_rows(materialize(Accounts(t, years, with_flows=False)))
 
 
+def manual_figures_due(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What to enter by hand: for every run year, the grouped economies that have no GDP even after imputation.
+
+    ``missing`` says whether the population is unknown or, if it is known, the GDP; ``before_*`` and ``after_*`` give
+    the nearest known figure of it on either side, manual ones included. Columns: year, economy, missing,
+    before_year, before_value, after_year, after_value."""
+    t = Tables(spark, sf_dir)
+    weights = {"population": config.POPULATION, "gdp": config.GDP}
+    cells = ovr_ops.apply_overrides(t.panel(list(weights.values())), ovr_ops.effective_overrides(t.overrides))
+    known = cells.filter(F.col("value").isNotNull() & F.col("indicator").isin(list(weights.values())))
+    known = cut_lineage(known.select(*CELL, "value"), "known-weights")
+    filled = materialize(Accounts(t, t.run_years, with_flows=False)).gdp_filled.filter(F.col("gdp").isNotNull())
+    years = F.array(*[F.lit(y) for y in t.run_years]).cast("array<int>")
+    due = imp_ops.peer_groups(t.donor_groups).select("economy", F.explode(years).alias("year"))
+    due = due.join(filled.select("economy", "year"), ["economy", "year"], "left_anti")
+    people = known.filter(F.col("indicator") == config.POPULATION).select("economy", "year", F.lit("gdp").alias("missing"))
+    due = due.join(people, ["economy", "year"], "left").fillna("population", ["missing"])
+    names = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
+    rows = known.select(*CELL, F.struct("year", "value").alias("_known")).unionByName(
+        due.select(names[F.col("missing")].alias("indicator"), "economy", "year", "missing"), allowMissingColumns=True)
+    series = Window.partitionBy("indicator", "economy")
+    before, after = (
+        F.last("_known", ignorenulls=True).over(series.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        for order in (F.asc("year"), F.desc("year"))
+    )
+    found = rows.select("year", "economy", "missing", before.alias("_b"), after.alias("_a")).filter(F.col("missing").isNotNull())
+    return found.select(
+        "year", "economy", "missing", F.col("_b.year").alias("before_year"), F.col("_b.value").alias("before_value"),
+        F.col("_a.year").alias("after_year"), F.col("_a.value").alias("after_value"))
+
+
+def source_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the downloads and the balance-of-payments export report for the same cross-border income, in dollars.
+
+    Only reported figures, for the export's years. The export splits primary income and remittances in two items;
+    a sum needs both, and an item with several series for one economy and side counts as unknown. ``difference`` is
+    downloaded minus extract, ``rel_difference`` its size by the larger figure; null where only one source reports."""
+    t = Tables(spark, sf_dir)
+    sides = {config.SIDE_PAID: "paid", config.SIDE_REC: "rec"}
+    codes = [(code, flow, side) for flow in config.EXPORT_ITEMS for side, code in zip(("paid", "rec"), config.INDICATOR_FLOWS[flow])]
+    names = F.broadcast(spark.createDataFrame(codes, "indicator string, flow string, side string"))
+    keys = ["flow", "side", "economy", "year"]
+    cells = t.cells([c[0] for c in codes]).filter(F.col("value").isNotNull() & F.col("year").isin(t.bop_years))
+    downloaded = cells.join(names, "indicator").select(*keys, F.col("value").alias("downloaded"))
+    long = t.bop_long().filter(
+        (F.col("currency") == config.BOP_CURRENCY) & (F.col("freq") == config.BOP_FREQ) & F.col("side").isin(list(sides)))
+
+    def item(name):
+        own = F.col("indicator") == name
+        one = F.min(F.when(own, F.col("series_code"))) == F.max(F.when(own, F.col("series_code")))
+        return F.when(one, F.max(F.when(own, F.col("value"))))
+
+    sums = long.groupBy("economy", "side", "year").agg(*[
+        ((item(a) + item(b)) * config.MILLION).alias(flow) for flow, (a, b) in config.EXPORT_ITEMS.items()])
+    side = F.create_map(*[F.lit(x) for pair in sides.items() for x in pair])[F.col("side")]
+    extract = roll_ops.stack(sums.withColumn("side", side), ["side", "economy", "year"], [(f, f) for f in config.EXPORT_ITEMS], "flow", "extract")
+    both = downloaded.join(extract.filter(F.col("extract").isNotNull()), keys, "full")
+    difference = F.col("downloaded") - F.col("extract")
+    larger = F.greatest(F.abs("downloaded"), F.abs("extract"))
+    return both.select(*keys, "downloaded", "extract", difference.alias("difference"),
+                       F.when(difference == 0, F.lit(0.0)).otherwise(F.try_divide(F.abs(difference), larger)).alias("rel_difference"))
+
+
 def _run_accounts(spark: SparkSession, sf_dir: str, year: int) -> Accounts:
     t = Tables(spark, sf_dir)
     t.check_run_year(year)
