@@ -101,3 +101,37 @@ def version_crosswalk(region_maps: DataFrame, versions: Sequence[str]) -> DataFr
         F.array_sort(F.collect_set(F.when(F.col("version") == v, F.col("region")))).alias(v) for v in versions
     ]
     return region_maps.groupBy("economy").agg(*aggs)
+
+
+def propose_regions(region_maps: DataFrame, region_sets: DataFrame, versions: Sequence[str]) -> DataFrame:
+    """A region for every economy that a version's mapping leaves without a listed one.
+
+    Economies that share a listed region with it in another version vote for the listed regions they have in this
+    one, once for every such pair of regions. The region with most votes is proposed, ties going to the smallest
+    code; without a vote it is null. Economies without a listed region in any version have no row.
+    ``versions`` are those of ``region_sets``. Columns: version, economy, region, votes, share (of all votes cast).
+
+    Votes are first counted per pair of regions, of which there are few, so economies are never paired up.
+    """
+    homes = region_maps.select("version", "economy", "region").distinct().join(
+        region_sets.select("version", "region"), ["version", "region"], "left_semi"
+    )
+    here = homes.select("economy", F.col("version").alias("_other"), F.col("region").alias("_shared"))
+    moves = here.join(homes, "economy").filter("version != _other").groupBy("_other", "_shared", "version", "region").agg(
+        F.count(F.lit(1)).alias("votes")
+    )
+    every = F.array(*[F.lit(v) for v in versions]).cast("array<string>")
+    missing = homes.groupBy("economy").agg(F.collect_set("version").alias("_mapped")).select(
+        "economy", F.explode(F.array_except(every, "_mapped")).alias("version")
+    )
+    cast = (
+        missing.join(here, "economy").join(moves, ["_other", "_shared", "version"])
+        .groupBy("version", "economy", "region").agg(F.sum("votes").alias("votes"))
+    )
+    best = cast.groupBy("version", "economy").agg(
+        F.min(F.struct((-F.col("votes")).alias("minus"), "region")).alias("_best"), F.sum("votes").alias("_all")
+    )
+    votes = F.coalesce(-F.col("_best.minus"), F.lit(0))
+    return missing.join(best, ["version", "economy"], "left").select(
+        "version", "economy", F.col("_best.region").alias("region"), votes.alias("votes"), (votes / F.col("_all")).alias("share")
+    )

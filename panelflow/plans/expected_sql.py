@@ -815,7 +815,85 @@ hours AS (
 SELECT *, lateness_hours >= 24 AS late FROM hours
 """
 
+MAPPING_PROPOSAL_SQL = """
+WITH usable AS (SELECT DISTINCT version, economy, region FROM region_maps SEMI JOIN region_sets USING (version, region)),
+missing AS (
+  SELECT v.version, e.economy FROM (SELECT DISTINCT version FROM region_sets) v CROSS JOIN (SELECT DISTINCT economy FROM usable) e
+  ANTI JOIN usable u ON u.version = v.version AND u.economy = e.economy
+),
+votes AS (
+  SELECT m.version, m.economy, there.region, count(*) AS votes
+  FROM missing m
+  JOIN usable own ON own.economy = m.economy AND own.version <> m.version
+  JOIN usable alike ON alike.version = own.version AND alike.region = own.region AND alike.economy <> m.economy
+  JOIN usable there ON there.version = m.version AND there.economy = alike.economy
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, sum(votes) OVER (PARTITION BY version, economy) AS cast_votes,
+         row_number() OVER (PARTITION BY version, economy ORDER BY votes DESC, region) AS rn FROM votes
+)
+SELECT m.version, m.economy, r.region, coalesce(r.votes, 0) AS votes, r.votes / r.cast_votes AS share
+FROM missing m LEFT JOIN ranked r ON r.version = m.version AND r.economy = m.economy AND r.rn = 1
+"""
+
+#: Every flow is really run again without each economy's report.
+ACCOUNTS_SENSITIVITY_SQL = _with(_PANEL, _BOP, _accounts(_Y), _regions(_PAIR)) + """,
+hidden AS (SELECT flow, economy AS without, grp AS own_grp FROM pf WHERE paid IS NOT NULL OR rec IS NOT NULL),
+rerun AS (
+  SELECT h.without, p.flow, p.economy, p.grp, p.weight,
+         CASE WHEN p.economy <> h.without THEN p.paid END AS paid, CASE WHEN p.economy <> h.without THEN p.rec END AS rec
+  FROM hidden h JOIN pf p ON p.flow = h.flow
+),
+new_ratio AS (
+  SELECT without, flow, grp, sum(paid) / NULLIF(sum(weight), 0) AS rp, sum(rec) / NULLIF(sum(weight), 0) AS rr
+  FROM rerun WHERE paid IS NOT NULL AND rec IS NOT NULL GROUP BY ALL
+),
+refilled AS (
+  SELECT r.without, r.flow, r.economy, coalesce(r.paid, r.weight * n.rp) AS paid, coalesce(r.rec, r.weight * n.rr) AS rec
+  FROM rerun r LEFT JOIN new_ratio n ON n.without = r.without AND n.flow = r.flow AND n.grp = r.grp
+),
+new_total AS (
+  SELECT without, flow, coalesce(sum(paid), 0) AS tp, coalesce(sum(rec), 0) AS tr FROM refilled GROUP BY ALL
+),
+new_region AS (
+  SELECT without, flow, region, sum(greatest(paid * ((tp + tr) / 2 / NULLIF(tp, 0)), CASE WHEN tp <> 0 AND paid IS NOT NULL THEN 0 END)) AS paid,
+         sum(greatest(rec * ((tp + tr) / 2 / NULLIF(tr, 0)), CASE WHEN tr <> 0 AND rec IS NOT NULL THEN 0 END)) AS rec
+  FROM refilled JOIN new_total USING (without, flow) JOIN region_maps m USING (economy)
+  WHERE m.version = 'v12' GROUP BY ALL
+)
+SELECT h.flow, h.without AS economy, h.own_grp AS grp,
+       sum(abs(coalesce(n.paid, 0) / 1000000.0 - o.paid)) AS moved_paid, sum(abs(coalesce(n.rec, 0) / 1000000.0 - o.rec)) AS moved_rec
+FROM hidden h JOIN rolled o ON o.flow = h.flow
+LEFT JOIN new_region n ON n.without = h.without AND n.flow = h.flow AND n.region = o.region
+GROUP BY ALL
+"""
+
+#: The errors between which each median may lie, by rank. Not in ``ALL``, since the job's medians come from a sketch.
+FILL_BACKTEST_BOUNDS_SQL = _with(_PANEL) + """,
+k AS (
+  SELECT c.indicator, c.economy, a.pos, c.value FROM cur c JOIN axis a USING (indicator, year)
+  SEMI JOIN (SELECT economy FROM donor_groups WHERE grp IS NOT NULL) g USING (economy) WHERE c.value IS NOT NULL
+),
+tests AS (
+  SELECT b.indicator, 'carried' AS kind, b.pos - a.pos AS steps, a.value AS estimate, b.value AS hidden
+  FROM k a JOIN k b ON a.indicator = b.indicator AND a.economy = b.economy AND a.pos < b.pos
+  UNION ALL
+  SELECT indicator, 'interpolated', p1 - p0, (v1 - v0) / (p1 - p0) * (pos - p0) + v0, value FROM (
+    SELECT *, lag(pos) OVER w AS p0, lag(value) OVER w AS v0, lead(pos) OVER w AS p1, lead(value) OVER w AS v1
+    FROM k WINDOW w AS (PARTITION BY indicator, economy ORDER BY pos)) WHERE p0 IS NOT NULL AND p1 IS NOT NULL
+),
+errors AS (
+  SELECT indicator, kind, steps, list_sort(list(abs(estimate - hidden) / abs(hidden))) AS e FROM tests WHERE hidden <> 0 GROUP BY ALL
+)
+SELECT indicator, kind, steps, len(e) AS tested, e[CAST(ceil(0.49 * len(e)) AS INTEGER)] AS lowest,
+       e[CAST(ceil(0.51 * len(e)) AS INTEGER)] AS highest
+FROM errors
+"""
+
 ALL = {
+    "accounts_sensitivity": ACCOUNTS_SENSITIVITY_SQL,
+    "mapping_proposal": MAPPING_PROPOSAL_SQL,
     "accounts_revision": ACCOUNTS_REVISION_SQL,
     "accounts_trace": ACCOUNTS_TRACE_SQL,
     "late_batch_report": LATE_BATCH_REPORT_SQL,

@@ -22,6 +22,7 @@ from panelflow.operators import extract as bop_ops
 from panelflow.operators import impute as imp_ops
 from panelflow.operators import overrides as ovr_ops
 from panelflow.operators import rollup as roll_ops
+from panelflow.operators import sensitivity
 from panelflow.operators import series as ser_ops
 from panelflow.plans.accounts import FLOW_COLUMNS, PAIRS, SHEET_COLUMNS, Accounts, flows_by_side, flows_long, materialize
 from panelflow.plans.tables import Tables
@@ -159,6 +160,21 @@ def gap_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def fill_backtest(spark: SparkSession, sf_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """How wrong gap filling is by length of gap: known values are hidden and estimated as gaps are filled.
+
+    One row per indicator, ``kind`` ('interpolated' between two values, or 'carried' forward from an earlier one)
+    and ``steps`` (the distance on the year axis between the two values, or over which one was carried):
+    ``tested`` values and the ``median_error``, relative to the hidden value. The median comes from a mergeable
+    sketch, whose rank is off by at most 1 in ``accuracy``. Economies without a peer group, the aggregates, are left out."""
+    t = Tables(spark, sf_dir)
+    known = t.cells().filter(F.col("value").isNotNull()).join(imp_ops.peer_groups(t.donor_groups), "economy", "left_semi")
+    errors = ser_ops.hidden_value_errors(known, t.axis())
+    return errors.groupBy("indicator", "kind", "steps").agg(
+        F.count(F.lit(1)).alias("tested"), F.percentile_approx("error", 0.5, accuracy).alias("median_error")
+    )
+
+
 def _effective_overrides(t: Tables) -> DataFrame:
     return broadcast_if_small(ovr_ops.effective_overrides(t.overrides), 100_000)
 
@@ -736,6 +752,22 @@ def accounts_revision(
     return new.join(old, keys).select(*keys, "old_value", "new_value", (F.col("new_value") - F.col("old_value")).alias("change"))
 
 
+def accounts_sensitivity(
+    spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR, version: str = DEFAULT_VERSION
+) -> DataFrame:
+    """How far the regional accounts would move without each economy's own report of a flow.
+
+    One row per flow and economy that reports a side of it: ``moved_paid`` and ``moved_rec`` are the absolute changes
+    of all regions, in millions, if the economy were imputed from its peers instead. The figures with the
+    largest ones are worth verifying before publishing."""
+    acc = _pair_accounts(spark, sf_dir, year, version)
+    t = acc.tables
+    reports = flows_long(acc.flow_population.withColumnRenamed("gdp", "weight"), ["economy", "grp", "weight"])
+    buckets = 1 + t.donor_groups.count() // ECONOMIES_PER_BUCKET
+    return sensitivity.without_each(
+        reports, roll_ops.mapping_rows(t.region_maps, [version]), roll_ops.set_rows(t.region_sets, [version]), buckets)
+
+
 def version_totals(spark: SparkSession, sf_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """One year's world total of every sheet under every mapping version."""
     acc = _run_accounts(spark, sf_dir, year)
@@ -756,6 +788,12 @@ def mapping_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return check_ops.mapping_validation(t.region_maps, t.region_sets)
 
 
+def mapping_proposal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A region for every economy that a version's mapping misses, from where its neighbours in other versions went."""
+    t = Tables(spark, sf_dir)
+    return check_ops.propose_regions(t.region_maps, t.region_sets, t.versions)
+
+
 def region_set_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Listed regions nobody maps to, and mapped regions missing from the set."""
     t = Tables(spark, sf_dir)

@@ -70,6 +70,16 @@ def test_matches_expected_sql(spark, duck, name):
         assert all(_same(x, y) for x, y in zip(a, b)), (a, b)
 
 
+def test_fill_backtest_medians_have_the_right_rank(spark, duck):
+    con, root = duck
+    bounds = {r[:3]: r[3:] for r in con.execute(ref.FILL_BACKTEST_BOUNDS_SQL).fetchall()}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.fill_backtest(spark, root).collect()}
+    assert got.keys() == bounds.keys() and {kind for _, kind, _ in got} == {"interpolated", "carried"}
+    for key, (tested, median) in got.items():
+        n, lowest, highest = bounds[key]
+        assert tested == n and lowest * (1 - 1e-9) - 1e-12 <= median <= highest * (1 + 1e-9) + 1e-12, key
+
+
 def test_releases_match_the_sql_of_each_state(spark, data_root, folder):
     """Every release equals the accounts' SQL over the rows that were there when it was asked for."""
     root = os.path.join(data_root, "sf0.001")
