@@ -2,13 +2,16 @@
 
 The context-tree weighting method predicts each byte, bit by bit, from the bytes before it. Every
 context of up to ``DEPTH`` bytes has a Krichevsky-Trofimov estimate for each bit, and all depths are
-mixed by how well each would have coded the corpus. A context gets its own estimates if it
-precedes at least one in ``CONTEXTS`` bytes of the corpus, so no depth can have more than twice as many,
-however large the corpus; the rarer ones after the same shorter context share one estimate.
+mixed by how well each would have coded the corpus. A context that the corpus doesn't hold
+predicts as the longest part of it that does.
+
+The tree holds every context of the corpus, so it grows with it, and stays in Spark tables. Texts are dealt to blocks,
+and each block looks up its distinct byte strings at once. Only contexts of up to two bytes meet in one place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +22,14 @@ from pyspark.sql import functions as F
 from panelflow.llm import text_blocks as tb
 from panelflow.session import cut_lineage
 
-DEPTH = 7
-CONTEXTS = 1 << 15
-#: Nor does a context that fewer bytes of the corpus follow.
-MIN_FOLLOWERS = 24
+#: Longest context in bytes.
+DEPTH = 5
+#: Contexts that share their nearest three bytes are weighed in one task.
+ROOT = 3
+#: Bytes of text that look up their distinct grams together.
+BLOCK_BYTES = 16 << 20
+#: Grams that a task holds at a time, and the rest of the last root's.
+TOGETHER = 1 << 20
 #: The most frequent words, whose counts every task holds; those of all others are joined.
 COMMON_WORDS = 1 << 18
 END = 10
@@ -60,25 +67,6 @@ def _before(stream: np.ndarray, starts: np.ndarray, back: int) -> np.ndarray:
     return out
 
 
-@dataclass
-class Tree:
-    """Contexts as rows: row 1 is the empty one, ``child[row, byte]`` the context one byte longer, 0 if
-    there is none."""
-
-    child: np.ndarray
-    parent: np.ndarray
-    level: np.ndarray  # first row of each depth, and the end
-
-    def deepest(self, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Row of the longest context in front of each byte."""
-        now = np.ones(len(stream), np.int32)
-        best = now
-        for back in range(1, len(self.level) - 1):
-            now = self.child[now, _before(stream, starts, back)]
-            best = np.maximum(best, now)  # longer contexts have larger rows
-        return best
-
-
 def _streams(batches, size=4 << 20):
     for block in tb.blocks(batches, size=size):
         low = tb.lowered(block)
@@ -86,44 +74,28 @@ def _streams(batches, size=4 << 20):
         yield (*_stream(low, found), low, found)
 
 
-def grow(texts: DataFrame) -> Tree:
-    """The contexts that precede at least one in ``CONTEXTS`` bytes, and some that nearly do.
-
-    A context with that share of the corpus has it in some block. Each block reports contexts from half
-    the share on, so all blocks together miss less than half of any context's count."""
-    def report(batches):
-        for stream, starts, _, _ in _streams(batches):
-            code = np.zeros(len(stream), np.uint64)
-            for back in range(1, DEPTH + 1):
-                code = code << np.uint64(8) | _before(stream, starts, back)
-            code.sort()
-            for depth in range(DEPTH + 1):
-                own = code >> np.uint64(8 * (DEPTH - depth))
-                at = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                n = np.diff(at, append=len(own))
-                often = n * 2 * CONTEXTS >= len(stream)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(often.sum(), depth, np.int32)), pa.array(own[at[often]].astype(np.int64)), pa.array(n[often])],
-                    names=["depth", "context", "n"])
-
-    seen = cut_lineage(texts.select("text").mapInArrow(report, "depth int, context bigint, n bigint")
-                       .groupBy("depth", "context").agg(F.sum("n").alias("n")), "contexts")
-    total = seen.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    kept = seen.where((F.col("n") * 2 * CONTEXTS >= total) & (F.col("n") >= MIN_FOLLOWERS)).select("depth", "context").toArrow()
-    depth, context = kept["depth"].to_numpy(), kept["context"].to_numpy()
-    rows, level, parent = {(0, 0): 1}, [1, 2], [0, 0]
-    for d in range(1, DEPTH + 1):
-        for c in np.sort(context[depth == d]).tolist():
-            above = rows.get((d - 1, c >> 8))
-            if above:
-                rows[d, c] = len(parent)
-                parent.append(above)
-        level.append(len(parent))
-    child = np.zeros((len(parent), 256), np.int32)
-    for (d, c), row in rows.items():
-        if d:
-            child[parent[row], c & 255] = row
-    return Tree(child, np.array(parent), np.array(level))
+def _grams(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each byte with the ``DEPTH`` bytes before it, as one number: the nearest one first, the byte itself last."""
+    code = np.zeros(len(stream), np.int64)
+    for back in range(1, DEPTH + 1):
+        code = code << 8 | _before(stream, starts, back)
+    return code << 8 | stream
+
+
+def _counted(batches) -> Iterator[pa.RecordBatch]:
+    """The grams of all texts and how often each occurs, added up as far as memory allows."""
+    def out():
+        return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(times)], names=["gram", "n"])
+
+    seen, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for stream, starts, _, _ in _streams(batches):
+        own, n = np.unique(_grams(stream, starts), return_counts=True)
+        seen, at = np.unique(np.concatenate([seen, own]), return_inverse=True)
+        times = np.bincount(at, np.concatenate([times, n]), len(seen)).astype(np.int64)
+        if len(seen) > TOGETHER:
+            yield out()
+            seen, times = seen[:0], times[:0]
+    yield out()
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -134,84 +106,128 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - np.log(shift)
 
 
-def _bits(counts: np.ndarray) -> np.ndarray:
-    """Counts of zeros and ones at the 255 nodes of a byte's decision tree."""
-    return np.concatenate([counts.reshape(len(counts), 1 << k, 2, -1).sum(-1) for k in range(8)], 1).astype(float)
-
-
-def _code_length(bits: np.ndarray) -> np.ndarray:
-    """Log probability that the Krichevsky-Trofimov estimator gives to the counted bits."""
-    a, b = bits[..., 0], bits[..., 1]
-    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - np.log(np.pi) - _log_gamma(a + b + 1)
-
-
-def _next_one(bits: np.ndarray) -> np.ndarray:
-    return (bits[..., 1] + 0.5) / (bits.sum(-1) + 1)
-
-
-def weigh(tree: Tree, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte after each context, all shorter contexts mixed in.
-
-    ``counts[row, byte]`` counts the bytes whose longest context is that row."""
-    rows, step = len(counts), 2048
-    total = counts.copy()
-    for first, stop in zip(tree.level[-2:0:-1], tree.level[:1:-1]):
-        np.add.at(total, tree.parent[first:stop], total[first:stop])
-    below = np.zeros((rows, 255), np.float32)  # log probability that longer contexts give to the same bits
-    own_weight = np.ones((rows, 255), np.float32)
-    for depth in range(len(tree.level) - 2, -1, -1):
-        for at in range(tree.level[depth], tree.level[depth + 1], step):
-            part = slice(at, min(at + step, tree.level[depth + 1]))
-            whole = _code_length(_bits(total[part]))
-            if depth < len(tree.level) - 2:
-                longer = below[part] + _code_length(_bits(counts[part]))
-                own_weight[part] = 1 / (1 + np.exp(np.clip(longer - whole, -80, 80)))
-                whole = np.logaddexp(whole, longer) - np.log(2)
-            np.add.at(below, tree.parent[part], whole.astype(np.float32))
-    # From the root down: what is settled by shorter contexts, and the weight left for longer ones.
-    settled, left = np.zeros((rows, 255), np.float32), np.ones((rows, 255), np.float32)
-    out = np.zeros((rows, 256), np.float32)
-    for depth in range(len(tree.level) - 1):
-        for at in range(tree.level[depth], tree.level[depth + 1], step):
-            part = slice(at, min(at + step, tree.level[depth + 1]))
-            above, weight = tree.parent[part], own_weight[part]
-            settled[part] = settled[above] + left[above] * weight * _next_one(_bits(total[part]))
-            left[part] = left[above] * (1 - weight)
-            one = np.clip(settled[part] + left[part] * _next_one(_bits(counts[part])), 1e-9, 1 - 1e-7)
-            logs = np.log10(np.stack([1 - one, one], -1))
-            for k in range(8):
-                level = logs[:, (1 << k) - 1: (2 << k) - 1].reshape(len(one), -1)
-                out[part] += np.repeat(level, 128 >> k, axis=1)
-    return out
-
-
 @dataclass
-class Model:
-    tree: Tree
-    logs: np.ndarray
-
-
-def fit(texts: DataFrame) -> Model:
-    """Learn from the ``text`` of every row; null texts are empty. Without rows all bytes are alike."""
-    tree = grow(texts)
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
-
-    def count(batches):
-        own = shared.value
-        total = np.zeros(own.child.size, np.int64)
-        for stream, starts, _, _ in _streams(batches):
-            seen, n = np.unique(own.deepest(stream, starts).astype(np.int64) << 8 | stream, return_counts=True)
-            total[seen] += n
-        seen = np.flatnonzero(total)
-        for at in range(0, len(seen), 1 << 18):
-            part = seen[at: at + (1 << 18)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], names=["cell", "n"])
-
-    cells = (texts.select("text").mapInArrow(count, "cell bigint, n bigint")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(tree.child.size, np.int64)
-    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return Model(tree, weigh(tree, counts.reshape(-1, 256)))
+class Level:
+    """Bit decisions after contexts of one length.
+
+    A node's key is its context, then the bits of the byte that are already known, after a leading 1."""
+
+    key: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weight: np.ndarray  # of this length against all longer ones
+    whole: np.ndarray  # log probability of the counted bits, all longer contexts mixed in
+    shorter: np.ndarray | None = None  # each node's place in the level with contexts one byte shorter
+
+
+def _decisions(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and counts of the bit decisions that sorted grams pass through; and for each gram its eight nodes."""
+    keys, zeros, ones, path, first = [], [], [], [], 0
+    for k in range(8):
+        prefix = grams >> (8 - k)
+        at = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
+        one = grams >> (7 - k) & 1
+        node = np.cumsum(np.append(0, prefix[1:] != prefix[:-1]))
+        keys.append((grams[at] >> 8 << 8) | 1 << k | (prefix[at] & ((1 << k) - 1)))
+        ones.append(np.bincount(node, n * one, len(at)))
+        zeros.append(np.bincount(node, n * (1 - one), len(at)))
+        path.append(node + first)
+        first += len(at)
+    return np.concatenate(keys), np.concatenate(zeros), np.concatenate(ones), np.stack(path, 1)
+
+
+def _shorten(key: np.ndarray) -> np.ndarray:
+    """The same decisions after a context without its farthest byte."""
+    return key >> 16 << 8 | key & 255
+
+
+def weigh(key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None, steps: int) -> list[Level]:
+    """Levels from the given nodes to those with contexts ``steps`` bytes shorter.
+
+    ``below`` is the log probability that longer contexts give to the same bits, None for the longest."""
+    levels = []
+    while True:
+        own = (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1))
+        if below is None:
+            weight, whole = np.ones(len(key)), own
+        else:
+            weight, whole = 1 / (1 + np.exp(np.clip(below - own, -80, 80))), np.logaddexp(own, below) - np.log(2)
+        levels.append(Level(key, zeros, ones, weight, whole))
+        if len(levels) > steps:
+            return levels
+        key, at = np.unique(_shorten(key), return_inverse=True)
+        levels[-1].shorter = at
+        zeros, ones, below = (np.bincount(at, x, len(key)) for x in (zeros, ones, whole))
+
+
+def predict(levels: list[Level], settled: np.ndarray, left: np.ndarray, one: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Carry predictions from the shortest contexts of ``weigh`` to the longest.
+
+    For every node: what shorter contexts settle of the probability that the next bit is 1, the weight left for longer
+    ones, and that probability if the context ends here. The arguments are those of the contexts one byte
+    shorter than the shortest. A context without counts predicts as the next shorter one."""
+    for level in reversed(levels):
+        if level.shorter is not None:
+            settled, left, one = settled[level.shorter], left[level.shorter], one[level.shorter]
+        n = level.zeros + level.ones
+        estimate = (level.ones + 0.5) / (n + 1)
+        one = np.where(n > 0, settled + left * estimate, one)
+        settled, left = settled + left * level.weight * estimate, left * (1 - level.weight)
+    return settled, left, one
+
+
+def _subtrees(batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted grams and their counts, in pieces that never part grams of one root."""
+    held, size, enough = [], 0, TOGETHER
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size > enough:
+            table = pa.Table.from_batches(held)
+            root = table["gram"].to_numpy() >> 8 * (DEPTH - ROOT + 1)
+            cut = int(np.searchsorted(root, root[-1]))
+            if cut:
+                yield table["gram"].to_numpy()[:cut], table["n"].to_numpy()[:cut]
+            held, size = table.slice(cut).to_batches(), size - cut
+            enough = max(TOGETHER, 2 * size)
+    if size:
+        table = pa.Table.from_batches(held)
+        yield table["gram"].to_numpy(), table["n"].to_numpy()
+
+
+def gram_logs(grams: DataFrame) -> DataFrame:
+    """log10 probability of each gram's last byte after those before it: ``gram`` and ``log``.
+
+    ``grams`` has distinct ones with their count ``n`` in the corpus, which is 0 for those only asked for."""
+    together = grams.repartition(F.shiftright("gram", 8 * (DEPTH - ROOT + 1))).sortWithinPartitions("gram")
+
+    def climb(batches):
+        for gram, n in _subtrees(batches):
+            key, zeros, ones, _ = _decisions(gram, n)
+            top = weigh(key, zeros, ones, None, DEPTH - ROOT)[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (_shorten(top.key), top.zeros, top.ones, top.whole)],
+                                             names=["key", "zeros", "ones", "below"])
+
+    # At most one row per bit decision after every two bytes, however large the corpus.
+    short = (together.mapInArrow(climb, "key bigint, zeros double, ones double, below double")
+             .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow().sort_by("key"))
+    levels = weigh(*[short[c].to_numpy() for c in ("key", "zeros", "ones", "below")], ROOT - 1)
+    n = len(levels[-1].key)
+    shared = grams.sparkSession.sparkContext.broadcast(
+        (levels[0].key, *predict(levels, np.zeros(n), np.ones(n), np.full(n, 0.5))))
+
+    def descend(batches):
+        known, *above = shared.value
+        for gram, n in _subtrees(batches):
+            key, zeros, ones, path = _decisions(gram, n)
+            levels = weigh(key, zeros, ones, None, DEPTH - ROOT)
+            at = np.searchsorted(known, _shorten(levels[-1].key))
+            one = np.clip(predict(levels, *[x[at] for x in above])[2], 1e-12, 1 - 1e-12)[path]
+            bit = gram[:, None] >> np.arange(7, -1, -1) & 1
+            logs = np.log10(np.where(bit == 1, one, 1 - one)).sum(1)
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(logs.astype(np.float32))], names=["gram", "log"])
+
+    return together.mapInArrow(descend, "gram bigint, log float")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -232,7 +248,7 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those seen in training),
     ``train_tokens``, ``base_score`` (log10 probability under smoothed word frequencies), ``score``
     (log10 probability under the context tree) and ``bits_per_byte``. A null or empty text is just its
-    end. White space counts as one space, and A-Z as a-z."""
+    end. White space counts as one space, and A-Z as a-z. Rows that repeat an id are scored each for itself."""
     source = tb.text_column(docs, id_column, text_column)
     texts = tb.text_column(training, id_column, text_column)
     counted = cut_lineage(word_counts(texts), "word-counts")
@@ -243,17 +259,32 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
     order = np.argsort(common["word"].to_numpy().view(np.uint64))
     words = common["word"].to_numpy().view(np.uint64)[order]
     often = common["n"].to_numpy()[order]
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((fit(texts), words, often))
+    shared = docs.sparkSession.sparkContext.broadcast((words, often))
     scale = float(np.log10(n + 0.5 * (distinct + 1)))
 
-    def run(batches):
-        model, words, often = shared.value
+    numbered = cut_lineage(tb.numbered(source), "numbered-texts")
+    size = numbered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = numbered.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(1 + size // BLOCK_BYTES))).groupBy("block")
+
+    def ask(key, rows):
+        own = np.zeros(0, np.int64)
+        for stream, starts, _, _ in _streams(rows.to_batches()):
+            own = np.union1d(own, _grams(stream, starts))
+        return pa.table({"block": pa.array(np.full(len(own), key[0].as_py())), "gram": pa.array(own)})
+
+    asked = cut_lineage(blocks.applyInArrow(ask, "block bigint, gram bigint"), "grams-of-blocks")
+    grams = texts.select("text").mapInArrow(_counted, "gram bigint, n bigint").union(asked.select("gram", F.lit(0).cast("bigint")))
+    logs = gram_logs(cut_lineage(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams"))
+
+    def run(rows, answers):
+        words, often = shared.value
+        gram, order = answers["gram"].to_numpy(), np.argsort(answers["gram"].to_numpy())
+        gram, log = gram[order], answers["log"].to_numpy()[order]
         rest_type = pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int64())]))
-        for stream, starts, low, found in _streams(batches):
+        out = []
+        for stream, starts, low, found in _streams(rows.to_batches()):
             texts, text = len(found.counts), found.text_of()
-            logs = model.logs[model.tree.deepest(stream, starts), stream]
-            total = np.concatenate(([0.0], np.cumsum(logs, dtype=float)))
+            total = np.concatenate(([0.0], np.cumsum(log[np.searchsorted(gram, _grams(stream, starts))], dtype=float)))
             own = tb.Hashes(low.data).of(found.begin, found.end)
             at = np.minimum(np.searchsorted(words, own), max(0, len(words) - 1))
             known = words[at] == own if len(words) else np.zeros(len(own), bool)
@@ -264,14 +295,15 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
             flat = pa.StructArray.from_arrays([pa.array(rest[heads].view(np.int64)), pa.array(np.diff(heads, append=len(rest)))],
                                               names=["word", "times"])
             borders = pa.array(np.searchsorted(owner[heads], np.arange(texts + 1)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
+            out.append(pa.RecordBatch.from_arrays(
                 [low.rows.column("row"), low.rows.column("doc_id"), pa.array(found.counts + 1),
                  pa.array(np.bincount(text[known], minlength=texts)), pa.array(known_logs),
                  pa.array(total[starts[1:]] - total[starts[:-1]]), pa.array(np.diff(starts)),
                  pa.ListArray.from_arrays(borders, flat).cast(rest_type)],
-                names=["row", "doc_id", "n_tokens", "n_common", "common", "score", "bytes", "rest"])
+                names=["row", "doc_id", "n_tokens", "n_common", "common", "score", "bytes", "rest"]))
+        return pa.Table.from_batches(out)
 
-    scored = cut_lineage(tb.numbered(source).mapInArrow(
+    scored = cut_lineage(blocks.cogroup(asked.join(logs, "gram").groupBy("block")).applyInArrow(
         run, f"row bigint, doc_id {source.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, n_common bigint, "
              "common double, score double, bytes bigint, rest array<struct<word:bigint,times:bigint>>"), "scored-texts")
     count = F.coalesce("n", F.lit(0))

@@ -1,6 +1,7 @@
 """Operators on whole texts and pages, checked against plain Python or by what they learn."""
 
 import collections
+import functools
 import math
 import random
 import re
@@ -149,10 +150,63 @@ def test_word_baseline_is_exact_and_the_tree_beats_letter_frequencies(spark, mon
     assert context_tree.score(docs, docs.limit(0)).where("score < 0").count() == len(texts)
 
 
-def test_byte_probabilities_sum_to_one(spark):
-    docs = documents(spark, ["abracadabra " * 50, "the cat sat on the mat " * 50])
-    logs = context_tree.fit(docs).logs[1:]
-    assert np.allclose((10.0 ** logs.astype(float)).sum(1), 1, atol=1e-3)
+def plain_context_tree(texts):
+    """Context-tree weighting by plain recursion: a function from a context and a byte to its log10 probability."""
+    def pad(text):
+        return b"\n" * context_tree.DEPTH + text.encode() + b"\n"
+
+    counts = collections.defaultdict(lambda: [0, 0])  # (context, known bits) -> zeros and ones
+    for data in map(pad, texts):
+        for i in range(context_tree.DEPTH, len(data)):
+            bits = f"{data[i]:08b}"
+            for d in range(context_tree.DEPTH + 1):
+                for k in range(8):
+                    counts[data[i - d: i], bits[:k]][int(bits[k])] += 1
+    longer = collections.defaultdict(list)
+    for context, known in list(counts):
+        if context:
+            longer[context[1:], known].append((context, known))
+
+    def estimated(node):
+        a, b = counts[node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.log(math.pi) - math.lgamma(a + b + 1)
+
+    @functools.cache
+    def weighted(node):
+        if len(node[0]) == context_tree.DEPTH:
+            return estimated(node)
+        return float(np.logaddexp(estimated(node), sum(map(weighted, longer[node]))) - math.log(2))
+
+    def one(context, known, d=0):
+        node = context[len(context) - d:], known
+        if node not in counts:
+            return 0.5
+        estimate = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+        if d == context_tree.DEPTH or (context[len(context) - d - 1:], known) not in counts:
+            return estimate
+        own = math.exp(estimated(node) - math.log(2) - weighted(node))
+        return own * estimate + (1 - own) * one(context, known, d + 1)
+
+    def score(text):
+        data, total = pad(text), 0.0
+        for i in range(context_tree.DEPTH, len(data)):
+            bits = f"{data[i]:08b}"
+            for k in range(8):
+                p = one(data[i - context_tree.DEPTH: i], bits[:k])
+                total += math.log10(p if bits[k] == "1" else 1 - p)
+        return total
+
+    return score
+
+
+@pytest.mark.parametrize("parts", [1, 40])
+def test_context_tree_matches_a_plain_recursion(spark, parts):
+    rnd = random.Random(9)
+    texts = ["abracadabra", "the cat sat on the mat", "", "ñandú", *(" ".join(rnd.choices(["ba", "no", "tire", "ß"], k=30)) for _ in range(30))]
+    plain = plain_context_tree(texts[::2])
+    docs = documents(spark, texts).repartition(parts)
+    got = {r["doc_id"]: r["score"] for r in context_tree.score(docs, docs.where("doc_id % 2 = 0")).collect()}
+    assert got == pytest.approx({i: plain(text) for i, text in enumerate(texts)}, rel=1e-5)
 
 
 def test_toxic_texts_are_told_from_unlabelled_ones(spark):
