@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,10 @@ DEPTH = 5
 ROOT = 3
 #: Bytes of text that look up their distinct grams together.
 BLOCK_BYTES = 16 << 20
-#: Grams that a task holds at a time, and the rest of the last root's.
-TOGETHER = 1 << 20
+#: Grams that a task weighs at a time, with the rest of the last root's.
+TOGETHER = 1 << 18
+#: Distinct grams or words that a task counts before it passes them on.
+COUNTED = 1 << 20
 #: The most frequent words, whose counts every task holds; those of all others are joined.
 COMMON_WORDS = 1 << 18
 END = 10
@@ -82,17 +85,17 @@ def _grams(stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return code << 8 | stream
 
 
-def _counted(batches) -> Iterator[pa.RecordBatch]:
-    """The grams of all texts and how often each occurs, added up as far as memory allows."""
+def _counted(found: Iterator[np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
+    """Distinct values and how often each occurs, added up as far as memory allows."""
     def out():
-        return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(times)], names=["gram", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(seen), pa.array(times)], names=[name, "n"])
 
     seen, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for stream, starts, _, _ in _streams(batches):
-        own, n = np.unique(_grams(stream, starts), return_counts=True)
+    for values in found:
+        own, n = np.unique(values, return_counts=True)
         seen, at = np.unique(np.concatenate([seen, own]), return_inverse=True)
         times = np.bincount(at, np.concatenate([times, n]), len(seen)).astype(np.int64)
-        if len(seen) > TOGETHER:
+        if len(seen) > COUNTED:
             yield out()
             seen, times = seen[:0], times[:0]
     yield out()
@@ -232,12 +235,12 @@ def gram_logs(grams: DataFrame) -> DataFrame:
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (64-bit hash of the lower-cased word) and ``n``, over all rows."""
+    def hashes(batches):
+        for _, _, low, found in _streams(batches):
+            yield tb.Hashes(low.data).of(found.begin, found.end).view(np.int64)
+
     def count(batches):
-        for block in tb.blocks(batches, size=16 << 20):
-            low = tb.lowered(block)
-            found = tb.words(low)
-            seen, n = np.unique(tb.Hashes(low.data).of(found.begin, found.end), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(n)], names=["word", "n"])
+        return _counted(hashes(batches), "word")
 
     return texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -262,18 +265,40 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
     shared = docs.sparkSession.sparkContext.broadcast((words, often))
     scale = float(np.log10(n + 0.5 * (distinct + 1)))
 
-    numbered = cut_lineage(tb.numbered(source), "numbered-texts")
-    size = numbered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = numbered.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(1 + size // BLOCK_BYTES))).groupBy("block")
-
-    def ask(key, rows):
-        own = np.zeros(0, np.int64)
-        for stream, starts, _, _ in _streams(rows.to_batches()):
-            own = np.union1d(own, _grams(stream, starts))
-        return pa.table({"block": pa.array(np.full(len(own), key[0].as_py())), "gram": pa.array(own)})
-
-    asked = cut_lineage(blocks.applyInArrow(ask, "block bigint, gram bigint"), "grams-of-blocks")
-    grams = texts.select("text").mapInArrow(_counted, "gram bigint, n bigint").union(asked.select("gram", F.lit(0).cast("bigint")))
+    def deal(batches):
+        size = 0
+        for batch in batches:
+            end = size + np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
+            size = int(end[-1]) if len(end) else size
+            block = batch["row"].to_numpy() >> 33 << 33 | end // BLOCK_BYTES  # the upper bits tell partitions apart
+            yield batch.append_column("block", pa.array(block))
+
+    kind = source.schema["doc_id"].dataType.simpleString()
+    dealt = cut_lineage(tb.numbered(source).select("row", "doc_id", "text").mapInArrow(
+        deal, f"row bigint, doc_id {kind}, text string, block bigint"), "dealt-texts")
+
+    def ask(batches):
+        """The distinct grams of each block. A block that two tasks read asks twice, and is answered alike."""
+        def out():
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(own), now)), pa.array(own)], names=["block", "gram"])
+
+        own, now = np.zeros(0, np.int64), 0
+        for stream, starts, low, _ in _streams(batches):
+            blocks = low.rows.column("block").to_numpy()
+            edges = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+            for first, stop in zip(edges, np.append(edges[1:], len(blocks))):
+                if blocks[first] != now:
+                    yield out()
+                    own, now = own[:0], blocks[first]
+                part = starts[first: stop + 1]
+                own = np.union1d(own, _grams(stream[part[0]: part[-1]], part - part[0]))
+        yield out()
+
+    def learn(batches):
+        return _counted((_grams(stream, starts) for stream, starts, _, _ in _streams(batches)), "gram")
+
+    asked = cut_lineage(dealt.select("block", "text").mapInArrow(ask, "block bigint, gram bigint"), "grams-of-blocks")
+    grams = texts.select("text").mapInArrow(learn, "gram bigint, n bigint").union(asked.select("gram", F.lit(0).cast("bigint")))
     logs = gram_logs(cut_lineage(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams"))
 
     def run(rows, answers):
@@ -303,8 +328,8 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
                 names=["row", "doc_id", "n_tokens", "n_common", "common", "score", "bytes", "rest"]))
         return pa.Table.from_batches(out)
 
-    scored = cut_lineage(blocks.cogroup(asked.join(logs, "gram").groupBy("block")).applyInArrow(
-        run, f"row bigint, doc_id {source.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, n_common bigint, "
+    scored = cut_lineage(dealt.groupBy("block").cogroup(asked.join(logs, "gram").groupBy("block")).applyInArrow(
+        run, f"row bigint, doc_id {kind}, n_tokens bigint, n_common bigint, "
              "common double, score double, bytes bigint, rest array<struct<word:bigint,times:bigint>>"), "scored-texts")
     count = F.coalesce("n", F.lit(0))
     rare = (scored.select("row", F.inline("rest")).join(counted, "word", "left").groupBy("row")
