@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -35,6 +36,8 @@ TOGETHER = 1 << 18
 COUNTED = 1 << 20
 #: The most frequent words, whose counts every task holds; those of all others are joined.
 COMMON_WORDS = 1 << 18
+#: The most frequent grams, whose logs every task holds in the same way.
+COMMON_GRAMS = 1 << 19
 END = 10
 
 
@@ -52,10 +55,7 @@ def _stream(block: tb.Block, found: tb.Words) -> tuple[np.ndarray, np.ndarray]:
     last = np.flatnonzero(np.append(owner[1:] != owner[:-1], True))
     inside = np.ones(len(out), bool)
     inside[close] = False
-    letter = np.zeros(len(block.data) + 1, np.int8)
-    np.add.at(letter, found.begin, 1)
-    np.add.at(letter, found.end, -1)
-    out[inside] = block.data[np.cumsum(letter[:-1]) > 0]
+    out[inside] = block.data[tb.SPACED[block.data]]
     out[close[last]] = END
     return out, np.concatenate(([0], close[last] + 1))[: texts + 1]
 
@@ -101,6 +101,21 @@ def _counted(found: Iterator[np.ndarray], name: str) -> Iterator[pa.RecordBatch]
     yield out()
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted, each once. ``np.unique`` hashes integers, which takes several times as long."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def _frequent(counted: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest ``n``, at most ``most`` of them and never only some of those with equal ``n``."""
+    steps = (counted.where("n > 0").groupBy(F.floor(8 * F.log2("n")).alias("step"))
+             .agg(F.count("*").alias("rows"), F.min("n").alias("least")).orderBy(F.desc("step")).collect())
+    total = np.cumsum([step["rows"] for step in steps])
+    fits = int(np.searchsorted(total, most, "right"))
+    return counted.where(F.col("n") >= steps[fits - 1]["least"]) if fits else counted.limit(0)
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     shift = np.ones_like(x)
     for i in range(6):
@@ -258,11 +273,10 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
     ends = texts.count()
     n, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n, distinct = n + ends, distinct + (ends > 0)
-    common = counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    common = _frequent(counted, COMMON_WORDS).toArrow()
     order = np.argsort(common["word"].to_numpy().view(np.uint64))
     words = common["word"].to_numpy().view(np.uint64)[order]
     often = common["n"].to_numpy()[order]
-    shared = docs.sparkSession.sparkContext.broadcast((words, often))
     scale = float(np.log10(n + 0.5 * (distinct + 1)))
 
     def deal(batches):
@@ -291,7 +305,7 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
                     yield out()
                     own, now = own[:0], blocks[first]
                 part = starts[first: stop + 1]
-                own = np.union1d(own, _grams(stream[part[0]: part[-1]], part - part[0]))
+                own = _distinct(np.concatenate([own, _distinct(_grams(stream[part[0]: part[-1]], part - part[0]))]))
         yield out()
 
     def learn(batches):
@@ -299,17 +313,23 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
 
     asked = cut_lineage(dealt.select("block", "text").mapInArrow(ask, "block bigint, gram bigint"), "grams-of-blocks")
     grams = texts.select("text").mapInArrow(learn, "gram bigint, n bigint").union(asked.select("gram", F.lit(0).cast("bigint")))
-    logs = gram_logs(cut_lineage(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams"))
+    grams = cut_lineage(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    logs = cut_lineage(gram_logs(grams), "gram-logs")
+    frequent = F.broadcast(_frequent(grams, COMMON_GRAMS).select("gram"))
+    settled = logs.join(frequent, "gram").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (words, often, settled["gram"].to_numpy(), settled["log"].to_numpy()))
+    answers = asked.join(frequent, "gram", "left_anti").join(logs, "gram")
 
     def run(rows, answers):
-        words, often = shared.value
-        gram, order = answers["gram"].to_numpy(), np.argsort(answers["gram"].to_numpy())
-        gram, log = gram[order], answers["log"].to_numpy()[order]
+        words, often, gram, log = shared.value
+        places = pd.Index(np.concatenate([gram, answers["gram"].to_numpy()]))
+        log = np.concatenate([log, answers["log"].to_numpy()])
         rest_type = pa.list_(pa.struct([("word", pa.int64()), ("times", pa.int64())]))
         out = []
         for stream, starts, low, found in _streams(rows.to_batches()):
             texts, text = len(found.counts), found.text_of()
-            total = np.concatenate(([0.0], np.cumsum(log[np.searchsorted(gram, _grams(stream, starts))], dtype=float)))
+            total = np.concatenate(([0.0], np.cumsum(log[places.get_indexer(_grams(stream, starts))], dtype=float)))
             own = tb.Hashes(low.data).of(found.begin, found.end)
             at = np.minimum(np.searchsorted(words, own), max(0, len(words) - 1))
             known = words[at] == own if len(words) else np.zeros(len(own), bool)
@@ -328,7 +348,7 @@ def score(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_
                 names=["row", "doc_id", "n_tokens", "n_common", "common", "score", "bytes", "rest"]))
         return pa.Table.from_batches(out)
 
-    scored = cut_lineage(dealt.groupBy("block").cogroup(asked.join(logs, "gram").groupBy("block")).applyInArrow(
+    scored = cut_lineage(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         run, f"row bigint, doc_id {kind}, n_tokens bigint, n_common bigint, "
              "common double, score double, bytes bigint, rest array<struct<word:bigint,times:bigint>>"), "scored-texts")
     count = F.coalesce("n", F.lit(0))

@@ -199,8 +199,9 @@ def plain_context_tree(texts):
     return score
 
 
-@pytest.mark.parametrize("parts", [1, 40])
-def test_context_tree_matches_a_plain_recursion(spark, parts):
+@pytest.mark.parametrize("parts, common", [(1, context_tree.COMMON_GRAMS), (40, 20), (3, 0)])
+def test_context_tree_matches_a_plain_recursion(spark, monkeypatch, parts, common):
+    monkeypatch.setattr(context_tree, "COMMON_GRAMS", common)
     rnd = random.Random(9)
     texts = ["abracadabra", "the cat sat on the mat", "", "ñandú", *(" ".join(rnd.choices(["ba", "no", "tire", "ß"], k=30)) for _ in range(30))]
     plain = plain_context_tree(texts[::2])
