@@ -48,25 +48,30 @@ def spaced(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_benchmark_words_match_a_plain_search(spark, texts):
+def plain_overlap(text, items):
+    """Number of words, number inside a passage of an item, and the items with such passages."""
     def alnum(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
 
+    own, hit, found = alnum(text), set(), set()
+    for item, passage in items:
+        words = alnum(passage)
+        size = min(10, len(words))
+        windows = {tuple(words[k: k + size]) for k in range(len(words) - size + 1)} if size else ()
+        for at in range(len(own) - size + 1):
+            if tuple(own[at: at + size]) in windows:
+                hit.update(range(at, at + size))
+                found.add(item)
+    return len(own), len(hit), sorted(found)
+
+
+def test_benchmark_words_match_a_plain_search(spark, texts):
     items = [("a", texts[6]), ("b", "The of"), ("c", None), ("d", "été straße x1 no"), ("a", texts[12]), ("e", "!!")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     got = {r["doc_id"]: r for r in decontaminate.find_passages(frame(spark, texts), benchmark).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
-        own, hit, found = alnum(text), set(), set()
-        for item, passage in items:
-            words = alnum(passage)
-            size = min(10, len(words))
-            windows = {tuple(words[k: k + size]) for k in range(len(words) - size + 1)} if size else ()
-            for at in range(len(own) - size + 1):
-                if tuple(own[at: at + size]) in windows:
-                    hit.update(range(at, at + size))
-                    found.add(item)
-        assert (got[i]["n_words"], got[i]["n_hit"], got[i]["items"]) == (len(own), len(hit), sorted(found)), i
+        assert (got[i]["n_words"], got[i]["n_hit"], got[i]["items"]) == plain_overlap(text, items), i
 
 
 def test_an_empty_benchmark_hits_nothing(spark, texts):
