@@ -6,7 +6,9 @@ late; the current value of a cell is that of its latest fetch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,10 @@ from panelflow.operators.common import expand_counts
 CELL = ("indicator", "economy", "year")
 RAW_COLUMNS = ("batch_id", "indicator", "economy", "period", "value", "obs_status", "fetched_at")
 CURRENT_COLUMNS = ("indicator", "economy", "year", "value", "fetched_at", "batch_id")
+#: Rows that one task should sort at a time.
+ROWS_PER_TASK = 2_000_000
+#: An economy with more rows than this is reduced to its cells before its rows are brought together.
+CROWDED_ROWS = 500_000
 
 
 def annual_rows(obs: DataFrame) -> DataFrame:
@@ -56,17 +62,54 @@ def winner(value: Column) -> Column:
     )
 
 
-def current_cells(annual: DataFrame) -> DataFrame:
-    """Reduce annual rows to the current value of each cell, the latest fetch winning.
+@dataclass(frozen=True)
+class Spread:
+    """How to deal rows to tasks by economy: the number of parts, and the economies with too many rows for one task."""
 
-    The reduction is a max over an ordering, so it is partial-aggregated before the
-    shuffle: repeated pages and the world aggregate's repeats collapse map-side. The
-    result does not depend on row order or on how often a row repeats.
-    """
-    best = annual.groupBy(*CELL).agg(F.max(winner(F.col("value"))).alias("w"))
+    parts: int
+    crowded: tuple[str, ...] = ()
+
+
+def spread_of(annual: DataFrame) -> Spread:
+    """Count the rows of each economy to see how to deal them out.
+
+    The crowded economies are few: each has over ``CROWDED_ROWS`` rows, as a world aggregate that comes with every batch."""
+    crowded = F.when(F.col("count") > CROWDED_ROWS, F.col("economy"))
+    found = annual.groupBy("economy").count().agg(F.sum("count").alias("rows"), F.collect_set(crowded).alias("crowded")).first()
+    parts = max(annual.sparkSession.sparkContext.defaultParallelism, math.ceil((found["rows"] or 0) / ROWS_PER_TASK))
+    return Spread(parts, tuple(sorted(found["crowded"])))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy("economy", "indicator", "year").agg(F.max(winner(F.col("value"))).alias("w"))
     return best.select(*CELL, "w.value", "w.fetched_at", "w.batch_id")
 
 
+def by_economy(annual: DataFrame, spread: Spread | None, *more: str) -> DataFrame:
+    """The rows dealt to tasks by economy, with the columns of current cells and ``more``.
+
+    Most cells are delivered once or twice, so reducing them before the shuffle would sort every row for nothing.
+    Only the rows of crowded economies are reduced first: to the latest of each cell and value of ``more``."""
+    rows = annual.select(*CURRENT_COLUMNS, *more)
+    if spread is None:
+        return rows.repartition("economy")
+    if spread.crowded:
+        many = F.coalesce(F.col("economy").isin(list(spread.crowded)), F.lit(False))
+        best = rows.filter(many).groupBy(*CELL, *more).agg(F.max(winner(F.col("value"))).alias("w"))
+        best = best.select(*CELL, "w.value", "w.fetched_at", "w.batch_id", *more)
+        rows = rows.filter(~many).unionByName(best)
+    return rows.repartition(spread.parts, "economy")
+
+
+def current_cells(annual: DataFrame, spread: Spread | None = None) -> DataFrame:
+    """Reduce annual rows to the current value of each cell, the latest fetch winning.
+
+    The rows are shuffled once, by economy, and reduced where they arrive; the cells stay partitioned by economy and
+    sorted by economy, indicator and year. The result does not depend on row order or on how often a row
+    repeats. ``spread`` (see ``spread_of``) keeps large tables and crowded economies from filling a task."""
+    return _latest(by_economy(annual, spread))
+
+
 def cells_at(annual: DataFrame, moments: Mapping[str, datetime | None], known_at: str = "fetched_at") -> DataFrame:
     """Each cell's current state at several moments, from one pass over the rows.
 

@@ -48,10 +48,10 @@ def interpolate(
     however far back; with no earlier point it stays null. Known values, zero and
     negative ones included, are kept.
 
-    Each series is sorted once per direction inside its partition; the running frames only
-    grow (unbounded preceding), so the work is linear in the series length. Missing years
-    are generated from the cell that precedes them, so no skeleton of all series x years
-    is joined in.
+    Each series is sorted once, by year, inside its partition (not at all if the cells come sorted by
+    ``series_keys`` and year), and each row looks back with a running frame and ahead to the next known value, so the
+    work is linear in the series length. Missing years are generated from the cell that precedes them, so no
+    skeleton of all series x years is joined in.
 
     With ``gap_kind`` the result carries ``gap`` ('known', 'leading', 'interior',
     'trailing') and ``empty_series`` (the series has no known value at all).
@@ -70,20 +70,20 @@ def interpolate(
         df = cells.withColumn("axis", F.array(*[F.lit(y) for y in years]).cast("array<int>"))
     df = df.withColumn("_pos", F.array_position("axis", F.col(year_col)).cast("int")).filter(F.col("_pos") > 0)
 
-    asc = Window.partitionBy(*keys).orderBy("_pos")
-    desc = Window.partitionBy(*keys).orderBy(F.desc("_pos"))
+    asc = Window.partitionBy(*keys).orderBy(year_col)
     known = F.when(
         F.col(value_col).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(value_col).alias("v"))
     )
-    df = df.select(
+    series = ", ".join(f"`{k}`" for k in keys)
+    df = df.withColumn("_known", known).select(
         *keys,
         "axis",
         "_pos",
         F.col(value_col).alias("_v"),
         F.lag("_pos").over(asc).alias("_prev_pos"),
         F.lead("_pos").over(asc).alias("_next_pos"),
-        F.last(known, ignorenulls=True).over(asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_k0"),
-        F.last(known, ignorenulls=True).over(desc.rowsBetween(Window.unboundedPreceding, -1)).alias("_k1"),
+        F.last("_known", ignorenulls=True).over(asc.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_k0"),
+        F.expr(f"lead(_known) IGNORE NULLS OVER (PARTITION BY {series} ORDER BY `{year_col}`)").alias("_k1"),
     )
     # The first cell of a series also emits the axis positions before it; every cell
     # emits the positions up to the next cell (or the end of the axis).

@@ -33,6 +33,7 @@ class Tables:
         self.root = root
         self.current = current
         self._axes: dict[str, list[int]] = {}
+        self._spreads: dict[tuple | None, cells_ops.Spread] = {}
         if overrides is not None:
             self.overrides = overrides
 
@@ -102,7 +103,11 @@ class Tables:
         if self.current is not None:
             c = self.current.select(*cells_ops.CURRENT_COLUMNS)
             return c if indicators is None else c.filter(F.col("indicator").isin(list(indicators)))
-        return cells_ops.current_cells(self.annual(indicators))
+        annual = self.annual(indicators)
+        which = None if indicators is None else tuple(sorted(indicators))
+        if which not in self._spreads:
+            self._spreads[which] = cells_ops.spread_of(annual)
+        return cells_ops.current_cells(annual, self._spreads[which])
 
     def axis_scan(self, indicators=None) -> DataFrame:
         """indicator -> sorted years of its current cells (null cells included), computed
@@ -128,14 +133,10 @@ class Tables:
         year need no further shuffle of the panel. ``years`` limits the rows produced
         (interpolation still uses the full axis).
         """
-        return series.interpolate(
-            self.cells(indicators),
-            ["indicator", "economy"],
-            self.axis(indicators),
-            partition_by=["economy"],
-            gap_kind=gap_kind,
-            only_years=years,
+        filled = series.interpolate(
+            self.cells(indicators), ["economy", "indicator"], self.axis(indicators), gap_kind=gap_kind, only_years=years
         )
+        return filled.select("indicator", "economy", *filled.columns[2:])
 
     def know_axes(self, axes: dict[str, list[int]]) -> None:
         """Use these year axes instead of looking for them, for jobs that hold only some economies' cells."""

@@ -59,6 +59,19 @@ def test_current_cells_ignore_order_and_repeats(spark):
     assert a == b
 
 
+def test_crowded_economies_are_reduced_before_they_meet(spark, monkeypatch):
+    # Made-up rows: one economy comes with each of 50 batches.
+    rows = ROWS + [(b, "POP", "WLD", "2019", float(b), None, ts(b % 7)) for b in range(50)]
+    annual = cells.annual_rows(_obs(spark, rows))
+    want = _current(cells.current_cells(annual))
+    monkeypatch.setattr(cells, "CROWDED_ROWS", 20)
+    spread = cells.spread_of(annual)
+    assert spread.crowded == ("WLD",)
+    assert _current(cells.current_cells(annual, spread)) == want
+    dealt = cells.by_economy(annual, spread)
+    assert dealt.filter("economy = 'WLD'").count() == 1
+
+
 def test_quarantine_reasons(spark):
     q = cells.quarantine(_obs(spark, ROWS)).collect()
     reasons = sorted((r["economy"], r["reason"]) for r in q)

@@ -47,3 +47,12 @@ def test_read_back_opens_only_the_wanted_partitions(spark, tmp_path):
     filters = back._jdf.queryExecution().executedPlan().toString().split("PartitionFilters:")[1].split("PushedFilters")[0]
     assert "= a" in filters and "= 2019" in filters
     assert [(r["version"], r["year"]) for r in back.collect()] == [("a", 2019)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_gap_filling_shuffles_and_sorts_the_downloads_once(spark, root):
+    plan = _plan(jobs.interpolate_linear(spark, root))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
