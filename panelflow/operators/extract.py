@@ -23,23 +23,20 @@ def split_series_code(df: DataFrame, code_col: str = "series_code") -> DataFrame
     return df.select("*", *[split_part(code_col, i + 1).alias(name) for i, name in enumerate(CODE_PARTS)])
 
 
-def bop_wide_to_long(bop_wide: DataFrame, year_cols: Mapping[str, int]) -> DataFrame:
+def bop_wide_to_long(bop_wide: DataFrame, year_cols: Mapping[str, int], parts: int | None = None) -> DataFrame:
     """One typed row per distinct series row and year column, null values included.
 
-    Exact duplicate rows of the export count once. Values stay in millions as stored.
+    Exact duplicate rows of the export count once. Values stay in millions as stored. The wide rows are dealt to
+    ``parts`` tasks by series code, and the long rows stay so.
     Columns: series_code, indicator, economy, side, item, currency, freq, year, value.
     """
     names = sorted(year_cols, key=year_cols.get)
     by_year = [F.col(f"`{name}`").alias(str(year_cols[name])) for name in names]
-    distinct_rows = bop_wide.select("series_code", "indicator_name", *by_year).distinct()
-    long = distinct_rows.unpivot(
-        ["series_code", "indicator_name"], [f"`{year_cols[name]}`" for name in names], "column", "raw"
-    ).select(
-        "series_code",
-        F.col("indicator_name").alias("indicator"),
-        F.col("column").cast("int").alias("year"),
-        nan_to_null("raw").alias("value"),
-    )
+    wide = bop_wide.select("series_code", "indicator_name", *by_year)
+    wide = wide.repartition(parts, "series_code") if parts else wide.repartition("series_code")
+    cells = [F.struct(F.lit(year_cols[n]).alias("year"), F.col(f"`{year_cols[n]}`").alias("raw")) for n in names]
+    long = wide.distinct().select("series_code", F.col("indicator_name").alias("indicator"), F.inline(F.array(*cells))).select(
+        "series_code", "indicator", "year", nan_to_null("raw").alias("value"))
     return split_series_code(long).select(
         "series_code", "indicator", *CODE_PARTS, "year", "value"
     )
@@ -50,11 +47,9 @@ def bop_interpolate_all(bop_long: DataFrame, years: Iterable[int]) -> DataFrame:
 
     Columns: series_code, indicator, economy, side, currency, freq, year, value.
     """
-    keys = ["series_code", "indicator", "economy", "side", "currency", "freq"]
-    filled = interpolate(
-        bop_long.select(*keys, "year", "value"), keys, list(years), partition_by=["series_code"]
-    )
-    return filled.select(*keys, "year", (F.col("value") * MILLION).alias("value"))
+    keys = ["series_code", "indicator"]  # the other columns are parts of the code
+    filled = split_series_code(interpolate(bop_long.select(*keys, "year", "value"), keys, list(years)))
+    return filled.select(*keys, "economy", "side", "currency", "freq", "year", (F.col("value") * MILLION).alias("value"))
 
 
 def check_one_series(

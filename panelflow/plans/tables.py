@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
@@ -176,8 +177,14 @@ class Tables:
             raise ValueError(f"year {year} is not a run year")
 
     # -- balance-of-payments -------------------------------------------------------------
+    @cached_property
+    def _bop_parts(self) -> int:
+        """Into how many parts the export's long rows go, from its row count, which its files' footers tell."""
+        rows = self.bop_wide.count() * len(self.bop_years)
+        return max(self.spark.sparkContext.defaultParallelism, math.ceil(rows / cells_ops.ROWS_PER_TASK))
+
     def bop_long(self) -> DataFrame:
-        return extract.bop_wide_to_long(self.bop_wide, self.bop_year_columns)
+        return extract.bop_wide_to_long(self.bop_wide, self.bop_year_columns, self._bop_parts)
 
     def bop_filled(self) -> DataFrame:
         return extract.bop_interpolate_all(self.bop_long(), self.bop_years)

@@ -56,3 +56,9 @@ def _plan(df):
 def test_gap_filling_shuffles_and_sorts_the_downloads_once(spark, root):
     plan = _plan(jobs.interpolate_linear(spark, root))
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
+def test_the_export_is_shuffled_as_wide_rows(spark, root):
+    plan = _plan(jobs.bop_interpolate_all(spark, root))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Generate inline") < plan.index("Exchange hashpartitioning")
