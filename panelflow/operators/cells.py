@@ -110,15 +110,28 @@ def current_cells(annual: DataFrame, spread: Spread | None = None) -> DataFrame:
     return _latest(by_economy(annual, spread))
 
 
-def cells_at(annual: DataFrame, moments: Mapping[str, datetime | None], known_at: str = "fetched_at") -> DataFrame:
-    """Each cell's current state at several moments, from one pass over the rows.
+def known_since(annual: DataFrame, moments: Mapping[str, datetime | None], known_at: str) -> tuple[DataFrame, dict[str, int]]:
+    """Replace the time in ``known_at`` by ``since``, the first of the moments at which a row counts.
 
-    A row counts from the time in ``known_at`` on, at that very moment too; None is after all rows. Columns:
-    indicator, economy, year and one struct per moment with value, fetched_at and batch_id, null where the cell had no row yet."""
+    A row counts from its time on, at that very moment too; None is after all rows. Rows that count at no moment are
+    left out. Also returns the place of each moment: a row counts at those whose place is ``since`` or later."""
+    times = sorted({m for m in moments.values() if m is not None})
+    places = {name: len(times) if m is None else times.index(m) for name, m in moments.items()}
+    since = F.lit(len(times) if None in moments.values() else None).cast("int")
+    for place in reversed(range(len(times))):
+        since = F.when(F.col(known_at) <= F.lit(times[place]), F.lit(place)).otherwise(since)
+    rows = annual.select(*CURRENT_COLUMNS, since.alias("since"))
+    return rows.filter(F.col("since").isNotNull()), places
+
+
+def cells_at(rows: DataFrame, places: Mapping[str, int], spread: Spread | None = None) -> DataFrame:
+    """Each cell's current state at several moments (see ``known_since``), from one pass over the rows.
+
+    Columns: indicator, economy, year and one struct per moment with value, fetched_at and batch_id, null where the
+    cell had no row yet. Partitioned by economy."""
     row = winner(F.col("value"))
-    return annual.groupBy(*CELL).agg(*[
-        F.max(row if moment is None else F.when(F.col(known_at) <= F.lit(moment), row)).alias(name)
-        for name, moment in moments.items()
+    return by_economy(rows, spread, "since").groupBy("economy", "indicator", "year").agg(*[
+        F.max(F.when(F.col("since") <= place, row)).alias(name) for name, place in places.items()
     ])
 
 

@@ -7,9 +7,9 @@ years, so an axis with holes (2010, 2011, 2020) puts 2011 halfway between its ne
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -121,6 +121,31 @@ def interpolate(
     return df.select(*out)
 
 
+def fill_one_year(
+    cells: DataFrame, series_keys: Sequence[str], axes: DataFrame, wanted: Mapping[str, tuple[int, Column, Column]],
+    year_col: str = "year",
+) -> DataFrame:
+    """What ``interpolate`` gives for single years, from the nearest known values alone: no window, no sort.
+
+    ``wanted`` names each result and gives its year, the column with the values and whether a cell belongs to it;
+    ``axes`` has the axis keys and, under each result's name, its axis. Columns: series keys and a struct with ``value``
+    per result, which is null if no cell of the series belongs to it or its axis lacks the year."""
+    aggs, results, year = [], [], F.col(year_col)
+    for name, (at, value, belongs) in wanted.items():
+        before, after = (F.when(belongs & value.isNotNull() & side, year) for side in (year <= at, year > at))
+        aggs += [
+            F.max(before).alias(f"_{name}_y0"), F.max_by(value, before).alias(f"_{name}_v0"),
+            F.min(after).alias(f"_{name}_y1"), F.min_by(value, after).alias(f"_{name}_v1"), F.max(belongs).alias(f"_{name}_any"),
+        ]
+        y0, v0, y1, v1 = (F.col(f"_{name}_{c}") for c in ("y0", "v0", "y1", "v1"))
+        q, p0, p1 = (F.array_position(name, y).cast("int") for y in (F.lit(at), y0, y1))
+        line = (v1 - v0) / (p1 - p0) * (q - p0) + v0
+        filled = F.when((y0 == at) | y1.isNull(), v0).when(y0.isNotNull(), line)
+        results.append(F.when(F.col(f"_{name}_any") & (q > 0), F.struct(filled.alias("value"))).alias(name))
+    axis_keys = [c for c in axes.columns if c not in wanted]
+    return cells.groupBy(*series_keys).agg(*aggs).join(F.broadcast(axes), axis_keys).select(*series_keys, *results)
+
+
 def check_years_on_axis(years: Iterable[int], axis_years: Iterable[int], what: str) -> list[int]:
     """Distinct requested years in ascending order; ValueError if one is not on the axis."""
     wanted = sorted(set(int(y) for y in years))

@@ -742,7 +742,7 @@ def accounts_revision(
     ``old_value`` and ``change`` are null."""
     t = Tables(spark, sf_dir)
     t.check_version(version)
-    now, then = t.at({"now": None, "then": cutoff}, t.annual(config.RUN_INDICATORS)).values()
+    now, then = t.at({"now": (None, year), "then": (cutoff, year)}, t.annual(config.RUN_INDICATORS)).values()
     now.check_run_year(year)
     keys = ["version", "year", "sheet", "ord", "region"]
     new = materialize(Accounts(now, [year])).sheets([version]).withColumnRenamed("value", "new_value")

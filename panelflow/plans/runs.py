@@ -23,7 +23,7 @@ from panelflow.operators import checks as check_ops
 from panelflow.plans.accounts import FLOW_COLUMNS, Accounts, materialize
 from panelflow.plans.jobs import DEFAULT_VERSION, DEFAULT_YEAR, _imbalance, _out
 from panelflow.plans.tables import Tables
-from panelflow.session import scratch_path
+from panelflow.session import broadcast_if_small, scratch_path
 from panelflow.sources import releases, results
 from panelflow.sources import tables as src
 
@@ -150,6 +150,7 @@ def accounts_releases(spark: SparkSession, sf_dir: str, out: str | None = None)
     served = shelf.request_ids()
     requests = [r for r in t.run_requests.orderBy("requested_at", "request_id").collect() if r["request_id"] not in served]
     arrived = src.read_batch_arrivals(spark, sf_dir).groupBy("batch_id").agg(F.min("arrived_at").alias("_arrived"))
+    arrived = broadcast_if_small(arrived, 1_000_000)
     rows = t.annual(config.RUN_INDICATORS).join(arrived, "batch_id", "left")
     rows = rows.withColumn("known_at", F.coalesce("_arrived", "fetched_at"))
     rejected = []
@@ -165,8 +166,8 @@ def accounts_releases(spark: SparkSession, sf_dir: str, out: str | None = None)
     with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
         for at in range(0, len(requests), REQUESTS_PER_SCAN):
             some = requests[at : at + REQUESTS_PER_SCAN]
-            moments = {f"r{i}": r["requested_at"].astimezone() for i, r in enumerate(some)}
-            states = t.at(moments, rows, "known_at").values()
+            wanted = {f"r{i}": (r["requested_at"].astimezone(), r["year"]) for i, r in enumerate(some)}
+            states = t.at(wanted, rows, "known_at").values()
             for request, done in zip(some, pool.map(answer, some, states)):
                 if isinstance(done, dict):
                     shelf.publish(done)

@@ -79,16 +79,33 @@ class Tables:
     def run_requests(self) -> DataFrame:
         return src.read_run_requests(self.spark, self.root)
 
-    def at(self, moments: Mapping[str, datetime | None], annual: DataFrame, known_at: str = "fetched_at") -> dict[str, Tables]:
-        """The inputs as they stood at each moment: ``annual`` rows with a later time in ``known_at`` and manual
-        figures entered later are left out. None stands for now. All states come from one scan of the downloads.
-        Hand-kept sheets and the export are the same in all."""
-        cells = cut_lineage(cells_ops.cells_at(annual, moments, known_at), "cells-at-moments")
+    def at(
+        self, wanted: Mapping[str, tuple[datetime | None, int]], annual: DataFrame, known_at: str = "fetched_at"
+    ) -> dict[str, Tables]:
+        """The inputs of the accounts as they stood at several moments, each for the accounts of one year.
+
+        ``annual`` rows of the run's indicators with a later time in ``known_at`` and manual figures entered later are
+        left out. None stands for now. Hand-kept sheets and the export are the same in all. The downloads are shuffled
+        once for all moments, and of each series only its figure of the year is kept."""
+        rows, places = cells_ops.known_since(annual, {name: moment for name, (moment, _) in wanted.items()}, known_at)
+        years = rows.groupBy("indicator", "year").agg(F.min("since").alias("since")).collect()
         out = {}
-        for name, moment in moments.items():
-            own = cells.filter(F.col(name).isNotNull()).select(*cells_ops.CELL, *[f"{name}.{c}" for c in cells_ops.CURRENT_COLUMNS[3:]])
+        for name, (moment, year) in wanted.items():
             entered = None if moment is None else self.overrides.filter(F.col("entered_at") <= F.lit(moment))
-            out[name] = Tables(self.spark, self.root, own, entered)
+            axes = {i: sorted(r["year"] for r in years if r["indicator"] == i and r["since"] <= places[name]) for i in config.RUN_INDICATORS}
+            out[name] = _TablesOfYear(self.spark, self.root, axes, entered)
+            out[name].__dict__["_bop"] = self._bop
+        runs = {name: int(year) for name, (_, year) in wanted.items() if int(year) in out[name].run_years}
+        if runs:
+            axes = self.spark.createDataFrame(
+                [(i, *[out[name].axis_for(i) for name in runs]) for i in config.RUN_INDICATORS],
+                ", ".join(["indicator string", *[f"{name} array<int>" for name in runs]]))
+            cells = cells_ops.cells_at(rows, {name: places[name] for name in runs}, cells_ops.spread_of(rows))
+            values = {name: (year, F.col(f"{name}.value"), F.col(name).isNotNull()) for name, year in runs.items()}
+            figures = cut_lineage(series.fill_one_year(cells, ["economy", "indicator"], axes, values), "figures-at-moments")
+            for name, year in runs.items():
+                out[name].figures = figures.filter(F.col(name).isNotNull()).select(
+                    "indicator", "economy", F.lit(year).alias("year"), F.col(f"{name}.value").alias("value"))
         return out
 
     # -- derived -------------------------------------------------------------------
@@ -134,6 +151,13 @@ class Tables:
         year need no further shuffle of the panel. ``years`` limits the rows produced
         (interpolation still uses the full axis).
         """
+        if years is not None and len(set(years)) == 1 and not gap_kind:
+            (year,) = {int(y) for y in years}
+            wanted = {"filled": (year, F.col("value"), F.lit(True))}
+            axes = self.axis(indicators).withColumnRenamed("axis", "filled")
+            filled = series.fill_one_year(self.cells(indicators), ["economy", "indicator"], axes, wanted)
+            return filled.filter(F.col("filled").isNotNull()).select(
+                "indicator", "economy", F.lit(year).alias("year"), "filled.value")
         filled = series.interpolate(
             self.cells(indicators), ["economy", "indicator"], self.axis(indicators), gap_kind=gap_kind, only_years=years
         )
@@ -193,3 +217,19 @@ class Tables:
     def group_count(self) -> int:
         """Number of distinct peer-group labels; decides whether group ratios broadcast."""
         return self.donor_groups.select("grp").distinct().count()
+
+
+class _TablesOfYear(Tables):
+    """The inputs of one year's accounts, whose gap-filled figures are known."""
+
+    figures: DataFrame
+
+    def __init__(self, spark: SparkSession, root: str, axes: dict[str, list[int]], overrides: DataFrame | None):
+        super().__init__(spark, root, overrides=overrides)
+        self.know_axes(axes)
+
+    def panel(self, indicators=None, gap_kind: bool = False, years=None) -> DataFrame:
+        if gap_kind:
+            raise ValueError("the kinds of gaps are not kept")
+        kept = self.figures if indicators is None else self.figures.filter(F.col("indicator").isin(list(indicators)))
+        return kept if years is None else kept.filter(F.col("year").isin(list(years)))

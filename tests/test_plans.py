@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from panelflow.plans import jobs, runs
+from panelflow import config
+from panelflow.plans import jobs, runs, tables
 from panelflow.plans.accounts import Accounts
 from panelflow.plans.tables import Tables
 from panelflow.sources import results
@@ -62,3 +63,19 @@ def test_the_export_is_shuffled_as_wide_rows(spark, root):
     plan = _plan(jobs.bop_interpolate_all(spark, root))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("Generate inline") < plan.index("Exchange hashpartitioning")
+
+
+def test_past_states_come_from_one_shuffle_of_the_downloads(spark, root):
+    t = Tables(spark, root)
+    wanted = {"now": (None, 2019), "then": (jobs.DEFAULT_CUTOFF, 2019)}
+    written = []
+
+    def note(df, name="stage"):
+        written.append(_plan(df))
+        return df
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "cut_lineage", note)
+        states = t.at(wanted, t.annual(config.RUN_INDICATORS))
+    assert len(written) == 1 and written[0].count("Exchange hashpartitioning") == 1
+    assert {r["year"] for s in states.values() for r in s.panel().select("year").distinct().collect()} == {2019}
