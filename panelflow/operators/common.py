@@ -12,6 +12,25 @@ from panelflow.session import cut_lineage
 # Rows produced from one counted row are generated in chunks of this size, so that a
 # group holding a large share of the table is spread over many tasks.
 _CHUNK = 4096
+#: Economies that are looked up by name; more of them are joined.
+LISTED_ECONOMIES = 1000
+
+
+def few_economies(rows: DataFrame) -> list[str] | None:
+    """The economies of the rows, or None if they are more than ``LISTED_ECONOMIES``."""
+    names = [r[0] for r in rows.select("economy").distinct().limit(LISTED_ECONOMIES + 1).collect()]
+    return names if len(names) <= LISTED_ECONOMIES else None
+
+
+def of_economies(rows: DataFrame, economies: DataFrame) -> DataFrame:
+    """The rows of the economies that ``economies`` has.
+
+    A few are named in the filter, which then reaches the scan: it skips most of a file sorted by economy, and only
+    their rows are shuffled on the way."""
+    names = few_economies(economies)
+    if names is not None:
+        return rows.filter(F.col("economy").isin(names))
+    return rows.join(economies.select("economy").distinct(), "economy", "left_semi")
 
 
 def expand_counts(df: DataFrame, count_col: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.operators.common import few_economies, of_economies
+
 CELL = ["indicator", "economy", "year"]
 
 
@@ -24,13 +26,19 @@ def effective_overrides(overrides: DataFrame) -> DataFrame:
 def apply_overrides(panel: DataFrame, effective: DataFrame) -> DataFrame:
     """Replace panel cells that have an override and add override cells the panel lacks.
 
-    One full join on the cell keeps both, so the panel is computed once. Other panel columns
-    pass through (null on added cells). Columns: indicator, economy, year, value, source
-    ('override' or 'data'), extras.
+    Figures of a few economies are looked up without shuffling the panel; which of them it lacks is found among its
+    rows of these economies. Those of many economies take one full join on the cell. Other panel columns pass
+    through (null on added cells). Columns: indicator, economy, year, value, source ('override' or 'data'), extras.
     """
     extra = [c for c in panel.columns if c not in (*CELL, "value")]
     o = effective.select(*CELL, F.col("value").alias("_ov"))
-    joined = panel.withColumn("_in_panel", F.lit(True)).join(o, list(CELL), "full")
+    marked, names = panel.withColumn("_in_panel", F.lit(True)), few_economies(o)
+    if names is None:
+        joined = marked.join(o, CELL, "full")
+    else:
+        there = panel.filter(F.col("economy").isin(names)).select(*CELL)
+        added = o.join(there, CELL, "left_anti")
+        joined = marked.join(F.broadcast(o), CELL, "left").unionByName(added, allowMissingColumns=True)
     manual = F.col("_ov").isNotNull() | F.col("_in_panel").isNull()
     return joined.select(
         *CELL,
@@ -47,7 +55,7 @@ def override_audit(overrides: DataFrame, effective: DataFrame, panel: DataFrame)
     'replace'), previous (the interpolated value replaced; null for inserts).
     """
     keys = effective.select(*CELL)
-    hits = panel.join(keys, CELL, "left_semi").select(*CELL, F.col("value").alias("previous"), F.lit(True).alias("_hit"))
+    hits = of_economies(panel, keys).join(keys, CELL, "left_semi").select(*CELL, F.col("value").alias("previous"), F.lit(True).alias("_hit"))
     eff = effective.select(*CELL, F.col("entered_at").alias("_e"), F.col("value").alias("_v"))
     rows = overrides.select(*CELL, "value", "entered_at").join(eff, CELL, "left").join(hits, CELL, "left")
     return rows.select(

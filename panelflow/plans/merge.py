@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelflow.operators import cells as cell_ops
+from panelflow.operators.common import of_economies
 from panelflow.sources import results
 from panelflow.sources.versions import Versions
 
@@ -42,8 +43,6 @@ CELLS_SCHEMA = T.StructType(
 )
 #: So many parts of one size are folded into one. Each size is up to this many times the one below.
 FOLD = 8
-#: Economies that are looked up by name in the stored files; more of them are joined.
-LISTED_ECONOMIES = 1000
 
 
 def batch_ranges(obs: DataFrame, rounds: int) -> list[Column]:
@@ -58,17 +57,6 @@ def batch_ranges(obs: DataFrame, rounds: int) -> list[Column]:
     return [ranges[0] | F.col("batch_id").isNull(), *ranges[1:]]
 
 
-def of_economies(rows: DataFrame, economies: DataFrame) -> DataFrame:
-    """The rows of the economies that ``economies`` has.
-
-    A few are named in the filter, which then reaches the scan and skips most of a file sorted by economy."""
-    wanted = economies.select("economy").distinct()
-    names = [r[0] for r in wanted.limit(LISTED_ECONOMIES + 1).collect()]
-    if len(names) <= LISTED_ECONOMIES:
-        return rows.filter(F.col("economy").isin(names))
-    return rows.join(wanted, "economy", "left_semi")
-
-
 @dataclass(frozen=True)
 class Merge:
     """One merge: the part that it added, and the valid parts before it."""

@@ -19,8 +19,9 @@ from panelflow import config
 from panelflow.operators import cells as cell_ops
 from panelflow.operators import impute, series
 from panelflow.operators import rollup as roll
+from panelflow.operators.common import of_economies
 from panelflow.plans.accounts import FLOW_COLUMNS, INDICATOR_COLUMNS, PAIRS, Accounts, sheets_of
-from panelflow.plans.merge import CELLS_SCHEMA, CellStore, of_economies
+from panelflow.plans.merge import CELLS_SCHEMA, CellStore
 from panelflow.plans.tables import Tables
 from panelflow.session import cut_lineage
 from panelflow.sources import results

@@ -65,6 +65,18 @@ def test_the_export_is_shuffled_as_wide_rows(spark, root):
     assert plan.index("Generate inline") < plan.index("Exchange hashpartitioning")
 
 
+def test_manual_figures_do_not_shuffle_the_panel(spark, root):
+    # The downloads are shuffled once for the panel; every other shuffle is of the manual figures' economies alone.
+    plan = _plan(jobs.apply_overrides(spark, root))
+    assert "FullOuter" not in plan and "LeftOuter, BuildRight" in plan
+    assert "economy#" in plan and plan.count("EqualTo(economy") + plan.count("In(economy") >= 1
+
+
+def test_audit_reads_only_the_economies_with_manual_figures(spark, root):
+    scans = [x for x in _plan(jobs.override_audit(spark, root)).split("FileScan parquet")[1:] if "period" in x.split("]")[0]]
+    assert scans and all("In(economy" in x or "EqualTo(economy" in x for x in scans)
+
+
 def test_past_states_come_from_one_shuffle_of_the_downloads(spark, root):
     t = Tables(spark, root)
     wanted = {"now": (None, 2019), "then": (jobs.DEFAULT_CUTOFF, 2019)}
