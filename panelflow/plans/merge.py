@@ -84,9 +84,12 @@ class CellStore:
         return self.cells(self.versions.latest().get("parts", {}))
 
     def cells(self, parts: Sequence[str], economies: DataFrame | None = None) -> DataFrame:
-        """The current cells of the given parts, or only those of some ``economies``."""
+        """The current cells of the given parts, or only those of some ``economies``.
+
+        A part holds each cell once, so a single one is only read."""
         rows = self._rows(parts)
-        return cell_ops.current_cells(rows if economies is None else of_economies(rows, economies))
+        rows = rows if economies is None else of_economies(rows, economies)
+        return rows if len(parts) == 1 else cell_ops.current_cells(rows)
 
     def merge(self, raw_rows: DataFrame) -> None:
         """Merge delivered rows, but for those of batches merged before."""
@@ -103,7 +106,7 @@ class CellStore:
         if epoch is not None and state.get("epoch", -1) >= epoch:
             return Merge(state["last"], tuple(p for p in state["parts"] if p != state["last"]))
         parts = self._folded(state.get("parts", {}))
-        part, rows = self._add(cell_ops.current_cells(annual))
+        part, rows = self._add(cell_ops.current_cells(annual, cell_ops.spread_of(annual)))
         self.versions.publish({
             "parts": {**parts, part: rows}, "last": part, "epoch": state.get("epoch", -1) if epoch is None else epoch,
         })

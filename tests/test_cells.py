@@ -173,6 +173,14 @@ def test_many_small_batches_rewrite_few_cells(spark, folder, monkeypatch):
     assert set(parts) == {name for name in os.listdir(store.cells_path) if not name.startswith("_")}
 
 
+def test_a_single_part_is_read_without_a_shuffle(spark, folder):
+    store = CellStore(spark, folder)
+    obs = _obs(spark, ROWS)
+    store.merge(obs)
+    assert "Exchange" not in store.read()._jdf.queryExecution().executedPlan().toString()
+    assert _current(store.read()) == _current(cells.current_cells(cells.annual_rows(obs)))
+
+
 def test_change_feed_tells_old_from_new(spark, folder):
     store = CellStore(spark, folder)
     store.upsert(cells.annual_rows(_obs(spark, [(1, "GDP", e, "2019", v, None, ts(5)) for e, v in (("AAA", 1.0), ("BBB", None), ("CCC", 3.0))])), 0)
