@@ -174,37 +174,37 @@ def long_to_wide(
     return panel.groupBy(*keys).agg(*aggs)
 
 
-def hidden_value_errors(
+def series_points(
     known: DataFrame, axis: DataFrame, series_keys: Sequence[str] = ("indicator", "economy"), year_col: str = "year",
     value_col: str = "value",
 ) -> DataFrame:
+    """One row per series with its known values in order: series keys and ``points``, an array of axis position p and value v.
+
+    ``known`` holds the non-null values, at most one per series key and year; ``axis`` is as in ``interpolate``."""
+    axis_keys = [c for c in axis.columns if c != "axis"]
+    place = F.array_position("axis", F.col(year_col)).cast("int")
+    placed = known.join(F.broadcast(axis), axis_keys).select(*series_keys, F.struct(place.alias("p"), F.col(value_col).alias("v")).alias("_point"))
+    return placed.groupBy(*series_keys).agg(F.array_sort(F.collect_list("_point")).alias("points"))
+
+
+def hidden_value_errors(points: DataFrame, keys: Sequence[str] = ("indicator",)) -> DataFrame:
     """Estimate known values as if they were gaps, and tell how far off each estimate is.
 
-    ``known`` holds the non-null values, at most one per series key and year; ``axis`` is as in ``interpolate``.
-    'interpolated' hides each value between two others, which then estimate it; ``steps`` is the distance of those
-    two. 'carried' lets every value stand for each later one of its series; ``steps`` is how far it was carried.
-    Values of 0 are not tested, since their relative error is undefined. Columns: series keys, kind, steps, error.
+    ``points`` is as ``series_points`` gives it. 'interpolated' hides each value between two others, which then estimate
+    it; ``steps`` is the distance of those two. 'carried' lets every value stand for each later one of its series;
+    ``steps`` is how far it was carried. Values of 0 are not tested, since their relative error is undefined.
+    Columns: ``keys``, kind, steps, error.
 
-    Rows multiply only within a series, which has at most one value per year of its axis.
-    """
-    axis_keys = [c for c in axis.columns if c != "axis"]
-    placed = known.join(F.broadcast(axis), axis_keys).select(
-        *series_keys, F.col(value_col).alias("v"), F.array_position("axis", F.col(year_col)).cast("int").alias("p")
-    )
-    order = Window.partitionBy(*series_keys).orderBy("p")
-    point = F.struct("p", "v")
-    earlier = F.collect_list(point).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = placed.select(
-        *series_keys, "p", "v", F.lag(point).over(order).alias("a"), F.lead(point).over(order).alias("b"), earlier.alias("earlier")
-    ).filter(F.col("v") != 0)
-
-    def test(kind, steps, estimate):
-        return F.struct(F.lit(kind).alias("kind"), steps.alias("steps"), estimate.alias("estimate"))
-
-    steps = F.col("b.p") - F.col("a.p")
-    line = (F.col("b.v") - F.col("a.v")) / steps * (F.col("p") - F.col("a.p")) + F.col("a.v")
-    carried = F.transform("earlier", lambda e: test("carried", F.col("p") - e["p"], e["v"]))
-    tests = placed.select(*series_keys, "v", F.inline(F.concat(F.array(test("interpolated", steps, line)), carried)))
-    return tests.filter(F.col("estimate").isNotNull()).select(
-        *series_keys, "kind", "steps", (F.abs(F.col("estimate") - F.col("v")) / F.abs("v")).alias("error")
-    )
+    Rows multiply only within a series, which has at most one value per year of its axis."""
+    p, v = F.col("_x.p"), F.col("_x.v")
+    each = points.select(*keys, "points", F.posexplode("points").alias("_i", "_x")).filter(v != 0)
+
+    def errors(rows, kind, steps, estimate):
+        return rows.select(*keys, F.lit(kind).alias("kind"), steps.alias("steps"), (F.abs(estimate - v) / F.abs(v)).alias("error"))
+
+    a, b = F.get("points", F.col("_i") - 1), F.get("points", F.col("_i") + 1)
+    between = each.select(*keys, "_x", a.alias("_a"), b.alias("_b")).filter(F.col("_a").isNotNull() & F.col("_b").isNotNull())
+    steps = F.col("_b.p") - F.col("_a.p")
+    line = (F.col("_b.v") - F.col("_a.v")) / steps * (p - F.col("_a.p")) + F.col("_a.v")
+    earlier = each.select(*keys, "_x", F.explode(F.slice("points", F.lit(1), F.col("_i"))).alias("_e"))
+    return errors(between, "interpolated", steps, line).unionByName(errors(earlier, "carried", p - F.col("_e.p"), F.col("_e.v")))

@@ -38,6 +38,8 @@ DEFAULT_CUTOFF = datetime(2026, 7, 15, tzinfo=timezone.utc)
 CELL = ["indicator", "economy", "year"]
 #: A group of economies is dealt to more tasks when it may have more members than this.
 ECONOMIES_PER_BUCKET = 20_000
+#: Series whose gap filling one task tests.
+SERIES_PER_TASK = 100_000
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -166,10 +168,17 @@ def fill_backtest(spark: SparkSession, sf_dir: str, accuracy: int = 10_000) -> D
     One row per indicator, ``kind`` ('interpolated' between two values, or 'carried' forward from an earlier one)
     and ``steps`` (the distance on the year axis between the two values, or over which one was carried):
     ``tested`` values and the ``median_error``, relative to the hidden value. The median comes from a mergeable
-    sketch, whose rank is off by at most 1 in ``accuracy``. Economies without a peer group, the aggregates, are left out."""
+    sketch, whose rank is off by at most 1 in ``accuracy``. Economies without a peer group, the aggregates, are left out.
+
+    Each task gets series of one indicator, so it keeps few sketches and need not sort its tests by group."""
     t = Tables(spark, sf_dir)
     known = t.cells().filter(F.col("value").isNotNull()).join(imp_ops.peer_groups(t.donor_groups), "economy", "left_semi")
-    errors = ser_ops.hidden_value_errors(known, t.axis())
+    points = cut_lineage(ser_ops.series_points(known, t.axis()), "known-series")
+    indicators = sorted(t.axis_years)
+    shares = 1 + (spark.sparkContext.defaultParallelism + points.count() // SERIES_PER_TASK) // max(1, len(indicators))
+    place = F.array_position(F.array(*[F.lit(i) for i in indicators]).cast("array<string>"), F.col("indicator")) - 1
+    task = place * shares + F.pmod(F.xxhash64("economy"), F.lit(shares))
+    errors = ser_ops.hidden_value_errors(points.repartitionById(max(1, len(indicators)) * shares, task.cast("int")))
     return errors.groupBy("indicator", "kind", "steps").agg(
         F.count(F.lit(1)).alias("tested"), F.percentile_approx("error", 0.5, accuracy).alias("median_error")
     )

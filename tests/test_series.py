@@ -119,3 +119,13 @@ def test_plan_has_no_python_and_no_unbounded_following(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "unboundedfollowing" not in plan.lower()
     assert out.filter(F.col("value").isNotNull()).count() == 5
+
+
+def test_hidden_values_by_hand(spark):
+    rows = [("GDP", "AAA", 2015, 10.0), ("GDP", "AAA", 2016, 40.0), ("GDP", "AAA", 2018, 40.0), ("GDP", "BBB", 2018, 0.0)]
+    known = spark.createDataFrame(rows, "indicator string, economy string, year int, value double")
+    axis = spark.createDataFrame([("GDP", [2015, 2016, 2018])], "indicator string, axis array<int>")
+    points = series.series_points(known, axis)
+    assert points.count() == 2  # a row per series, however many values it has
+    got = sorted(tuple(r) for r in series.hidden_value_errors(points).collect())
+    assert got == [("GDP", "carried", 1, 0.0), ("GDP", "carried", 1, 0.75), ("GDP", "carried", 2, 0.75), ("GDP", "interpolated", 2, 0.375)]
