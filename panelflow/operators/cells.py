@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions import annual_year, nan_to_null
-from panelflow.operators.common import expand_counts
+from panelflow.operators.common import ROWS_PER_TASK, expand_counts
 
 CELL = ("indicator", "economy", "year")
 RAW_COLUMNS = ("batch_id", "indicator", "economy", "period", "value", "obs_status", "fetched_at")
 CURRENT_COLUMNS = ("indicator", "economy", "year", "value", "fetched_at", "batch_id")
-#: Rows that one task should sort at a time.
-ROWS_PER_TASK = 2_000_000
 #: An economy with more rows than this is reduced to its cells before its rows are brought together.
 CROWDED_ROWS = 500_000
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,17 @@ from panelflow.session import cut_lineage
 # Rows produced from one counted row are generated in chunks of this size, so that a
 # group holding a large share of the table is spread over many tasks.
 _CHUNK = 4096
+#: Rows that one task should sort at a time.
+ROWS_PER_TASK = 2_000_000
 #: Economies that are looked up by name; more of them are joined.
 LISTED_ECONOMIES = 1000
 
 
+def parts_for(stored: DataFrame) -> int:
+    """Into how many parts to deal a stored table's rows, so that what a task sorts stays the same as the table grows."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, math.ceil(stored.count() / ROWS_PER_TASK))
+
+
 def few_economies(rows: DataFrame) -> list[str] | None:
     """The economies of the rows, or None if they are more than ``LISTED_ECONOMIES``."""
     names = [r[0] for r in rows.select("economy").distinct().limit(LISTED_ECONOMIES + 1).collect()]
@@ -51,15 +59,15 @@ def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
     )
 
 
-def in_order(rows: DataFrame, order: Sequence[str | Column], name: str = "ordered") -> DataFrame:
+def in_order(rows: DataFrame, order: Sequence[str | Column], name: str = "ordered", parts: int | None = None) -> DataFrame:
     """Add ``position``, counted from 1 over all rows in the given order.
 
     The rows are sorted into a written table whose parts follow each other, and each part counts on from
-    where the one before it ends. So no task sees more than its part, however large a group of the order is. Equal
-    rows are numbered in any order.
+    where the one before it ends. So no task sees more than its part, however large a group of the order is; large
+    tables need more ``parts`` (see ``parts_for``). Equal rows are numbered in any order.
     """
     spark = rows.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = parts or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     placed = cut_lineage(placed.withColumn("_at", F.monotonically_increasing_id()), name)
     part, before, starts = F.shiftright("_at", 33), 0, []
@@ -73,13 +81,14 @@ def in_order(rows: DataFrame, order: Sequence[str | Column], name: str = "ordere
     )
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, tie: str) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, tie: str, parts: int | None = None) -> DataFrame:
     """The exact median of each group: keys and ``median``, the mean of the middle two for even numbers.
 
     The rows are put in order once, by key and value; equal values by ``tie``, so that no task gets all copies of
-    a frequent one. The middle rows are then found by their position, which every row has for itself.
+    a frequent one. The middle rows are then found by their position, which every row has for itself. ``parts`` is as in
+    ``in_order``.
     """
-    placed = in_order(rows.select(*keys, value, tie), [*keys, value, tie], "values-in-order")
+    placed = in_order(rows.select(*keys, value, tie), [*keys, value, tie], "values-in-order", parts)
     first, n = F.col("_first"), F.col("_n")
     middle = F.array_distinct(F.array(first + F.floor((n - 1) / 2), first + F.floor(n / 2)))
     groups = placed.groupBy(*keys).agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -24,6 +24,7 @@ from panelflow.operators import overrides as ovr_ops
 from panelflow.operators import rollup as roll_ops
 from panelflow.operators import sensitivity
 from panelflow.operators import series as ser_ops
+from panelflow.operators.common import parts_for
 from panelflow.plans.accounts import FLOW_COLUMNS, PAIRS, SHEET_COLUMNS, Accounts, flows_by_side, flows_long, materialize
 from panelflow.plans.tables import Tables
 from panelflow.session import broadcast_if_small, cut_lineage, scratch_path
@@ -327,21 +328,24 @@ def manual_figures_due(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     ``missing`` says whether the population is unknown or, if it is known, the GDP; ``before_*`` and ``after_*`` give
     the nearest known figure of it on either side, manual ones included. Columns: year, economy, missing,
-    before_year, before_value, after_year, after_value."""
+    before_year, before_value, after_year, after_value.
+
+    The figures are dealt to as many tasks as their number needs, since each task sorts its series twice."""
     t = Tables(spark, sf_dir)
     weights = {"population": config.POPULATION, "gdp": config.GDP}
     cells = ovr_ops.apply_overrides(t.panel(list(weights.values())), ovr_ops.effective_overrides(t.overrides))
     known = cells.filter(F.col("value").isNotNull() & F.col("indicator").isin(list(weights.values())))
     known = cut_lineage(known.select(*CELL, "value"), "known-weights")
+    parts = parts_for(known)
     filled = materialize(Accounts(t, t.run_years, with_flows=False)).gdp_filled.filter(F.col("gdp").isNotNull())
     years = F.array(*[F.lit(y) for y in t.run_years]).cast("array<int>")
     due = imp_ops.peer_groups(t.donor_groups).select("economy", F.explode(years).alias("year"))
-    due = due.join(filled.select("economy", "year"), ["economy", "year"], "left_anti")
+    due = due.repartition(parts, "economy", "year").join(filled.select("economy", "year"), ["economy", "year"], "left_anti")
     people = known.filter(F.col("indicator") == config.POPULATION).select("economy", "year", F.lit("gdp").alias("missing"))
     due = due.join(people, ["economy", "year"], "left").fillna("population", ["missing"])
     names = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
     rows = known.select(*CELL, F.struct("year", "value").alias("_known")).unionByName(
-        due.select(names[F.col("missing")].alias("indicator"), "economy", "year", "missing"), allowMissingColumns=True)
+        due.select(names[F.col("missing")].alias("indicator"), "economy", "year", "missing"), allowMissingColumns=True).repartition(parts, "indicator", "economy")
     series = Window.partitionBy("indicator", "economy")
     before, after = (
         F.last("_known", ignorenulls=True).over(series.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))

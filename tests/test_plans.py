@@ -1,11 +1,13 @@
 """Physical plan checks: pushdown, partitioning reuse, group limits, no Python workers."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelflow import config
+from panelflow.operators import common
 from panelflow.plans import jobs, runs, tables
 from panelflow.plans.accounts import Accounts
 from panelflow.plans.tables import Tables
@@ -91,3 +93,15 @@ def test_past_states_come_from_one_shuffle_of_the_downloads(spark, root):
         states = t.at(wanted, t.annual(config.RUN_INDICATORS))
     assert len(written) == 1 and written[0].count("Exchange hashpartitioning") == 1
     assert {r["year"] for s in states.values() for r in s.panel().select("year").distinct().collect()} == {2019}
+
+
+def _parts(plan, *columns):
+    """The numbers of parts into which a plan deals rows by these columns."""
+    names = ", ".join(rf"{c}#\d+L?" for c in columns)
+    return {int(n) for n in re.findall(rf"hashpartitioning\({names}, (\d+)\)", plan)}
+
+
+def test_due_figures_are_dealt_to_more_tasks_as_they_grow(spark, root, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    found = _parts(_plan(jobs.manual_figures_due(spark, root)), "indicator", "economy")
+    assert found and min(found) > 10
