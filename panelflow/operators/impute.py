@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelflow.operators.common import exact_medians
+from panelflow.operators.common import exact_medians, parts_for
 from panelflow.session import cut_lineage
 
 
@@ -108,15 +108,17 @@ def apply_ratios(
 
 
 def sums_of_others(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], row_key: str, buckets: int = 1
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], row_key: str, buckets: int = 1, parts: int | None = None
 ) -> DataFrame:
     """Add ``rest_<c>``: the sum of each column over the other rows of the row's group, 0 without any.
 
     A row's own value is never subtracted from the group's sum, which would leave rounding errors as large as the
     largest member's. What comes before the row, after it and in the group's other buckets is added up instead.
     Each group is dealt to ``buckets`` by ``row_key``, which tells its rows apart, so no task gets a whole group.
+    The buckets are dealt to ``parts`` tasks, if given.
     """
     rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(row_key), F.lit(buckets)))
+    dealt = rows.repartition(parts, *keys, "_bucket") if parts else rows
 
     def others(df, group, order, names):
         sides = [
@@ -130,7 +132,7 @@ def sums_of_others(
 
     sums = rows.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(c) for c in columns])
     outside = sums.select(*keys, "_bucket", *others(sums, keys, "_bucket", {c: f"_out_{c}" for c in columns}))
-    inside = rows.select("*", *others(rows, [*keys, "_bucket"], row_key, {c: f"_in_{c}" for c in columns}))
+    inside = dealt.select("*", *others(dealt, [*keys, "_bucket"], row_key, {c: f"_in_{c}" for c in columns}))
     both = inside.join(outside, [*keys, "_bucket"])
     kept = [c for c in rows.columns if c != "_bucket"]
     return both.select(*kept, *[(F.col(f"_in_{c}") + F.col(f"_out_{c}")).alias(f"rest_{c}") for c in columns])
@@ -141,12 +143,12 @@ def backtest(
 ) -> DataFrame:
     """How well each group's ratio predicts its own donors, each hidden in turn with all of its sides.
 
-    ``donors`` has one row per key, ``grp`` and ``economy`` with the weight and every side known. A donor's estimate
+    ``donors``, a stored table, has one row per key, ``grp`` and ``economy`` with the weight and every side known. A donor's estimate
     is its weight times the ratio of its group's other donors; it has none without others or when their weights sum
     to 0. Columns: keys, side, grp, tested, abs_error, error_share, median_error (see ``impute_backtest`` in
     ``panelflow.plans.jobs``). Groups without an estimate have no row.
     """
-    hidden = sums_of_others(donors, [*keys, "grp"], [weight, *sides], "economy", buckets)
+    hidden = sums_of_others(donors, [*keys, "grp"], [weight, *sides], "economy", buckets, parts_for(donors))
     by_side = F.array(*[
         F.struct(
             F.lit(s).alias("side"),
@@ -162,7 +164,7 @@ def backtest(
     sums = tests.groupBy(*group).agg(
         F.count(F.lit(1)).alias("tested"), F.sum("error").alias("abs_error"), F.sum(known).alias("_known")
     )
-    medians = exact_medians(tests.filter(F.col("share").isNotNull()), group, "share", "economy")
+    medians = exact_medians(tests.filter(F.col("share").isNotNull()), group, "share", "economy", parts_for(tests))
     return sums.join(medians, group, "left").select(
         *group,
         "tested",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelflow import config
-from panelflow.operators import common
+from panelflow.operators import common, impute
 from panelflow.plans import jobs, runs, tables
 from panelflow.plans.accounts import Accounts
 from panelflow.plans.tables import Tables
@@ -105,3 +105,20 @@ def test_due_figures_are_dealt_to_more_tasks_as_they_grow(spark, root, monkeypat
     monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
     found = _parts(_plan(jobs.manual_figures_due(spark, root)), "indicator", "economy")
     assert found and min(found) > 10
+
+
+def test_hidden_donors_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 10)
+    # Made-up donors of two years, a group in each.
+    donors = spark.range(200).selectExpr("id % 2 as year", "string(id % 2) as grp", "string(id) as economy", "1D as weight", "double(id) as paid")
+    written, store = {}, impute.cut_lineage
+
+    def note(df, name="stage"):
+        written[name] = _plan(df)
+        return store(df, name)
+
+    monkeypatch.setattr(impute, "cut_lineage", note)
+    monkeypatch.setattr(common, "cut_lineage", note)
+    assert impute.backtest(donors, ["paid"], ["year"], buckets=3).first()["tested"] == 100
+    assert _parts(written["backtest"], "year", "grp", "_bucket") >= {20}
+    assert "ASC NULLS FIRST, 20)" in written["values-in-order"]
